@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import campaigns as camp
-from footfall.operators import metrics
-from footfall.operators import ingest
+from footfall.operators import estimates, ingest, loyalty, metrics, occupancy, quality, traffic
 from footfall.operators.periods import as_date, between, in_month, in_week_before, on_day
 from footfall.operators.visits import VISIT_COLUMNS, consolidate
 from footfall.plans import reports
-from footfall.sources.tables import listed_stores, read_sightings, read_table
+from footfall.sources.tables import is_sidecar, listed_stores, read_sightings, read_table
 from footfall.sources.warehouse import read_visits, session_warehouse, write_visits
 
 # Standard parameters of the jobs.
@@ -275,3 +274,199 @@ def campaign_report(
     v = visits(spark, root).where(F.col("store_id") == F.lit(store))
     return reports.campaign_report(spark, wh, v, store, name, campaign_type, start, end)
 
+
+
+# ---------------------------------------------------------------- traffic profiles
+
+
+def busiest_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival hour with the most visits for every store and day."""
+    return traffic.busiest_hour(visits(spark, root))
+
+
+def top_stores_by_daily_traffic(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` stores with the most visits on each day."""
+    return traffic.top_stores_per_day(visits(spark, root), k)
+
+
+def week_over_week_change(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visits per store against the same weekday a week earlier."""
+    return traffic.week_over_week(visits(spark, root))
+
+
+def hourly_profile_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Mean arrivals per store, weekday and hour over the store's active days."""
+    return traffic.hourly_profile(visits(spark, root))
+
+
+def dwell_time_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per store and visit-length band over all history."""
+    return traffic.dwell_histogram(visits(spark, root))
+
+
+def daily_metrics_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Daily scalar metrics for every store and day of history."""
+    return traffic.daily_metrics(visits(spark, root))
+
+
+def weekly_metrics_all_weeks(spark: SparkSession, root: str, stores=None) -> DataFrame:
+    """Weekly scalar metrics for every Sunday-to-Saturday week, listed stores."""
+    return traffic.weekly_metrics(visits(spark, root), store_list(spark, root, stores))
+
+
+def monthly_metrics_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly scalar metrics for every store, year and month."""
+    return traffic.monthly_metrics(visits(spark, root))
+
+
+def traffic_anomaly_flags(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
+    """Store-days whose visits stray from the store's usual count for that weekday."""
+    return traffic.anomaly_flags(visits(spark, root), threshold)
+
+
+def region_chain_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly visits and devices at store, chain, region and estate level."""
+    return traffic.region_chain_rollup(visits(spark, root), read_table(spark, root, "stores"))
+
+
+# ---------------------------------------------------------------- loyalty and reach
+
+
+def rolling_7day_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct devices per store over the seven days ending on each day."""
+    return loyalty.rolling_unique(visits(spark, root), 7)
+
+
+def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
+    """New and returning devices per store and day."""
+    return loyalty.new_vs_returning(visits(spark, root))
+
+
+def weekly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Devices of each first-visit week coming back in later weeks."""
+    return loyalty.cohort_retention(visits(spark, root))
+
+
+def device_store_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Devices by the number of distinct stores they were seen in."""
+    return loyalty.store_reach(visits(spark, root))
+
+
+def visit_frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per store and month by their number of visits."""
+    return loyalty.frequency_distribution(visits(spark, root))
+
+
+def persistent_devices(
+    spark: SparkSession, root: str, share: float = 0.5, min_days: int = 14
+) -> DataFrame:
+    """Devices present on most of a store's active days."""
+    return loyalty.persistent_devices(visits(spark, root), share, min_days)
+
+
+def top_devices_per_store(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The devices seen on the most days at each store."""
+    return loyalty.top_devices(visits(spark, root), k)
+
+
+def crossover_matrix(spark: SparkSession, root: str, stores=None) -> DataFrame:
+    """Devices shared by each ordered pair of listed stores over all history."""
+    return loyalty.overlap_matrix(visits(spark, root), store_list(spark, root, stores))
+
+
+# ---------------------------------------------------------------- presence
+
+
+def peak_occupancy_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Most devices present at one instant per store and day, and when."""
+    return occupancy.peak_occupancy(visits(spark, root))
+
+
+def occupancy_by_15min(spark: SparkSession, root: str) -> DataFrame:
+    """Devices present in each store per quarter hour."""
+    return occupancy.occupancy_by_slot(visits(spark, root), 15)
+
+
+def sessionize_sightings(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each device separated by idle gaps, across midnight."""
+    return occupancy.sessionize(parsed(spark, root), gap_minutes)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def dedupe_sightings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sightings with repeated deliveries removed, first arrival kept."""
+    return ingest.dedupe_sightings(read_sightings(spark, root))
+
+
+def sighting_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quality profile of the raw sightings per store and day."""
+    return quality.sighting_quality(read_sightings(spark, root))
+
+
+def late_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings and visits a 03:00 daily run misses, per store and day."""
+    return quality.late_arrivals(parsed(spark, root))
+
+
+def mac_case_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Device addresses that appear in several spellings."""
+    return quality.address_variants(read_sightings(spark, root))
+
+
+def closed_store_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Visits at unknown stores or on days a store was not open."""
+    return quality.off_days_activity(visits(spark, root), read_table(spark, root, "stores"))
+
+
+def store_coverage_gaps(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Open days of listed stores without any visit (default range: the data's days)."""
+    v = visits(spark, root)
+    if first is None or last is None:
+        lo, hi = v.agg(F.min("dt"), F.max("dt")).first()
+        first = lo if first is None else first
+        last = hi if last is None else last
+    stores = read_table(spark, root, "stores")
+    if first is None or last is None:
+        return spark.createDataFrame([], "store_id string, dt date")
+    return quality.coverage_gaps(v, stores, as_date(first), as_date(last))
+
+
+def partition_status_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Store-days where the partition log and the visit data disagree."""
+    return quality.partition_status(visits(spark, root), read_table(spark, root, "partition_log"))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_daily_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct devices per store and day."""
+    return estimates.daily_unique_estimate(estimates.day_sketches(visits(spark, root)))
+
+
+def approx_monthly_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct devices per store and month, merged from day sketches."""
+    return estimates.monthly_unique_estimate(estimates.day_sketches(visits(spark, root)))
+
+
+def approx_rolling_28day_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct devices per store over 28-day windows."""
+    return estimates.rolling_unique_estimate(estimates.day_sketches(visits(spark, root)), 28)
+
+
+def approx_total_crossover(spark: SparkSession, root: str, stores=None) -> DataFrame:
+    """All-history crossover per listed store, counted by device degree."""
+    return estimates.crossover_by_degree(visits(spark, root), store_list(spark, root, stores))
+
+
+def approx_dwell_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th percentile visit length per store and day."""
+    return estimates.dwell_percentiles(visits(spark, root))
+
+
+def approx_top_devices(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Addresses with the most sighting rows (side-car rows left out)."""
+    raw = read_sightings(spark, root)
+    return estimates.top_addresses(raw.where(~is_sidecar("src_path")), k)
