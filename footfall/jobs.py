@@ -470,3 +470,36 @@ def approx_top_devices(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     """Addresses with the most sighting rows (side-car rows left out)."""
     raw = read_sightings(spark, root)
     return estimates.top_addresses(raw.where(~is_sidecar("src_path")), k)
+
+
+# ---------------------------------------------------------------- campaign requests
+
+
+def _audited(spark: SparkSession, root: str) -> DataFrame:
+    return camp.audit_requests(read_table(spark, root, "campaigns"), read_table(spark, root, "stores"))
+
+
+def campaign_request_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign request with 'ok' or the first reason it cannot run."""
+    return _audited(spark, root).select("campaign_id", "status")
+
+
+def campaign_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily visits during each valid campaign against the store's history."""
+    return camp.campaign_lift(_audited(spark, root), visits(spark, root))
+
+
+def run_campaign_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every campaign request: save rejected requests with their reason,
+    export both series of every valid request as CSV, and return the series."""
+    wh = session_warehouse(spark, "run_campaign_requests")
+    audited = _audited(spark, root)
+    rejected = audited.where(F.col("status") != "ok").select(
+        *[c for c in audited.columns if c not in ("start", "end")]
+    )
+    rejected.write.mode("overwrite").parquet(wh.rejected_path)
+    series = camp.request_series(audited, visits(spark, root))
+    names = audited.select("campaign_id", F.col("store_name").alias("store_id"), F.col("campaign_name").alias("campaign"))
+    exported = series.join(names, "campaign_id")
+    reports.export_requests(exported, wh)
+    return series

@@ -108,29 +108,39 @@ def audit_requests(campaigns: DataFrame, stores: DataFrame) -> DataFrame:
     return df.withColumn("status", status).drop("_known")
 
 
+def _valid(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("status") == "ok").select(
+        "campaign_id", F.col("store_name").alias("store_id"), "start", "end"
+    )
+
+
+def _campaign_days(ok: DataFrame) -> DataFrame:
+    """One row per valid request and day of its campaign: ``campaign_id, store_id, dt``."""
+    return ok.select("campaign_id", "store_id", F.explode(F.sequence("start", "end")).alias("dt"))
+
+
 def request_series(requests: DataFrame, visits: DataFrame) -> DataFrame:
     """Target and compare series for every valid request, tagged by ``campaign_id``.
 
-    ``requests`` are audited requests. The hourly per-store aggregate is
-    computed once for the requested stores and joined to the requests on the
-    store; the target keeps the rows inside each request's dates.
+    ``requests`` are audited requests. The hourly aggregate per store and day
+    is computed once for the requested stores. The compare series joins it to
+    the requests on the store; the target joins each request's campaign days
+    on ``(store_id, dt)``, so its work is proportional to the campaign length
+    rather than to the store's history.
     """
-    ok = requests.where(F.col("status") == "ok").select(
-        "campaign_id", F.col("store_name").alias("store_id"), "start", "end"
-    )
+    ok = _valid(requests)
     wanted = ok.select("store_id").distinct()
     hourly = store_hourly(visits.join(wanted, "store_id", "left_semi"))
-    joined = ok.join(hourly, "store_id")
-    target = (
-        joined.where(F.col("dt").between(F.col("start"), F.col("end")))
-        .groupBy("campaign_id", "hour")
-        .agg(F.sum("visits").alias("visits"))
-        .withColumn("series", F.lit("target"))
-    )
+    per_hour = hourly.groupBy("store_id", "hour").agg(F.sum("visits").alias("visits"))
     compare = (
-        joined.groupBy("campaign_id", "hour")
-        .agg(F.sum("visits").alias("visits"))
-        .withColumn("series", F.lit("compare"))
+        ok.select("campaign_id", "store_id")
+        .join(per_hour, "store_id")
+        .select("campaign_id", "hour", "visits", F.lit("compare").alias("series"))
+    )
+    target = (
+        _campaign_days(ok)
+        .join(hourly, ["store_id", "dt"])
+        .select("campaign_id", "hour", "visits", F.lit("target").alias("series"))
     )
     out = target.unionByName(compare)
     return out.select(
@@ -144,10 +154,9 @@ def request_series(requests: DataFrame, visits: DataFrame) -> DataFrame:
 
 def campaign_lift(requests: DataFrame, visits: DataFrame) -> DataFrame:
     """Mean daily visits during each valid campaign against the store's mean over
-    its active days in all history."""
-    ok = requests.where(F.col("status") == "ok").select(
-        "campaign_id", F.col("store_name").alias("store_id"), "start", "end"
-    )
+    its active days in all history: ``campaign_id, store_id, campaign_visits,
+    campaign_days, history_visits, history_days, lift``."""
+    ok = _valid(requests)
     wanted = ok.select("store_id").distinct()
     daily = (
         visits.join(wanted, "store_id", "left_semi")
@@ -158,8 +167,8 @@ def campaign_lift(requests: DataFrame, visits: DataFrame) -> DataFrame:
         F.sum("n").alias("history_visits"), F.count(F.lit(1)).alias("history_days")
     )
     in_campaign = (
-        ok.join(daily, "store_id")
-        .where(F.col("dt").between(F.col("start"), F.col("end")))
+        _campaign_days(ok)
+        .join(daily, ["store_id", "dt"])
         .groupBy("campaign_id")
         .agg(F.sum("n").alias("campaign_visits"))
     )

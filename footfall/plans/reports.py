@@ -214,6 +214,22 @@ def export_series(spark: SparkSession, wh: Warehouse, series: DataFrame, keys: D
     replace_partitions(ordered, wh.exports_path, cols, scope, fmt="csv", options=EXPORT_CSV)
 
 
+def export_requests(series: DataFrame, wh: Warehouse) -> None:
+    """Save the series of many campaign requests as CSV with a header under
+    store, campaign name and series; requests sharing a name and store share a
+    folder and are told apart by ``campaign_id``. Folders written are replaced."""
+    cols = ["store_id", "campaign", "series"]
+    ordered = series.select("campaign_id", "time", "hour", "visits", *cols).repartition(*cols)
+    (
+        ordered.sortWithinPartitions(*cols, "campaign_id", "hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**EXPORT_CSV)
+        .partitionBy(*cols)
+        .csv(wh.exports_path)
+    )
+
+
 def campaign_report(
     spark: SparkSession,
     wh: Warehouse,
