@@ -22,7 +22,7 @@ from footfall.operators import campaigns as camp
 from footfall.operators import estimates, ingest, loyalty, metrics, occupancy, quality, traffic
 from footfall.operators.periods import as_date, between, in_month, in_week_before, on_day
 from footfall.operators.visits import VISIT_COLUMNS, consolidate
-from footfall.plans import reports
+from footfall.plans import reports, schedule
 from footfall.sources.tables import is_sidecar, listed_stores, read_sightings, read_table
 from footfall.sources.warehouse import read_visits, session_warehouse, write_visits
 
@@ -503,3 +503,25 @@ def run_campaign_requests(spark: SparkSession, root: str) -> DataFrame:
     exported = series.join(names, "campaign_id")
     reports.export_requests(exported, wh)
     return series
+
+
+# ---------------------------------------------------------------- schedule triggers
+
+
+def report_request_expansion(spark: SparkSession, root: str) -> DataFrame:
+    """Report tasks of the kept schedule triggers, one per trigger and store."""
+    return schedule.expand_requests(read_table(spark, root, "report_requests"))
+
+
+def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Run every kept trigger as its daily, weekly or monthly report in one plan:
+    consolidate and register the days daily triggers report on, compute all
+    reports, file them under store, report name and report date, and return
+    the filed rows tagged with their trigger."""
+    wh = session_warehouse(spark, "run_report_requests")
+    tasks = schedule.expand_requests(read_table(spark, root, "report_requests"))
+    day_visits, scope = schedule.daily_consolidation(tasks, parsed(spark, root))
+    write_visits(spark, wh, day_visits, scope)
+    written = read_visits(spark, wh).where(scope)
+    rows = schedule.report_rows(tasks, written, visits(spark, root))
+    return reports.file_request_reports(spark, wh, rows)

@@ -140,6 +140,48 @@ def _scope(stores: list[str], reports: list[str], report_date: _dt.date) -> Colu
     )
 
 
+def _writers(spark: SparkSession) -> int:
+    """Tasks used to write report folders.
+
+    Report rows are few but spread over many small folders (one per store,
+    report and date), so the write is bound by the number of files, not
+    bytes. An explicit partition count keeps adaptive execution from merging
+    the tiny shuffle output into a single task that would create every folder
+    alone.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("job", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        *LONG_SCHEMA.fields,
+    ]
+)
+
+
+def file_request_reports(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """File the report rows of many triggers at once under store, report name
+    and report date (each trigger's rows keep its ``request_id``), replacing
+    those folders, and return what was filed."""
+    cols = ["store_id", "report", "report_date"]
+    data = ["request_id", "job", "run_date", "bucket", "value"]
+    (
+        rows.select(*data, *cols)
+        .repartition(_writers(spark), *cols)
+        .sortWithinPartitions(*cols, "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**REPORT_CSV)
+        .partitionBy(*cols)
+        .csv(wh.reports_path)
+    )
+    stored = spark.read.schema(REQUEST_SCHEMA).options(**REPORT_CSV).csv(wh.reports_path)
+    return stored.select(*REQUEST_SCHEMA.fieldNames())
+
+
 DAILY_REPORTS = ["unique_per_hour", "daily_total_unique", "daily_avg_duration"]
 WEEKLY_REPORTS = [
     "unique_per_day_by_week",
@@ -219,7 +261,9 @@ def export_requests(series: DataFrame, wh: Warehouse) -> None:
     store, campaign name and series; requests sharing a name and store share a
     folder and are told apart by ``campaign_id``. Folders written are replaced."""
     cols = ["store_id", "campaign", "series"]
-    ordered = series.select("campaign_id", "time", "hour", "visits", *cols).repartition(*cols)
+    ordered = series.select("campaign_id", "time", "hour", "visits", *cols).repartition(
+        _writers(series.sparkSession), *cols
+    )
     (
         ordered.sortWithinPartitions(*cols, "campaign_id", "hour")
         .write.mode("overwrite")
