@@ -22,7 +22,7 @@ from footfall.operators import campaigns as camp
 from footfall.operators import estimates, ingest, loyalty, metrics, occupancy, quality, traffic
 from footfall.operators.periods import as_date, between, in_month, in_week_before, on_day
 from footfall.operators.visits import VISIT_COLUMNS, consolidate
-from footfall.plans import reports, schedule
+from footfall.plans import maintenance, reports, schedule
 from footfall.sources.tables import is_sidecar, listed_stores, read_sightings, read_table
 from footfall.sources.warehouse import read_visits, session_warehouse, write_visits
 
@@ -525,3 +525,30 @@ def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
     written = read_visits(spark, wh).where(scope)
     rows = schedule.report_rows(tasks, written, visits(spark, root))
     return reports.file_request_reports(spark, wh, rows)
+
+
+# ---------------------------------------------------------------- maintenance
+
+LATE_CUTOFF = _dt.datetime(2024, 3, 1, 0, 0, 0)
+
+
+def resume_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    """Redo the store-days the partition log does not show as registered, save
+    and register them, and log them; returns the pending store-days."""
+    wh = session_warehouse(spark, "resume_consolidation")
+    log = read_table(spark, root, "partition_log")
+    log.write.mode("overwrite").parquet(wh.partition_log_path)
+    return maintenance.resume_consolidation(
+        spark, wh, parsed(spark, root), maintenance.read_log(spark, wh)
+    )
+
+
+def merge_late_sightings(spark: SparkSession, root: str, cutoff=LATE_CUTOFF) -> DataFrame:
+    """Build visits from rows received before ``cutoff``, then upsert the rows
+    received later, rewriting only the store-days they change; returns the
+    inserted and updated visits."""
+    wh = session_warehouse(spark, "merge_late_sightings")
+    p = parsed(spark, root)
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    write_visits(spark, wh, consolidate(p.where(F.col("received_at") < cut)), F.lit(True))
+    return maintenance.merge_late(spark, wh, p.where(F.col("received_at") >= cut))
