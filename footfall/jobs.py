@@ -23,6 +23,9 @@ from footfall.operators import estimates, ingest, loyalty, metrics, occupancy, q
 from footfall.operators.periods import as_date, between, in_month, in_week_before, on_day
 from footfall.operators.visits import VISIT_COLUMNS, consolidate
 from footfall.plans import maintenance, reports, schedule
+from footfall.streaming import occupancy as stream_presence
+from footfall.streaming import quality as stream_quality
+from footfall.streaming import visits as stream_visits
 from footfall.sources.tables import is_sidecar, listed_stores, read_sightings, read_table
 from footfall.sources.warehouse import read_visits, session_warehouse, write_visits
 
@@ -552,3 +555,40 @@ def merge_late_sightings(spark: SparkSession, root: str, cutoff=LATE_CUTOFF) ->
     cut = F.lit(cutoff).cast("timestamp_ntz")
     write_visits(spark, wh, consolidate(p.where(F.col("received_at") < cut)), F.lit(True))
     return maintenance.merge_late(spark, wh, p.where(F.col("received_at") >= cut))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def table_files(root: str, name: str) -> str:
+    """A path pattern naming exactly the file(s) of input table ``name``, usable
+    as a streaming source (which needs a folder or a pattern, not a file)."""
+    return f"{root}/{{{name}.parquet}}"
+
+
+def streaming_consolidate_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sightings into the visit table and return the visits written."""
+    wh = session_warehouse(spark, "streaming_consolidate_visits")
+    stream_visits.run_visit_stream(spark, wh, table_files(root, "sightings"))
+    return stream_visits.stored_visits(spark, wh)
+
+
+def streaming_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sightings and return the hourly arrival counts kept current with the visits."""
+    wh = session_warehouse(spark, "streaming_hourly_traffic")
+    stream_visits.run_visit_stream(spark, wh, table_files(root, "sightings"))
+    return stream_visits.stored_hourly(spark, wh)
+
+
+def streaming_live_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sightings and return devices present per store and minute."""
+    wh = session_warehouse(spark, "streaming_live_occupancy")
+    stream_presence.run_presence_stream(spark, wh, table_files(root, "sightings"))
+    return stream_presence.stored_minute_counts(spark, wh)
+
+
+def streaming_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sightings and return row-quality counts per store and arrival date."""
+    wh = session_warehouse(spark, "streaming_quality_counts")
+    stream_quality.run_quality_stream(spark, wh, table_files(root, "sightings"))
+    return stream_quality.stored_quality_counts(spark, wh)

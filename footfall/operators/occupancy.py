@@ -77,7 +77,7 @@ def occupancy_by_slot(visits: DataFrame, minutes: int = 15) -> DataFrame:
     return runs.select("store_id", slots.alias("slot"), F.col("devices").cast("bigint"))
 
 
-def _gap_sessions(df: DataFrame, keys: list[str], gap: F.Column) -> DataFrame:
+def gap_sessions(df: DataFrame, keys: list[str], gap: F.Column) -> DataFrame:
     """Label intervals (``start``, ``end``) into gap-separated sessions per ``keys``.
 
     Ordered by start, an interval opens a new session when it starts more than
@@ -114,7 +114,7 @@ def sessionize(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.col("last_seen").alias("end"),
         "power",
     ).distinct()
-    hourly = _gap_sessions(
+    hourly = gap_sessions(
         distinct.withColumn("chunk", hour_start("start")), ["store_id", "mac", "chunk"], gap
     )
     pieces = hourly.groupBy("store_id", "mac", "chunk", "session").agg(
@@ -123,7 +123,7 @@ def sessionize(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("sightings"),
         F.min("power").alias("power"),
     )
-    merged = _gap_sessions(pieces.drop("session"), ["store_id", "mac"], gap)
+    merged = gap_sessions(pieces.drop("session"), ["store_id", "mac"], gap)
     out = merged.groupBy("store_id", "mac", "session").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),

@@ -54,7 +54,7 @@ def resume_consolidation(
     pending_visits = consolidate(parsed).join(registered, ["store_id", "dt"], "left_anti")
     staged = _stage(pending_visits.select(*VISIT_COLUMNS), f"{wh.root}/_staged_pending")
     pending = _stage(daily_counts(staged), f"{wh.root}/_staged_pending_days")
-    write_visits(spark, wh, staged, F.lit(False))
+    write_visits(spark, wh, staged, None)
     last_run = log.agg(F.max("run_id")).first()[0]
     log_entries(pending.select("store_id", "dt"), (last_run or 0) + 1).write.mode("append").parquet(
         wh.partition_log_path
@@ -88,7 +88,7 @@ def merge_late(
         merged.join(changed_days, ["store_id", "dt"], "left_semi").select(*VISIT_COLUMNS),
         f"{wh.root}/_staged_rewrite",
     )
-    write_visits(spark, wh, rewritten, F.lit(False))
+    write_visits(spark, wh, rewritten, None)
     return changes
 
 

@@ -186,7 +186,7 @@ def replace_partitions(
     df: DataFrame,
     path: str,
     partition_cols: list[str],
-    scope: Column,
+    scope: Column | None,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> list[tuple]:
@@ -195,7 +195,8 @@ def replace_partitions(
     Partitions present in ``df`` are overwritten (dynamic overwrite); partitions
     inside ``scope`` that ``df`` no longer has are replaced by empty ones;
     partitions outside ``scope`` are untouched. ``scope`` must only name
-    partition columns. Returns the partition values written.
+    partition columns; ``None`` replaces only the partitions ``df`` has, without
+    listing the folder. Returns the partition values written.
 
     ``df`` is persisted while it is written, so the list of written partitions
     comes from the saved rows without computing them again.
@@ -203,7 +204,9 @@ def replace_partitions(
     spark = df.sparkSession
     options = dict(options or {})
     schema = df.schema
-    before = existing_partitions(spark, path, schema, fmt, partition_cols, scope)
+    before = set()
+    if scope is not None:
+        before = existing_partitions(spark, path, schema, fmt, partition_cols, scope)
 
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -270,10 +273,11 @@ def read_visits(spark: SparkSession, wh: Warehouse, registered_only: bool = True
 
 
 def write_visits(
-    spark: SparkSession, wh: Warehouse, visits: DataFrame, days: Column
+    spark: SparkSession, wh: Warehouse, visits: DataFrame, days: Column | None
 ) -> list[tuple]:
     """Save ``visits`` as ``store_id``/``dt`` partitions, replacing the days that
-    ``days`` (a predicate on ``dt``) selects, then register what was written."""
+    ``days`` (a predicate on ``dt``) selects, then register what was written.
+    With ``days`` None, only the store-days ``visits`` holds are replaced."""
     ensure_visits_table(spark, wh)
     ordered = visits.select(*VISITS.fieldNames())
     # Rebalance on the partition keys: few files per store-day, while adaptive
