@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import campaigns as camp
-from footfall.operators import estimates, ingest, loyalty, metrics, occupancy, quality, traffic
+from footfall.operators import estimates, graphs, ingest, loyalty, metrics, models, occupancy, quality, traffic
 from footfall.operators.periods import as_date, between, in_month, in_week_before, on_day
 from footfall.operators.visits import VISIT_COLUMNS, consolidate
 from footfall.plans import maintenance, reports, schedule
@@ -592,3 +592,35 @@ def streaming_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     wh = session_warehouse(spark, "streaming_quality_counts")
     stream_quality.run_quality_stream(spark, wh, table_files(root, "sightings"))
     return stream_quality.stored_quality_counts(spark, wh)
+
+
+# ---------------------------------------------------------------- store graphs and models
+
+FORECAST_FROM = _dt.date(2024, 3, 18)
+
+
+def store_overlap_components(spark: SparkSession, root: str, threshold: int = 25) -> DataFrame:
+    """Clusters of stores linked by at least ``threshold`` shared devices."""
+    return graphs.overlap_components(visits(spark, root), threshold)
+
+
+def store_transition_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of stores over devices' moves from one store to the next."""
+    return graphs.transition_rank(visits(spark, root))
+
+
+def store_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Stores clustered by the shape of their hourly and weekly traffic."""
+    return models.profile_clusters(visits(spark, root), k)
+
+
+def forecast_hourly_visits(
+    spark: SparkSession, root: str, train_end=FORECAST_FROM, stores=None
+) -> DataFrame:
+    """Hourly arrivals forecast for the week from ``train_end`` per listed store."""
+    return models.hourly_forecast(visits(spark, root), store_list(spark, root, stores), as_date(train_end))
+
+
+def device_return_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Score of each device-month for coming back to the same store next month."""
+    return models.return_propensity(visits(spark, root))
