@@ -9,6 +9,8 @@ changed and never reads and overwrites the same files in one job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ from footfall.sources.warehouse import Warehouse, read_visits, write_visits
 LOG_COLUMNS = PARTITION_LOG.fieldNames()
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (Parquet) and return a reader of what was written."""
+def _stage(df: DataFrame, wh: Warehouse, name: str) -> DataFrame:
+    """Write ``df`` to a staging folder of its own below the warehouse and
+    return a reader of what was written. Each call gets a new folder, so a
+    frame returned earlier keeps reading its own rows."""
+    path = f"{wh.root}/_staged/{name}_{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -52,8 +57,8 @@ def resume_consolidation(
     """
     registered = log.where(F.col("state") == "registered").select("store_id", "dt").distinct()
     pending_visits = consolidate(parsed).join(registered, ["store_id", "dt"], "left_anti")
-    staged = _stage(pending_visits.select(*VISIT_COLUMNS), f"{wh.root}/_staged_pending")
-    pending = _stage(daily_counts(staged), f"{wh.root}/_staged_pending_days")
+    staged = _stage(pending_visits.select(*VISIT_COLUMNS), wh, "pending")
+    pending = _stage(daily_counts(staged), wh, "pending_days")
     write_visits(spark, wh, staged, None)
     last_run = log.agg(F.max("run_id")).first()[0]
     log_entries(pending.select("store_id", "dt"), (last_run or 0) + 1).write.mode("append").parquet(
@@ -82,11 +87,12 @@ def merge_late(
     touched = late_visits.select("store_id", "dt").distinct()
     before = read_visits(spark, wh).join(touched, ["store_id", "dt"], "left_semi")
     merged = consolidate_visits_union(before, late_visits)
-    changes = _stage(visit_changes(before, merged), f"{wh.root}/_staged_changes")
+    changes = _stage(visit_changes(before, merged), wh, "changes")
     changed_days = changes.select("store_id", "dt").distinct()
     rewritten = _stage(
         merged.join(changed_days, ["store_id", "dt"], "left_semi").select(*VISIT_COLUMNS),
-        f"{wh.root}/_staged_rewrite",
+        wh,
+        "rewrite",
     )
     write_visits(spark, wh, rewritten, None)
     return changes
