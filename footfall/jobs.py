@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from footfall.operators import campaigns as camp
 from footfall.operators import estimates, graphs, ingest, loyalty, metrics, models, occupancy, quality, traffic
 from footfall.operators.periods import as_date, between, in_month, in_week_before, on_day
-from footfall.operators.visits import VISIT_COLUMNS, consolidate
+from footfall.operators.visits import VISIT_COLUMNS, consolidate, same_day
 from footfall.plans import maintenance, reports, schedule
 from footfall.streaming import occupancy as stream_presence
 from footfall.streaming import quality as stream_quality
 from footfall.streaming import visits as stream_visits
 from footfall.sources.tables import is_sidecar, listed_stores, read_sightings, read_table
-from footfall.sources.warehouse import read_visits, session_warehouse, write_visits
+from footfall.sources.warehouse import read_visits, register_partitions, session_warehouse, write_visits
 
 # Standard parameters of the jobs.
 DAY = _dt.date(2024, 2, 14)
@@ -624,3 +624,97 @@ def forecast_hourly_visits(
 def device_return_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Score of each device-month for coming back to the same store next month."""
     return models.return_propensity(visits(spark, root))
+
+
+# ---------------------------------------------------------------- building blocks as jobs
+
+
+def scan_sightings(spark: SparkSession, root: str) -> DataFrame:
+    """The raw sightings read with their declared schema (side-car rows included)."""
+    return read_sightings(spark, root)
+
+
+def scan_skip_sidecars(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sightings without the rows of side-car files (path ending in 'metadata')."""
+    return read_sightings(spark, root).where(~is_sidecar("src_path"))
+
+
+def parse_same_day_sightings(spark: SparkSession, root: str, day=DAY) -> DataFrame:
+    """Parsed sightings that start and end on ``day``, with that day as ``dt``."""
+    return same_day(parsed(spark, root)).where(on_day(day))
+
+
+def scan_visits(spark: SparkSession, root: str) -> DataFrame:
+    """All visits written as ``store_id``/``dt`` partitions, read back through
+    the catalog table (only registered partitions are visible)."""
+    wh = session_warehouse(spark, "scan_visits")
+    write_visits(spark, wh, visits(spark, root), None)
+    return read_visits(spark, wh).select(*VISIT_COLUMNS)
+
+
+def filter_day(spark: SparkSession, root: str, day=DAY) -> DataFrame:
+    """Visits of one day."""
+    return visits(spark, root).where(on_day(day))
+
+
+def filter_week(spark: SparkSession, root: str, run_date=WEEK_RUN_DATE) -> DataFrame:
+    """Visits of the seven days before ``run_date``."""
+    return visits(spark, root).where(in_week_before(run_date))
+
+
+def filter_month(spark: SparkSession, root: str, month=MONTH, year=None) -> DataFrame:
+    """Visits of month number ``month`` (of ``year``, or of every year)."""
+    return visits(spark, root).where(in_month(month, year))
+
+
+def filter_campaign_range(
+    spark: SparkSession, root: str, start=CAMPAIGN_START, end=CAMPAIGN_END
+) -> DataFrame:
+    """Visits whose day lies in an inclusive date range."""
+    return visits(spark, root).where(between(start, end))
+
+
+def register_partition(spark: SparkSession, root: str, day=DAY) -> DataFrame:
+    """Write one day's visits, register its partitions twice (harmless), and
+    list the registered partitions of that day: ``store_id, dt``."""
+    wh = session_warehouse(spark, "register_partition")
+    written = write_visits(spark, wh, consolidate(parsed(spark, root), on_day(day)), on_day(day))
+    register_partitions(spark, wh.visits_table, written)
+    parts = spark.sql(f"SHOW PARTITIONS {wh.visits_table}")
+    kv = F.split(F.col("partition"), "/")
+    out = parts.select(
+        F.regexp_replace(kv[0], "^store_id=", "").alias("store_text"),
+        F.to_date(F.regexp_replace(kv[1], "^dt=", "")).alias("dt"),
+    )
+    # Partition names escape special characters as %XX; '+' is literal there.
+    text = F.regexp_replace("store_text", r"\+", "%2B")
+    store = F.reflect(F.lit("java.net.URLDecoder"), F.lit("decode"), text, F.lit("UTF-8"))
+    return out.select(store.alias("store_id"), "dt").where(on_day(day))
+
+
+def write_report(spark: SparkSession, root: str, day=DAY, stores=None) -> DataFrame:
+    """File the daily reports of ``day`` under store, report name and date, file
+    them again (a rerun replaces them), and return what is filed."""
+    wh = session_warehouse(spark, "write_report")
+    listed = store_list(spark, root, stores)
+    d = as_date(day)
+    long = reports.daily_long(visits(spark, root), listed, d)
+    scope = reports.report_scope(listed, reports.DAILY_REPORTS, d)
+    reports.file_reports(spark, wh, long, scope)
+    return reports.file_reports(spark, wh, long, scope)
+
+
+def export_campaign(
+    spark: SparkSession,
+    root: str,
+    store=CAMPAIGN_STORE,
+    name=CAMPAIGN_NAME,
+    start=CAMPAIGN_START,
+    end=CAMPAIGN_END,
+) -> DataFrame:
+    """Export a campaign's target and compare series as CSV with a header under
+    store, campaign name and series, and return the exported rows as read back."""
+    wh = session_warehouse(spark, "export_campaign")
+    v = visits(spark, root).where(F.col("store_id") == F.lit(store))
+    reports.campaign_report(spark, wh, v, store, name, camp.COMPARE_ALL, start, end)
+    return reports.read_exports(spark, wh)

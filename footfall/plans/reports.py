@@ -132,7 +132,7 @@ def file_reports(spark: SparkSession, wh: Warehouse, long: DataFrame, scope: Col
     return stored.select(*LONG_COLUMNS)
 
 
-def _scope(stores: list[str], reports: list[str], report_date: _dt.date) -> Column:
+def report_scope(stores: list[str], reports: list[str], report_date: _dt.date) -> Column:
     return (
         F.col("store_id").isin(sorted(set(stores)))
         & F.col("report").isin(reports)
@@ -208,7 +208,7 @@ def daily_report(
     write_visits(spark, wh, consolidate(parsed, on_day(day)), on_day(day))
     visits = read_visits(spark, wh).where(on_day(day))
     long = daily_long(visits, stores, day)
-    return file_reports(spark, wh, long, _scope(stores, DAILY_REPORTS, day))
+    return file_reports(spark, wh, long, report_scope(stores, DAILY_REPORTS, day))
 
 
 def weekly_report(
@@ -217,7 +217,7 @@ def weekly_report(
     """Compute and file the weekly reports for the week before ``run_date``."""
     r = as_date(run_date)
     long = weekly_long(visits, stores, r)
-    return file_reports(spark, wh, long, _scope(stores, WEEKLY_REPORTS, r))
+    return file_reports(spark, wh, long, report_scope(stores, WEEKLY_REPORTS, r))
 
 
 def monthly_report(
@@ -232,7 +232,7 @@ def monthly_report(
     """Compute and file the monthly reports for one month."""
     r = as_date(run_date)
     long = monthly_long(visits, stores, month, year, r)
-    return file_reports(spark, wh, long, _scope(stores, MONTHLY_REPORTS, r))
+    return file_reports(spark, wh, long, report_scope(stores, MONTHLY_REPORTS, r))
 
 
 EXPORT_CSV = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd"}
@@ -256,6 +256,25 @@ def export_series(spark: SparkSession, wh: Warehouse, series: DataFrame, keys: D
     replace_partitions(ordered, wh.exports_path, cols, scope, fmt="csv", options=EXPORT_CSV)
 
 
+EXPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("time", T.DateType()),
+        T.StructField("hour", T.TimestampNTZType()),
+        T.StructField("visits", T.LongType()),
+        T.StructField("store_id", T.StringType()),
+        T.StructField("campaign", T.StringType()),
+        T.StructField("series", T.StringType()),
+    ]
+)
+
+
+def read_exports(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Campaign series exported by :func:`campaign_report`, read back from CSV:
+    ``store_id, campaign, series, time, hour, visits``."""
+    df = spark.read.schema(EXPORT_SCHEMA).options(**EXPORT_CSV).csv(wh.exports_path)
+    return df.select("store_id", "campaign", "series", "time", "hour", "visits")
+
+
 def export_requests(series: DataFrame, wh: Warehouse) -> None:
     """Save the series of many campaign requests as CSV with a header under
     store, campaign name and series; requests sharing a name and store share a
