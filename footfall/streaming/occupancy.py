@@ -2,9 +2,9 @@
 
 The stream keeps, per store, day and device, the minutes its sightings cover
 as a short list of disjoint minute ranges (sightings crossing midnight are
-split per day). Each micro-batch merges its ranges into those of the
-store-days it touches and rewrites only those partitions; merging is
-idempotent, so replays change nothing. Minute counts are then a sweep over the
+split per day). Each micro-batch merges its ranges into those of the days
+it touches and rewrites only those day partitions; merging is idempotent,
+so replays change nothing. Minute counts are then a sweep over the
 ranges: +1 where a range starts, -1 after it ends, summed per minute, with a
 running total per store-day. Only minutes with devices present are expanded.
 """
@@ -18,7 +18,7 @@ from footfall.functions import minute_start
 from footfall.operators.ingest import parse_sightings
 from footfall.operators.occupancy import gap_sessions
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.visits import read_partitioned, sighting_stream, store_day_filter
+from footfall.streaming.visits import read_partitioned, sighting_stream
 
 RANGES_SCHEMA = "store_id string, dt date, mac string, start timestamp_ntz, end timestamp_ntz"
 ONE_MINUTE = "INTERVAL 1 MINUTE"
@@ -77,7 +77,14 @@ def _ranges_path(wh: Warehouse) -> str:
 
 class RangeMaintainer:
     """``foreachBatch`` handler merging each micro-batch's minute ranges into
-    the stored ranges of the store-days it touches."""
+    the stored ranges of the days it touches.
+
+    The range table is partitioned by day only: uploads arrive from every
+    store continuously, so a batch touches most stores of its days anyway, and
+    one file per day replaces one tiny file per store and day. Merging the
+    untouched stores' ranges of a touched day with nothing leaves them as they
+    were.
+    """
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
@@ -87,20 +94,20 @@ class RangeMaintainer:
         path = _ranges_path(self.wh)
         fresh = minute_ranges(parse_sightings(batch)).persist()
         try:
-            pairs = [tuple(r) for r in fresh.select("store_id", "dt").distinct().collect()]
-            if not pairs:
+            days = sorted(r[0] for r in fresh.select("dt").distinct().collect())
+            if not days:
                 return
-            stored = read_partitioned(spark, path, RANGES_SCHEMA, store_day_filter(pairs))
+            stored = read_partitioned(spark, path, RANGES_SCHEMA, F.col("dt").isin(days))
             merged = merge_ranges(stored.select(*fresh.columns).unionByName(fresh))
             stage = f"{self.wh.root}/_presence_stage/batch={batch_id}"
             merged.write.mode("overwrite").parquet(stage)
             (
                 spark.read.schema(RANGES_SCHEMA)
                 .parquet(stage)
-                .hint("rebalance", "store_id", "dt")
+                .hint("rebalance", "dt")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("store_id", "dt")
+                .partitionBy("dt")
                 .parquet(path)
             )
         finally:
