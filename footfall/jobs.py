@@ -22,6 +22,7 @@ from footfall.operators import campaigns as camp
 from footfall.operators import estimates, graphs, ingest, loyalty, metrics, models, occupancy, quality, traffic
 from footfall.operators.periods import as_date, between, in_month, in_week_before, on_day
 from footfall.operators.visits import VISIT_COLUMNS, consolidate, same_day
+from footfall.operators.graphs import materialize
 from footfall.plans import maintenance, reports, schedule
 from footfall.streaming import occupancy as stream_presence
 from footfall.streaming import quality as stream_quality
@@ -52,6 +53,14 @@ def visits(spark: SparkSession, root: str) -> DataFrame:
     return consolidate(parsed(spark, root))
 
 
+def shared_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits consolidated once and checkpointed (reliably, to the session's
+    shared checkpoint folder), for jobs whose plans read the visits along
+    several branches: each branch then reads the checkpoint instead of
+    shuffling the raw sightings again."""
+    return materialize(visits(spark, root))
+
+
 def store_list(spark: SparkSession, root: str, stores: list[str] | None = None) -> list[str]:
     """The given store list, or the listed stores of the store table."""
     if stores is not None:
@@ -249,7 +258,7 @@ def weekly_report(spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores
     """File the weekly reports for the week before ``run_date``."""
     wh = session_warehouse(spark, "weekly_report")
     return reports.weekly_report(
-        spark, wh, visits(spark, root), store_list(spark, root, stores), run_date
+        spark, wh, shared_visits(spark, root), store_list(spark, root, stores), run_date
     )
 
 
@@ -259,7 +268,7 @@ def monthly_report(
     """File the monthly reports for one month."""
     wh = session_warehouse(spark, "monthly_report")
     return reports.monthly_report(
-        spark, wh, visits(spark, root), store_list(spark, root, stores), month, year, run_date
+        spark, wh, shared_visits(spark, root), store_list(spark, root, stores), month, year, run_date
     )
 
 
@@ -314,7 +323,7 @@ def daily_metrics_all_days(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_metrics_all_weeks(spark: SparkSession, root: str, stores=None) -> DataFrame:
     """Weekly scalar metrics for every Sunday-to-Saturday week, listed stores."""
-    return traffic.weekly_metrics(visits(spark, root), store_list(spark, root, stores))
+    return traffic.weekly_metrics(shared_visits(spark, root), store_list(spark, root, stores))
 
 
 def monthly_metrics_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +373,7 @@ def persistent_devices(
     spark: SparkSession, root: str, share: float = 0.5, min_days: int = 14
 ) -> DataFrame:
     """Devices present on most of a store's active days."""
-    return loyalty.persistent_devices(visits(spark, root), share, min_days)
+    return loyalty.persistent_devices(shared_visits(spark, root), share, min_days)
 
 
 def top_devices_per_store(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -461,7 +470,7 @@ def approx_rolling_28day_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_total_crossover(spark: SparkSession, root: str, stores=None) -> DataFrame:
     """All-history crossover per listed store, counted by device degree."""
-    return estimates.crossover_by_degree(visits(spark, root), store_list(spark, root, stores))
+    return estimates.crossover_by_degree(shared_visits(spark, root), store_list(spark, root, stores))
 
 
 def approx_dwell_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -489,7 +498,7 @@ def campaign_request_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_lift(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily visits during each valid campaign against the store's history."""
-    return camp.campaign_lift(_audited(spark, root), visits(spark, root))
+    return camp.campaign_lift(_audited(spark, root), shared_visits(spark, root))
 
 
 def run_campaign_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -526,7 +535,7 @@ def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
     day_visits, scope = schedule.daily_consolidation(tasks, parsed(spark, root))
     write_visits(spark, wh, day_visits, scope)
     written = read_visits(spark, wh).where(scope)
-    rows = schedule.report_rows(tasks, written, visits(spark, root))
+    rows = schedule.report_rows(tasks, written, shared_visits(spark, root))
     return reports.file_request_reports(spark, wh, rows)
 
 
@@ -601,17 +610,17 @@ FORECAST_FROM = _dt.date(2024, 3, 18)
 
 def store_overlap_components(spark: SparkSession, root: str, threshold: int = 25) -> DataFrame:
     """Clusters of stores linked by at least ``threshold`` shared devices."""
-    return graphs.overlap_components(visits(spark, root), threshold)
+    return graphs.overlap_components(shared_visits(spark, root), threshold)
 
 
 def store_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of stores over devices' moves from one store to the next."""
-    return graphs.transition_rank(visits(spark, root))
+    return graphs.transition_rank(shared_visits(spark, root))
 
 
 def store_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Stores clustered by the shape of their hourly and weekly traffic."""
-    return models.profile_clusters(visits(spark, root), k)
+    return models.profile_clusters(shared_visits(spark, root), k)
 
 
 def forecast_hourly_visits(
@@ -623,7 +632,7 @@ def forecast_hourly_visits(
 
 def device_return_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Score of each device-month for coming back to the same store next month."""
-    return models.return_propensity(visits(spark, root))
+    return models.return_propensity(shared_visits(spark, root))
 
 
 # ---------------------------------------------------------------- building blocks as jobs

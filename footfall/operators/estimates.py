@@ -48,16 +48,21 @@ def monthly_unique_estimate(sketches: DataFrame) -> DataFrame:
 def rolling_unique_estimate(sketches: DataFrame, days: int = 28) -> DataFrame:
     """Estimated distinct devices per store over the ``days`` days ending on each
     day with an addressed visit. Each day sketch is offered to the ``days``
-    window ends it falls in, and the sketches of each window are merged."""
+    window ends it falls in and the sketches of each window are merged; whether
+    the window's last day itself had an addressed visit travels along, so the
+    day sketches are read once."""
     ends = sketches.select(
         "store_id",
         "sketch",
+        "dt",
+        "devices_seen",
         F.explode(F.sequence(F.col("dt"), F.date_add("dt", int(days) - 1))).alias("end"),
     )
-    merged = ends.groupBy("store_id", "end").agg(F.hll_union_agg("sketch", True).alias("sketch"))
-    wanted = sketches.where(F.col("devices_seen") > 0).select("store_id", F.col("dt").alias("end"))
-    out = merged.join(wanted, ["store_id", "end"])
-    return out.select(
+    merged = ends.groupBy("store_id", "end").agg(
+        F.hll_union_agg("sketch", True).alias("sketch"),
+        F.bool_or((F.col("end") == F.col("dt")) & (F.col("devices_seen") > 0)).alias("active"),
+    )
+    return merged.where(F.col("active")).select(
         "store_id",
         F.col("end").alias("dt"),
         F.hll_sketch_estimate("sketch").cast("bigint").alias("devices"),

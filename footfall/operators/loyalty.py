@@ -38,10 +38,13 @@ def rolling_unique(visits: DataFrame, days: int = 7) -> DataFrame:
     w = Window.partitionBy("store_id", "mac").orderBy("dt")
     nxt = F.lead("dt").over(w)
     stop = F.least(F.date_add("dt", int(days)), F.coalesce(nxt, F.date_add("dt", int(days))))
-    spans = v.select("store_id", "dt", stop.alias("stop"))
-    edges = spans.select("store_id", F.col("dt").alias("day"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
-        spans.select("store_id", F.col("stop").alias("day"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    # Both ends of each span come out of one pass over the visits.
+    ends = F.array(
+        F.struct(F.col("dt").alias("day"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("stop").alias("day"), F.lit(0).alias("up"), F.lit(1).alias("down")),
     )
+    spans = v.withColumn("stop", stop)
+    edges = spans.select("store_id", F.explode(ends).alias("e")).select("store_id", "e.*")
     per_day = edges.groupBy("store_id", "day").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
     run = Window.partitionBy("store_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     covered = per_day.withColumn("devices", F.sum(F.col("up") - F.col("down")).over(run))
@@ -105,9 +108,16 @@ def frequency_distribution(visits: DataFrame) -> DataFrame:
 
 def persistent_devices(visits: DataFrame, share: float = 0.5, min_days: int = 14) -> DataFrame:
     """Devices seen on at least ``min_days`` days and at least ``share`` of the
-    store's active days: ``store_id, mac, days, share``."""
-    active = visits.groupBy("store_id").agg(F.count_distinct("dt").alias("active_days"))
-    per_device = _devices(visits).groupBy("store_id", "mac").agg(F.count(F.lit(1)).alias("days"))
+    store's active days (days with an addressed visit): ``store_id, mac, days, share``.
+
+    Per device the visit days are counted; per store the active days are the
+    distinct days over its devices' rows, counted with a window over the
+    (store, day) pairs, so the visits are read once.
+    """
+    v = _devices(visits).select("store_id", "dt", "mac")
+    per_day = v.groupBy("store_id", "dt").agg(F.count(F.lit(1)).alias("n"))
+    per_device = v.groupBy("store_id", "mac").agg(F.count(F.lit(1)).alias("days"))
+    active = per_day.groupBy("store_id").agg(F.count(F.lit(1)).alias("active_days"))
     out = per_device.join(active, "store_id")
     keep = (F.col("days") >= F.lit(int(min_days))) & (
         F.col("days") >= F.lit(float(share)) * F.col("active_days")

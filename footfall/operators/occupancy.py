@@ -20,6 +20,16 @@ def _present(visits: DataFrame) -> DataFrame:
     return visits.where(F.col("mac").isNotNull() & (F.col("last_seen") >= F.col("first_seen")))
 
 
+def edges(df: DataFrame, keys: list[str], enter, leave, name: str) -> DataFrame:
+    """+1 at ``enter`` and -1 at ``leave`` for every row, as ``keys``, ``name``,
+    ``delta``; both come out of one pass over ``df``."""
+    pair = F.array(
+        F.struct(enter.alias(name), F.lit(1).alias("delta")),
+        F.struct(leave.alias(name), F.lit(-1).alias("delta")),
+    )
+    return df.select(*keys, F.explode(pair).alias("e")).select(*keys, f"e.{name}", "e.delta")
+
+
 def peak_occupancy(visits: DataFrame) -> DataFrame:
     """Largest number of visits present at one instant per store-day, and the
     first instant reaching it: ``store_id, dt, peak, peak_at``.
@@ -29,10 +39,8 @@ def peak_occupancy(visits: DataFrame) -> DataFrame:
     """
     v = _present(visits)
     leave = F.col("last_seen") + F.expr("INTERVAL 1 SECOND")
-    edges = v.select("store_id", "dt", F.col("first_seen").alias("t"), F.lit(1).alias("delta")).unionByName(
-        v.select("store_id", "dt", leave.alias("t"), F.lit(-1).alias("delta"))
-    )
-    per_instant = edges.groupBy("store_id", "dt", "t").agg(F.sum("delta").alias("delta"))
+    steps = edges(v, ["store_id", "dt"], F.col("first_seen"), leave, "t")
+    per_instant = steps.groupBy("store_id", "dt", "t").agg(F.sum("delta").alias("delta"))
     run = Window.partitionBy("store_id", "dt").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     level = per_instant.withColumn("present", F.sum("delta").over(run))
     best = level.groupBy("store_id", "dt").agg(
@@ -61,10 +69,8 @@ def occupancy_by_slot(visits: DataFrame, minutes: int = 15) -> DataFrame:
     v = _present(visits)
     first = slot_start("first_seen", minutes)
     after_last = slot_start("last_seen", minutes) + step
-    edges = v.select("store_id", first.alias("slot"), F.lit(1).alias("delta")).unionByName(
-        v.select("store_id", after_last.alias("slot"), F.lit(-1).alias("delta"))
-    )
-    per_slot = edges.groupBy("store_id", "slot").agg(F.sum("delta").alias("delta"))
+    steps = edges(v, ["store_id"], first, after_last, "slot")
+    per_slot = steps.groupBy("store_id", "slot").agg(F.sum("delta").alias("delta"))
     order = Window.partitionBy("store_id").orderBy("slot")
     level = per_slot.select(
         "store_id",

@@ -63,15 +63,12 @@ def week_over_week(visits: DataFrame) -> DataFrame:
     """Each store-day's visits against the same weekday a week earlier.
 
     ``prior_visits`` is 0 when the earlier day had none; ``change_pct`` is
-    null then. The earlier day is found with an equi-join on the shifted date.
+    null then. The earlier day is read with a range window exactly seven days
+    back over the store's daily counts, so the counts are computed once.
     """
-    daily = daily_counts(visits)
-    prior = daily.select(
-        "store_id",
-        F.date_add("dt", 7).alias("dt"),
-        F.col("visits").alias("prior_visits"),
-    )
-    out = daily.join(prior, ["store_id", "dt"], "left").fillna({"prior_visits": 0})
+    daily = daily_counts(visits).withColumn("day_no", F.datediff("dt", F.lit("1970-01-01")))
+    week_ago = Window.partitionBy("store_id").orderBy("day_no").rangeBetween(-7, -7)
+    out = daily.withColumn("prior_visits", F.coalesce(F.sum("visits").over(week_ago), F.lit(0)))
     change = F.col("visits") - F.col("prior_visits")
     return out.select(
         "store_id",
@@ -85,24 +82,26 @@ def week_over_week(visits: DataFrame) -> DataFrame:
 
 def hourly_profile(visits: DataFrame) -> DataFrame:
     """Mean arrivals per store, ISO weekday (1 = Monday) and hour of day, over
-    the days of that weekday on which the store had any visit."""
-    tagged = visits.select(
+    the days of that weekday on which the store had any visit.
+
+    One aggregation per store, day and hour; the active days of a weekday are
+    counted over those rows with a window per store and weekday (at most one
+    date per week of history), so the visits are read once.
+    """
+    per_day_hour = visits.groupBy(
         "store_id", "dt", iso_weekday("dt").alias("weekday"), F.hour("first_seen").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    days = F.size(F.collect_set("dt").over(Window.partitionBy("store_id", "weekday")))
+    tagged = per_day_hour.withColumn("active_days", days)
+    out = tagged.groupBy("store_id", "weekday", "hour").agg(
+        F.sum("n").alias("visits"), F.first("active_days").alias("active_days")
     )
-    per_hour = tagged.groupBy("store_id", "weekday", "hour").agg(F.count(F.lit(1)).alias("visits"))
-    days = (
-        tagged.select("store_id", "weekday", "dt")
-        .distinct()
-        .groupBy("store_id", "weekday")
-        .agg(F.count(F.lit(1)).alias("active_days"))
-    )
-    out = per_hour.join(days, ["store_id", "weekday"])
     return out.select(
         "store_id",
         F.col("weekday").cast("int"),
         F.col("hour").cast("int"),
-        "visits",
-        "active_days",
+        F.col("visits").cast("bigint"),
+        F.col("active_days").cast("bigint"),
         (F.col("visits") / F.col("active_days")).alias("avg_visits"),
     )
 
@@ -208,18 +207,13 @@ def anomaly_flags(visits: DataFrame, threshold: float = 3.5) -> DataFrame:
     ``median`` is the exact median of the store's daily counts on that weekday,
     the spread ``d`` the median absolute deviation; ``score = (x - median) / d``
     (null when ``d`` is 0) and ``flagged`` when ``|score| > threshold`` or
-    ``d`` is 0 and ``x`` differs from the median. Both medians are grouped
-    aggregates over one row per store-day.
+    ``d`` is 0 and ``x`` differs from the median. Both medians are windows per
+    store and weekday over one row per store-day.
     """
+    w = Window.partitionBy("store_id", "weekday")
     daily = daily_counts(visits).withColumn("weekday", iso_weekday("dt"))
-    med = daily.groupBy("store_id", "weekday").agg(
-        F.median(F.col("visits").cast("double")).alias("median")
-    )
-    with_med = daily.join(med, ["store_id", "weekday"])
-    mad = with_med.groupBy("store_id", "weekday").agg(
-        F.median(F.abs(F.col("visits") - F.col("median"))).alias("mad")
-    )
-    out = with_med.join(mad, ["store_id", "weekday"])
+    with_med = daily.withColumn("median", F.median(F.col("visits").cast("double")).over(w))
+    out = with_med.withColumn("mad", F.median(F.abs(F.col("visits") - F.col("median"))).over(w))
     score = F.when(F.col("mad") != 0, (F.col("visits") - F.col("median")) / F.col("mad"))
     flagged = (score.isNotNull() & (F.abs(score) > F.lit(threshold))) | (
         (F.col("mad") == 0) & (F.col("visits") != F.col("median"))

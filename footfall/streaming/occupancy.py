@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import minute_start
 from footfall.operators.ingest import parse_sightings
-from footfall.operators.occupancy import gap_sessions
+from footfall.operators.occupancy import edges, gap_sessions
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.visits import read_partitioned, sighting_stream
 
@@ -55,10 +55,8 @@ def minute_counts(ranges: DataFrame) -> DataFrame:
     """Devices present per store and minute from disjoint per-device ranges:
     ``store_id, minute, devices`` for minutes with at least one device."""
     step = F.expr(ONE_MINUTE)
-    edges = ranges.select("store_id", "dt", F.col("start").alias("m"), F.lit(1).alias("delta")).unionByName(
-        ranges.select("store_id", "dt", (F.col("end") + step).alias("m"), F.lit(-1).alias("delta"))
-    )
-    per_minute = edges.groupBy("store_id", "dt", "m").agg(F.sum("delta").alias("delta"))
+    ends = edges(ranges, ["store_id", "dt"], F.col("start"), F.col("end") + step, "m")
+    per_minute = ends.groupBy("store_id", "dt", "m").agg(F.sum("delta").alias("delta"))
     order = Window.partitionBy("store_id", "dt").orderBy("m")
     level = per_minute.select(
         "store_id",
