@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions import hour_start, slot_start
+from footfall.functions import hour_start, minute_start, slot_start
 
 
 def _present(visits: DataFrame) -> DataFrame:
@@ -99,17 +99,30 @@ def gap_sessions(df: DataFrame, keys: list[str], gap: F.Column) -> DataFrame:
     )
 
 
+def _merge_pieces(pieces: DataFrame, keys: list[str], gap: F.Column) -> DataFrame:
+    """Merge session pieces (``start``, ``end``, ``sightings``, ``power``) per
+    ``keys`` with the gap rule."""
+    labelled = gap_sessions(pieces, keys, gap)
+    return labelled.groupBy(*keys, "session").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("sightings").alias("sightings"),
+        F.min("power").alias("power"),
+    ).drop("session")
+
+
 def sessionize(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each device's sightings into sessions separated by idle gaps
     longer than ``gap_minutes``: ``store_id, mac, session_start, session_end,
     sightings, power``. Sessions may cross midnight.
 
-    Repeated sightings are collapsed first. Sessions are then built in two
-    passes: within each device's clock hour of arrival, then across the
-    hour-level sessions of each device. Both passes apply the same gap rule,
-    and merging whole sessions gives the same result as merging their
-    sightings, so a device with very many sightings (such as a placeholder
-    address) is spread over one task per hour instead of one task overall.
+    Repeated sightings are collapsed first. Sessions are then built in three
+    passes that apply the same gap rule: within each device's clock minute of
+    arrival, across the minute pieces of each clock hour, and across the hour
+    pieces of the device. Merging whole sessions gives the same result as
+    merging their sightings, so a device with very many sightings (such as a
+    placeholder address in a very busy store) is spread over one task per
+    minute, and the last pass sees at most one piece per hour it was present.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     s = parsed.where(F.col("mac").isNotNull() & (F.col("last_seen") >= F.col("first_seen")))
@@ -120,27 +133,17 @@ def sessionize(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.col("last_seen").alias("end"),
         "power",
     ).distinct()
-    hourly = gap_sessions(
-        distinct.withColumn("chunk", hour_start("start")), ["store_id", "mac", "chunk"], gap
-    )
-    pieces = hourly.groupBy("store_id", "mac", "chunk", "session").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.count(F.lit(1)).alias("sightings"),
-        F.min("power").alias("power"),
-    )
-    merged = gap_sessions(pieces.drop("session"), ["store_id", "mac"], gap)
-    out = merged.groupBy("store_id", "mac", "session").agg(
-        F.min("start").alias("session_start"),
-        F.max("end").alias("session_end"),
-        F.sum("sightings").alias("sightings"),
-        F.min("power").alias("power"),
+    pieces = distinct.withColumns(
+        {"sightings": F.lit(1).cast("bigint"), "minute": minute_start("start"), "hour": hour_start("start")}
     )
+    by_minute = _merge_pieces(pieces, ["store_id", "mac", "hour", "minute"], gap)
+    by_hour = _merge_pieces(by_minute, ["store_id", "mac", "hour"], gap)
+    out = _merge_pieces(by_hour, ["store_id", "mac"], gap)
     return out.select(
         "store_id",
         "mac",
-        "session_start",
-        "session_end",
+        F.col("start").alias("session_start"),
+        F.col("end").alias("session_end"),
         F.col("sightings").cast("bigint"),
         "power",
     )

@@ -83,3 +83,19 @@ def test_clusters_and_scores_are_well_formed(spark, root):
     hit = known[known["returned"].astype(bool)]["score"].mean()
     miss = known[~known["returned"].astype(bool)]["score"].mean()
     assert hit > miss
+
+
+def test_transitions_match_sql(spark, root):
+    visits = "WITH " + sql.load("backfill_visits").split("WITH ", 1)[1].split("SELECT store_id, dt, mac", 1)[0].rstrip()
+    want = run_sql(root, visits + """,
+        seq AS (
+            SELECT store_id AS src,
+                   lead(store_id) OVER (PARTITION BY mac ORDER BY first_seen, store_id) AS dst
+            FROM visits WHERE mac IS NOT NULL
+        )
+        SELECT src, dst, count(*) AS weight FROM seq WHERE dst IS NOT NULL AND src <> dst GROUP BY ALL""")
+    got = graphs.transitions(jobs.visits(spark, root)).toPandas()
+    key = ["src", "dst"]
+    assert sorted(map(tuple, got[key + ["weight"]].values.tolist())) == sorted(
+        map(tuple, want[key + ["weight"]].values.tolist())
+    )
