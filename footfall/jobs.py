@@ -95,7 +95,7 @@ def consolidate_visits(spark: SparkSession, root: str, day=DAY) -> DataFrame:
     and return the stored visits of the day."""
     d = as_date(day)
     wh = session_warehouse(spark, "consolidate_visits")
-    write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d))
+    write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d), [d])
     return read_visits(spark, wh).where(on_day(d)).select(*VISIT_COLUMNS)
 
 
@@ -532,8 +532,8 @@ def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
     the filed rows tagged with their trigger."""
     wh = session_warehouse(spark, "run_report_requests")
     tasks = schedule.expand_requests(read_table(spark, root, "report_requests"))
-    day_visits, scope = schedule.daily_consolidation(tasks, parsed(spark, root))
-    write_visits(spark, wh, day_visits, scope)
+    day_visits, scope, days = schedule.daily_consolidation(tasks, parsed(spark, root))
+    write_visits(spark, wh, day_visits, scope, days)
     written = read_visits(spark, wh).where(scope)
     rows = schedule.report_rows(tasks, written, shared_visits(spark, root))
     return reports.file_request_reports(spark, wh, rows)
@@ -687,7 +687,8 @@ def register_partition(spark: SparkSession, root: str, day=DAY) -> DataFrame:
     """Write one day's visits, register its partitions twice (harmless), and
     list the registered partitions of that day: ``store_id, dt``."""
     wh = session_warehouse(spark, "register_partition")
-    written = write_visits(spark, wh, consolidate(parsed(spark, root), on_day(day)), on_day(day))
+    d = as_date(day)
+    written = write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d), [d])
     register_partitions(spark, wh.visits_table, written)
     parts = spark.sql(f"SHOW PARTITIONS {wh.visits_table}")
     kv = F.split(F.col("partition"), "/")

@@ -205,7 +205,7 @@ def daily_report(
     """Consolidate the day before ``run_date``, save and register its partitions,
     then compute and file the daily reports from the registered table."""
     day = as_date(run_date) - _dt.timedelta(days=1)
-    write_visits(spark, wh, consolidate(parsed, on_day(day)), on_day(day))
+    write_visits(spark, wh, consolidate(parsed, on_day(day)), on_day(day), [day])
     visits = read_visits(spark, wh).where(on_day(day))
     long = daily_long(visits, stores, day)
     return file_reports(spark, wh, long, report_scope(stores, DAILY_REPORTS, day))

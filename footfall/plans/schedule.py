@@ -181,17 +181,19 @@ def monthly_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def daily_consolidation(tasks: DataFrame, parsed: DataFrame) -> tuple[DataFrame, Column]:
-    """Visits of every day a daily task reports on, and a predicate selecting
-    those days. The days are few (one per daily trigger), so they are brought
-    to the driver as the partition scope of the write."""
+def daily_consolidation(
+    tasks: DataFrame, parsed: DataFrame
+) -> tuple[DataFrame, Column, list]:
+    """Visits of every day a daily task reports on, a predicate selecting
+    those days, and the days. The days are few (one per daily trigger), so
+    they are brought to the driver as the partition scope of the write."""
     days = sorted(
         r[0]
         for r in tasks.where(F.col("job") == "daily").select("period_start").distinct().collect()
         if r[0] is not None
     )
     scope = F.col("dt").isin(days) if days else F.lit(False)
-    return consolidate(parsed, scope), scope
+    return consolidate(parsed, scope), scope, days
 
 
 def report_rows(tasks: DataFrame, daily_visits: DataFrame, visits: DataFrame) -> DataFrame:

@@ -154,15 +154,29 @@ def _unescape_path_name(text: str) -> str:
 
 
 def existing_partitions(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str, cols: list[str], scope: Column
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    fmt: str,
+    cols: list[str],
+    scope: Column,
+    globs: list[str] | None = None,
 ) -> set[tuple]:
     """Partition values present below ``path`` within ``scope``.
 
     Taken from the file listing (no data is read): the folder names are parsed,
     typed with ``schema``, and filtered with ``scope`` in a small frame.
+    ``globs`` (patterns relative to ``path``, such as ``store_id=*/dt=2024-02-14``)
+    narrow the listing to the folders that can be in scope, so a daily write
+    does not list the whole table's history.
     """
     try:
-        files = spark.read.schema(schema).format(fmt).load(path).inputFiles()
+        reader = spark.read.schema(schema).format(fmt)
+        if globs:
+            reader = reader.option("basePath", path)
+            files = reader.load([f"{path}/{g}" for g in globs]).inputFiles()
+        else:
+            files = reader.load(path).inputFiles()
     except AnalysisException:
         return set()
     found = set()
@@ -189,6 +203,7 @@ def replace_partitions(
     scope: Column | None,
     fmt: str = "parquet",
     options: dict | None = None,
+    globs: list[str] | None = None,
 ) -> list[tuple]:
     """Write ``df`` below ``path`` replacing exactly the partitions within ``scope``.
 
@@ -206,7 +221,7 @@ def replace_partitions(
     schema = df.schema
     before = set()
     if scope is not None:
-        before = existing_partitions(spark, path, schema, fmt, partition_cols, scope)
+        before = existing_partitions(spark, path, schema, fmt, partition_cols, scope, globs)
 
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -272,12 +287,23 @@ def read_visits(spark: SparkSession, wh: Warehouse, registered_only: bool = True
     return spark.read.schema(VISITS).parquet(wh.visits_path).select(*VISITS.fieldNames())
 
 
+def day_globs(days: list[_dt.date]) -> list[str]:
+    """Folder patterns of the visit partitions of ``days`` (any store)."""
+    return [f"store_id=*/dt={d.isoformat()}" for d in days]
+
+
 def write_visits(
-    spark: SparkSession, wh: Warehouse, visits: DataFrame, days: Column | None
+    spark: SparkSession,
+    wh: Warehouse,
+    visits: DataFrame,
+    days: Column | None,
+    day_list: list[_dt.date] | None = None,
 ) -> list[tuple]:
     """Save ``visits`` as ``store_id``/``dt`` partitions, replacing the days that
     ``days`` (a predicate on ``dt``) selects, then register what was written.
-    With ``days`` None, only the store-days ``visits`` holds are replaced."""
+    With ``days`` None, only the store-days ``visits`` holds are replaced.
+    ``day_list``, when given, names the days ``days`` selects, so only their
+    folders are listed."""
     ensure_visits_table(spark, wh)
     ordered = visits.select(*VISITS.fieldNames())
     # Rebalance on the partition keys: few files per store-day, while adaptive
@@ -285,7 +311,8 @@ def write_visits(
     ordered = ordered.hint("rebalance", "store_id", "dt").sortWithinPartitions(
         "store_id", "dt", "mac"
     )
-    written = replace_partitions(ordered, wh.visits_path, ["store_id", "dt"], days)
+    globs = day_globs(day_list) if day_list else None
+    written = replace_partitions(ordered, wh.visits_path, ["store_id", "dt"], days, globs=globs)
     register_partitions(spark, wh.visits_table, written)
     return written
 

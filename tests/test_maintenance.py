@@ -61,3 +61,20 @@ def test_daily_report_rerun_is_idempotent(spark, data_root):
     second = reports.daily_report(spark, wh, jobs.parsed(spark, root), stores, dt.date(2024, 2, 15))
     assert spark_rows(second, second.columns) == rows1
     assert read_visits(spark, wh).count() == read_visits(spark, wh).distinct().count()
+
+
+def test_rewriting_a_day_empties_store_days_that_lost_their_rows(spark):
+    # Made-up visits of two stores on one day, then the same day with one store only.
+    from footfall.sources.tables import VISITS
+
+    wh = session_warehouse(spark, "empty_day_test")
+    day = dt.date(2024, 2, 14)
+    t = dt.datetime(2024, 2, 14, 10, 0, 0)
+    both = spark.createDataFrame([("a", day, "m1", t, t, -50), ("b", day, "m2", t, t, -60)], VISITS)
+    other_day = spark.createDataFrame([("b", dt.date(2024, 2, 13), "m3", t, t, -60)], VISITS)
+    write_visits(spark, wh, other_day, None)
+    write_visits(spark, wh, both, F.col("dt") == F.lit(day), [day])
+    only_a = spark.createDataFrame([("a", day, "m9", t, t, -40)], VISITS)
+    write_visits(spark, wh, only_a, F.col("dt") == F.lit(day), [day])
+    got = sorted((r.store_id, r.dt, r.mac) for r in read_visits(spark, wh).collect())
+    assert got == [("a", day, "m9"), ("b", dt.date(2024, 2, 13), "m3")]
