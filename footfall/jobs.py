@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +76,17 @@ def ingest_sightings(spark: SparkSession, root: str) -> DataFrame:
     """Parse the raw sightings, save good rows and the quarantine apart, and
     return the good rows."""
     wh = session_warehouse(spark, "ingest_sightings")
-    raw = read_sightings(spark, root)
-    good = ingest.parse_sightings(raw)
-    good.write.mode("overwrite").parquet(wh.parsed_path)
-    ingest.quarantine_sightings(raw).write.mode("overwrite").parquet(wh.quarantine_path)
+    # Classified once and kept while both outputs are written (recomputed
+    # from the raw files if an executor holding part of it is lost).
+    classified = ingest.classify_sightings(read_sightings(spark, root)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        good = ingest.good_rows(classified)
+        good.write.mode("overwrite").parquet(wh.parsed_path)
+        ingest.bad_rows(classified).write.mode("overwrite").parquet(wh.quarantine_path)
+    finally:
+        classified.unpersist()
     return spark.read.schema(good.schema).parquet(wh.parsed_path)
 
 
@@ -510,7 +518,7 @@ def run_campaign_requests(spark: SparkSession, root: str) -> DataFrame:
         *[c for c in audited.columns if c not in ("start", "end")]
     )
     rejected.write.mode("overwrite").parquet(wh.rejected_path)
-    series = camp.request_series(audited, visits(spark, root))
+    series = camp.request_series(audited, shared_visits(spark, root))
     names = audited.select("campaign_id", F.col("store_name").alias("store_id"), F.col("campaign_name").alias("campaign"))
     exported = series.join(names, "campaign_id")
     reports.export_requests(exported, wh)

@@ -60,22 +60,30 @@ def campaign_series(
 ) -> DataFrame:
     """Both series of one compareAll campaign, tagged 'target' and 'compare'.
 
-    One hourly aggregate of the store serves both: the target is its rows
-    whose day lies in the campaign. Other campaign types give no rows.
+    One hourly aggregation of the store counts every visit (compare) and the
+    visits whose day lies in the campaign (target) together; each hour then
+    yields a compare row and, when it has campaign visits, a target row.
+    Other campaign types give no rows.
     """
     spark = visits.sparkSession
     if campaign_type != COMPARE_ALL:
         return spark.createDataFrame([], SERIES_SCHEMA)
-    hourly = store_hourly(visits.where(F.col("store_id") == F.lit(store)))
-    hourly = hourly.groupBy("dt", "hour").agg(F.sum("visits").alias("visits"))
     in_range = F.col("dt").between(F.lit(as_date(start)), F.lit(as_date(end)))
-    target = hourly.where(in_range).groupBy("hour").agg(F.sum("visits").alias("visits"))
-    compare = hourly.groupBy("hour").agg(F.sum("visits").alias("visits"))
-    out = target.withColumn("series", F.lit("target")).unionByName(
-        compare.withColumn("series", F.lit("compare"))
+    hourly = (
+        visits.where(F.col("store_id") == F.lit(store))
+        .groupBy(hour_start("first_seen").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("compare"), F.count_if(in_range).alias("target"))
     )
+    series = F.array(
+        F.struct(F.lit("target").alias("series"), F.col("target").alias("visits")),
+        F.struct(F.lit("compare").alias("series"), F.col("compare").alias("visits")),
+    )
+    out = hourly.select("hour", F.explode(series).alias("s")).where(F.col("s.visits") > 0)
     return out.select(
-        "series", F.to_date("hour").alias("time"), "hour", F.col("visits").cast("bigint")
+        F.col("s.series").alias("series"),
+        F.to_date("hour").alias("time"),
+        "hour",
+        F.col("s.visits").cast("bigint").alias("visits"),
     ).orderBy("series", "hour")
 
 

@@ -55,7 +55,12 @@ def parse_sightings(raw: DataFrame, on_error: str = "quarantine") -> DataFrame:
         )
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    good = df.where(F.col("reason").isNull())
+    return good_rows(df)
+
+
+def good_rows(classified: DataFrame) -> DataFrame:
+    """The good rows of :func:`classify_sightings`, with parsed times."""
+    good = classified.where(F.col("reason").isNull())
     return good.select(
         "store_id",
         "mac",
@@ -67,10 +72,14 @@ def parse_sightings(raw: DataFrame, on_error: str = "quarantine") -> DataFrame:
     )
 
 
+def bad_rows(classified: DataFrame) -> DataFrame:
+    """The quarantined rows of :func:`classify_sightings`: raw text kept, plus ``reason``."""
+    return classified.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+
+
 def quarantine_sightings(raw: DataFrame) -> DataFrame:
     """Non-side-car rows with at least one unparseable time, raw text kept, plus ``reason``."""
-    df = classify_sightings(raw)
-    return df.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return bad_rows(classify_sightings(raw))
 
 
 def dedupe_sightings(raw: DataFrame) -> DataFrame:
