@@ -718,8 +718,8 @@ def write_report(spark: SparkSession, root: str, day=DAY, stores=None) -> DataFr
     d = as_date(day)
     long = reports.daily_long(visits(spark, root), listed, d)
     scope = reports.report_scope(listed, reports.DAILY_REPORTS, d)
-    reports.file_reports(spark, wh, long, scope)
-    return reports.file_reports(spark, wh, long, scope)
+    reports.file_reports(spark, wh, long, scope, d)
+    return reports.file_reports(spark, wh, long, scope, d)
 
 
 def export_campaign(

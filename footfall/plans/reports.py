@@ -120,16 +120,29 @@ def monthly_long(visits: DataFrame, stores: list[str], month: int, year, run_dat
     return _union(parts, r)
 
 
-def file_reports(spark: SparkSession, wh: Warehouse, long: DataFrame, scope: Column) -> DataFrame:
+def file_reports(
+    spark: SparkSession,
+    wh: Warehouse,
+    long: DataFrame,
+    scope: Column,
+    report_date: _dt.date | None = None,
+) -> DataFrame:
     """Write report rows under store, report name and report date, replacing the
-    partitions ``scope`` covers, and return what was filed."""
+    partitions ``scope`` covers, and return what was filed. With
+    ``report_date`` given, only that date's folders are listed and read back."""
     cols = ["store_id", "report", "report_date"]
     ordered = long.select("bucket", "value", *cols).orderBy(*cols, "bucket")
-    replace_partitions(ordered, wh.reports_path, cols, scope, fmt="csv", options=REPORT_CSV)
-    stored = (
-        spark.read.schema(LONG_SCHEMA).options(**REPORT_CSV).csv(wh.reports_path).where(scope)
+    globs = [f"store_id=*/report=*/report_date={report_date.isoformat()}"] if report_date else None
+    replace_partitions(
+        ordered, wh.reports_path, cols, scope, fmt="csv", options=REPORT_CSV, globs=globs
     )
-    return stored.select(*LONG_COLUMNS)
+    reader = spark.read.schema(LONG_SCHEMA).options(**REPORT_CSV)
+    if globs:
+        reader = reader.option("basePath", wh.reports_path)
+        stored = reader.csv([f"{wh.reports_path}/{g}" for g in globs])
+    else:
+        stored = reader.csv(wh.reports_path)
+    return stored.where(scope).select(*LONG_COLUMNS)
 
 
 def report_scope(stores: list[str], reports: list[str], report_date: _dt.date) -> Column:
@@ -208,7 +221,7 @@ def daily_report(
     write_visits(spark, wh, consolidate(parsed, on_day(day)), on_day(day), [day])
     visits = read_visits(spark, wh).where(on_day(day))
     long = daily_long(visits, stores, day)
-    return file_reports(spark, wh, long, report_scope(stores, DAILY_REPORTS, day))
+    return file_reports(spark, wh, long, report_scope(stores, DAILY_REPORTS, day), day)
 
 
 def weekly_report(
@@ -217,7 +230,7 @@ def weekly_report(
     """Compute and file the weekly reports for the week before ``run_date``."""
     r = as_date(run_date)
     long = weekly_long(visits, stores, r)
-    return file_reports(spark, wh, long, report_scope(stores, WEEKLY_REPORTS, r))
+    return file_reports(spark, wh, long, report_scope(stores, WEEKLY_REPORTS, r), r)
 
 
 def monthly_report(
@@ -232,7 +245,7 @@ def monthly_report(
     """Compute and file the monthly reports for one month."""
     r = as_date(run_date)
     long = monthly_long(visits, stores, month, year, r)
-    return file_reports(spark, wh, long, report_scope(stores, MONTHLY_REPORTS, r))
+    return file_reports(spark, wh, long, report_scope(stores, MONTHLY_REPORTS, r), r)
 
 
 EXPORT_CSV = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd"}
