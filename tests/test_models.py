@@ -99,3 +99,14 @@ def test_transitions_match_sql(spark, root):
     assert sorted(map(tuple, got[key + ["weight"]].values.tolist())) == sorted(
         map(tuple, want[key + ["weight"]].values.tolist())
     )
+
+
+def test_return_scores_rank_held_out_month(spark, root):
+    from footfall.operators import models
+
+    scores = models.return_propensity(jobs.visits(spark, root), fit_before=dt.date(2024, 2, 1))
+    feb = scores.where("month = DATE'2024-02-01'").toPandas()
+    assert len(feb) > 0 and feb["returned"].notna().all()
+    returned = feb["returned"].astype(bool)
+    # Rank check on a month the rates never saw: returners score higher on average.
+    assert feb.loc[returned, "score"].mean() > feb.loc[~returned, "score"].mean()
