@@ -204,17 +204,18 @@ def replace_partitions(
     fmt: str = "parquet",
     options: dict | None = None,
     globs: list[str] | None = None,
-) -> list[tuple]:
+) -> list[tuple] | None:
     """Write ``df`` below ``path`` replacing exactly the partitions within ``scope``.
 
     Partitions present in ``df`` are overwritten (dynamic overwrite); partitions
     inside ``scope`` that ``df`` no longer has are replaced by empty ones;
     partitions outside ``scope`` are untouched. ``scope`` must only name
     partition columns; ``None`` replaces only the partitions ``df`` has, without
-    listing the folder. Returns the partition values written.
+    listing the folder. Returns the partition values written, or None when
+    there are more than :data:`REGISTER_BY_NAME_LIMIT` of them.
 
-    ``df`` is persisted while it is written, so the list of written partitions
-    comes from the saved rows without computing them again.
+    ``df`` is persisted while it is written, so the written partitions come
+    from the saved rows without computing them again.
     """
     spark = df.sparkSession
     options = dict(options or {})
@@ -233,11 +234,20 @@ def replace_partitions(
             .options(**options)
             .save(path)
         )
-        written = set(tuple(r) for r in df.select(*partition_cols).distinct().collect())
+        parts = df.select(*partition_cols).distinct()
+        # Partition keys come to the driver only while their number is
+        # bounded; a larger write is registered by listing its folders.
+        many = parts.limit(REGISTER_BY_NAME_LIMIT + 1).count() > REGISTER_BY_NAME_LIMIT
+        written = None if many else set(tuple(r) for r in parts.collect())
+        # A partition that was there before and got no rows now must read as empty.
+        if written is not None:
+            stale = before - written
+        elif before:
+            stale = _missing(spark, before, parts, schema, partition_cols)
+        else:
+            stale = set()
     finally:
         df.unpersist()
-    # A partition that was there before and got no rows now must read as empty.
-    stale = before - written
     if stale:
         data_fields = [f for f in schema.fields if f.name not in partition_cols]
         empty = spark.createDataFrame([], T.StructType(data_fields))
@@ -246,7 +256,21 @@ def replace_partitions(
                 f"{c}={_partition_value_text(v)}" for c, v in zip(partition_cols, values)
             )
             empty.write.mode("overwrite").format(fmt).options(**options).save(f"{path}/{leaf}")
-    return sorted(written, key=str)
+    return None if written is None else sorted(written, key=str)
+
+
+def _missing(
+    spark: SparkSession, before: set[tuple], parts: DataFrame, schema: T.StructType, cols: list[str]
+) -> set[tuple]:
+    """Partition values of ``before`` absent from ``parts`` (null-safe), found
+    with a distributed anti-join."""
+    ddl = ", ".join(f"`{c}` {schema[c].dataType.simpleString()}" for c in cols)
+    old = spark.createDataFrame(sorted(before, key=str), ddl)
+    cond = None
+    for c in cols:
+        term = old[c].eqNullSafe(parts[c])
+        cond = term if cond is None else cond & term
+    return set(tuple(r) for r in old.join(parts, cond, "left_anti").collect())
 
 
 def ensure_visits_table(spark: SparkSession, wh: Warehouse) -> str:
@@ -264,11 +288,13 @@ def ensure_visits_table(spark: SparkSession, wh: Warehouse) -> str:
     return wh.visits_table
 
 
-def register_partitions(spark: SparkSession, table: str, partitions: list[tuple]) -> None:
-    """Make written ``(store_id, dt)`` partitions visible in ``table``; repeating is harmless."""
-    if not partitions:
+def register_partitions(spark: SparkSession, table: str, partitions: list[tuple] | None) -> None:
+    """Make written ``(store_id, dt)`` partitions visible in ``table``; repeating
+    is harmless. ``None`` (too many to name) registers every partition folder
+    found under the table's location."""
+    if partitions is not None and not partitions:
         return
-    if len(partitions) > REGISTER_BY_NAME_LIMIT:
+    if partitions is None or len(partitions) > REGISTER_BY_NAME_LIMIT:
         spark.catalog.recoverPartitions(table.strip("`"))
         return
     for i in range(0, len(partitions), _ADD_BATCH):
@@ -298,7 +324,7 @@ def write_visits(
     visits: DataFrame,
     days: Column | None,
     day_list: list[_dt.date] | None = None,
-) -> list[tuple]:
+) -> list[tuple] | None:
     """Save ``visits`` as ``store_id``/``dt`` partitions, replacing the days that
     ``days`` (a predicate on ``dt``) selects, then register what was written.
     With ``days`` None, only the store-days ``visits`` holds are replaced.

@@ -78,3 +78,21 @@ def test_rewriting_a_day_empties_store_days_that_lost_their_rows(spark):
     write_visits(spark, wh, only_a, F.col("dt") == F.lit(day), [day])
     got = sorted((r.store_id, r.dt, r.mac) for r in read_visits(spark, wh).collect())
     assert got == [("a", day, "m9"), ("b", dt.date(2024, 2, 13), "m3")]
+
+
+def test_large_writes_register_by_listing_and_still_empty_lost_days(spark, monkeypatch):
+    # Made-up visits; the naming limit is lowered so the large-write path runs.
+    from footfall.sources import warehouse
+    from footfall.sources.tables import VISITS
+
+    monkeypatch.setattr(warehouse, "REGISTER_BY_NAME_LIMIT", 1)
+    wh = session_warehouse(spark, "large_write_test")
+    day = dt.date(2024, 2, 14)
+    t = dt.datetime(2024, 2, 14, 10, 0, 0)
+    rows = [("a", day, "m1", t, t, -50), ("b", day, "m2", t, t, -60), (None, day, "m3", t, t, -60)]
+    assert write_visits(spark, wh, spark.createDataFrame(rows, VISITS), F.col("dt") == F.lit(day)) is None
+    assert read_visits(spark, wh).count() == 3
+    again = [("a", day, "m9", t, t, -40), ("c", day, "m8", t, t, -40)]
+    write_visits(spark, wh, spark.createDataFrame(again, VISITS), F.col("dt") == F.lit(day))
+    got = sorted((r.store_id, r.mac) for r in read_visits(spark, wh).collect())
+    assert got == [("a", "m9"), ("c", "m8")]
