@@ -168,9 +168,15 @@ def store_sets(visits: DataFrame, stores: list[str] | None = None) -> DataFrame:
 
 def overlap_matrix(visits: DataFrame, stores: list[str] | None = None) -> DataFrame:
     """Distinct devices shared by each ordered pair of different stores:
-    ``store_a, store_b, shared_devices`` (only pairs sharing at least one)."""
+    ``store_a, store_b, shared_devices`` (only pairs sharing at least one).
+
+    A set seen at many stores (an address present everywhere) expands to the
+    square of its size; its first-level rows are spread over tasks by
+    ``store_a`` before the second expansion, so no single task produces all
+    of its pairs.
+    """
     sets = store_sets(visits, stores)
-    a = sets.select("stores", "devices", F.explode("stores").alias("store_a"))
+    a = sets.select("stores", "devices", F.explode("stores").alias("store_a")).repartition("store_a")
     pairs = a.select("store_a", "devices", F.explode("stores").alias("store_b")).where(
         F.col("store_a") != F.col("store_b")
     )
