@@ -442,7 +442,7 @@ def closed_store_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def store_coverage_gaps(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Open days of listed stores without any visit (default range: the data's days)."""
-    v = visits(spark, root)
+    v = shared_visits(spark, root) if first is None or last is None else visits(spark, root)
     if first is None or last is None:
         lo, hi = v.agg(F.min("dt"), F.max("dt")).first()
         first = lo if first is None else first
