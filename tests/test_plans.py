@@ -77,3 +77,31 @@ def test_crossover_scans_do_not_grow_with_the_store_list(spark, root):
     many = plan_text(metrics.crossover(v, many_stores))
     count = lambda t: len(re.findall(r"FileScan parquet", t))
     assert count(few) == count(many) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_unique_per_hour",
+        "daily_avg_duration",
+        "time_of_day_histogram",
+        "occupancy_by_15min",
+        "peak_occupancy_per_day",
+        "sessionize_sightings",
+        "late_arrivals_by_day",
+        "busiest_hour_per_day",
+    ],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, root, name):
+    from tests.oracle import spark_rows
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        df = getattr(jobs, name)(spark, root)
+        in_utc = spark_rows(df, df.columns)
+        spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+        df = getattr(jobs, name)(spark, root)
+        assert spark_rows(df, df.columns) == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
