@@ -736,3 +736,16 @@ def export_campaign(
     v = visits(spark, root).where(F.col("store_id") == F.lit(store))
     reports.campaign_report(spark, wh, v, store, name, camp.COMPARE_ALL, start, end)
     return reports.read_exports(spark, wh)
+
+
+# ---------------------------------------------------------------- further traffic views
+
+
+def dwell_by_arrival_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean visit length per store and arrival hour over all history."""
+    return traffic.dwell_by_arrival_hour(visits(spark, root))
+
+
+def visit_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Returns per store by the number of days since the device's previous visit."""
+    return loyalty.visit_gaps(visits(spark, root))

@@ -181,3 +181,17 @@ def overlap_matrix(visits: DataFrame, stores: list[str] | None = None) -> DataFr
         F.col("store_a") != F.col("store_b")
     )
     return pairs.groupBy("store_a", "store_b").agg(F.sum("devices").cast("bigint").alias("shared_devices"))
+
+
+def visit_gaps(visits: DataFrame) -> DataFrame:
+    """Days between consecutive visits of the same device to the same store:
+    ``store_id, gap_days, returns`` counts, per store, how many returns came
+    that many days after the previous visit (null mac left out)."""
+    v = _devices(visits).select("store_id", "mac", "dt")
+    prev = F.lag("dt").over(Window.partitionBy("store_id", "mac").orderBy("dt"))
+    gaps = v.select("store_id", F.datediff("dt", prev).alias("gap_days")).where(
+        F.col("gap_days").isNotNull()
+    )
+    return gaps.groupBy("store_id", "gap_days").agg(F.count(F.lit(1)).alias("returns")).select(
+        "store_id", F.col("gap_days").cast("int"), "returns"
+    )

@@ -265,3 +265,14 @@ def region_chain_rollup(visits: DataFrame, stores: DataFrame) -> DataFrame:
         "devices",
     )
 
+
+
+def dwell_by_arrival_hour(visits: DataFrame) -> DataFrame:
+    """Mean whole-minute visit length per store and hour of arrival (0-23),
+    over all history: ``store_id, hour, visits, duration``. Shows at which
+    times of day the long visits start."""
+    out = visits.groupBy("store_id", F.hour("first_seen").alias("hour")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg(whole_minutes("first_seen", "last_seen")).alias("duration"),
+    )
+    return out.select("store_id", F.col("hour").cast("int"), "visits", "duration")
