@@ -749,3 +749,13 @@ def dwell_by_arrival_hour(spark: SparkSession, root: str) -> DataFrame:
 def visit_gap_days(spark: SparkSession, root: str) -> DataFrame:
     """Returns per store by the number of days since the device's previous visit."""
     return loyalty.visit_gaps(visits(spark, root))
+
+
+def occupancy_vs_scanners(spark: SparkSession, root: str) -> DataFrame:
+    """Peak occupancy per store-day relative to the store's scanner count."""
+    return occupancy.occupancy_per_scanner(visits(spark, root), read_table(spark, root, "stores"))
+
+
+def chain_crossover(spark: SparkSession, root: str) -> DataFrame:
+    """Devices of each chain also seen at another chain over all history."""
+    return loyalty.chain_crossover(visits(spark, root), read_table(spark, root, "stores"))

@@ -195,3 +195,28 @@ def visit_gaps(visits: DataFrame) -> DataFrame:
     return gaps.groupBy("store_id", "gap_days").agg(F.count(F.lit(1)).alias("returns")).select(
         "store_id", F.col("gap_days").cast("int"), "returns"
     )
+
+
+def chain_crossover(visits: DataFrame, stores: DataFrame) -> DataFrame:
+    """Distinct devices of each chain also seen at another chain over all
+    history: ``chain, devices, shared_devices``. Independent stores (null chain)
+    form one group; stores missing from ``stores`` are left out.
+
+    Devices are grouped by address with the set of chains they visited, which
+    holds at most one entry per chain."""
+    keyed = stores.select("store_id", F.coalesce("chain", F.lit("")).alias("chain_key"))
+    per_device = (
+        _devices(visits)
+        .join(keyed, "store_id")
+        .groupBy("mac")
+        .agg(F.collect_set("chain_key").alias("chains"))
+    )
+    tagged = per_device.select(F.explode("chains").alias("chain_key"), (F.size("chains") > 1).alias("shared"))
+    out = tagged.groupBy("chain_key").agg(
+        F.count(F.lit(1)).alias("devices"), F.count_if("shared").alias("shared_devices")
+    )
+    return out.select(
+        F.when(F.col("chain_key") == "", F.lit(None)).otherwise(F.col("chain_key")).alias("chain"),
+        "devices",
+        "shared_devices",
+    )

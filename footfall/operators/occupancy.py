@@ -147,3 +147,14 @@ def sessionize(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.col("sightings").cast("bigint"),
         "power",
     )
+
+
+def occupancy_per_scanner(visits: DataFrame, stores: DataFrame) -> DataFrame:
+    """Peak occupancy of each store-day against the store's installed scanners:
+    ``store_id, dt, peak, scanner_count, per_scanner`` (null per-scanner value
+    when the count is 0 or unknown). Stores missing from ``stores`` are left out."""
+    peaks = peak_occupancy(visits)
+    scanners = stores.select("store_id", "scanner_count")
+    out = peaks.join(scanners, "store_id")
+    per = F.when(F.col("scanner_count") > 0, F.col("peak") / F.col("scanner_count"))
+    return out.select("store_id", "dt", "peak", "scanner_count", per.alias("per_scanner"))
