@@ -18,7 +18,7 @@ from footfall.functions import minute_start
 from footfall.operators.ingest import parse_sightings
 from footfall.operators.occupancy import edges, gap_sessions
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.visits import read_partitioned, sighting_stream
+from footfall.streaming.visits import read_days, read_partitioned, sighting_stream
 
 RANGES_SCHEMA = "store_id string, dt date, mac string, start timestamp_ntz, end timestamp_ntz"
 ONE_MINUTE = "INTERVAL 1 MINUTE"
@@ -95,7 +95,7 @@ class RangeMaintainer:
             days = sorted(r[0] for r in fresh.select("dt").distinct().collect())
             if not days:
                 return
-            stored = read_partitioned(spark, path, RANGES_SCHEMA, F.col("dt").isin(days))
+            stored = read_days(spark, path, RANGES_SCHEMA, days)
             merged = merge_ranges(stored.select(*fresh.columns).unionByName(fresh))
             stage = f"{self.wh.root}/_presence_stage/batch={batch_id}"
             merged.write.mode("overwrite").parquet(stage)

@@ -65,6 +65,19 @@ def read_partitioned(spark: SparkSession, path: str, schema, scope: Column) -> D
         return spark.createDataFrame([], schema)
 
 
+def read_days(spark: SparkSession, path: str, schema, days: list[_dt.date]) -> DataFrame:
+    """Rows of the ``dt=`` partitions of ``days`` in a day-partitioned Parquet
+    folder. Only those day folders are listed (a brace pattern); empty when
+    none exists yet."""
+    if not days:
+        return spark.createDataFrame([], schema)
+    names = ",".join(d.isoformat() for d in sorted(set(days)))
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/dt={{{names}}}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 class VisitMaintainer:
     """``foreachBatch`` handler that merges each micro-batch into the visit
     table and the hourly arrival table of a :class:`Warehouse`."""
@@ -116,7 +129,7 @@ class VisitMaintainer:
         # partitioned by day only: the touched days are rewritten with their
         # untouched stores' rows carried over.
         days = sorted({d for _, d in pairs}, key=str)
-        kept = read_partitioned(spark, self.hourly_path, HOURLY_SCHEMA, F.col("dt").isin(days))
+        kept = read_days(spark, self.hourly_path, HOURLY_SCHEMA, days)
         kept = kept.join(staged.select("store_id", "dt").distinct(), ["store_id", "dt"], "left_anti")
         hour_stage = f"{wh.root}/_stream_stage_hourly/batch={batch_id}"
         kept.select("store_id", "dt", "hour", "visits").unionByName(fresh_hourly).write.mode(
