@@ -193,3 +193,31 @@ def test_long_store_lists_filter_like_short_ones(spark):
     got_short = sorted(r.store_id for r in only_stores(v, short).collect())
     got_long = sorted(r.store_id for r in only_stores(v, long).collect())
     assert got_short == got_long == ["s1", "s3"]
+
+
+def test_raw_scanner_files_keep_padding_and_skip_side_cars(spark):
+    # Made-up scanner upload folders: raw/<store>/<date>/scan_<hhmm>_<batch>.csv and a side-car.
+    import os
+    import tempfile
+
+    from footfall.sources.tables import read_raw_scans
+
+    base = tempfile.mkdtemp(prefix="raw-")
+    folder = os.path.join(base, "raw", "s1", "2024-02-14")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "scan_1015_7.csv"), "w") as f:
+        f.write("mac,first_seen,last_seen,power\n")
+        f.write("aa, 2024-02-14 10:00:00,\t2024-02-14 10:05:00,-60\n")
+        f.write("bb,2024-02-14 10:01:00,2024-02-14 10:02:00,\n")
+    with open(os.path.join(folder, "scan_1015_7.csv.metadata"), "w") as f:
+        f.write("mac,first_seen,last_seen,power\n")
+        f.write("zz,2024-02-14 10:00:00,2024-02-14 10:05:00,-1\n")
+    rows = read_raw_scans(spark, os.path.join(base, "raw")).orderBy("mac").collect()
+    assert [r.mac for r in rows] == ["aa", "bb"]
+    assert rows[0].first_seen == " 2024-02-14 10:00:00" and rows[0].last_seen == "\t2024-02-14 10:05:00"
+    assert rows[1].power is None
+    assert {r.store_id for r in rows} == {"s1"}
+    assert rows[0].src_path == "raw/s1/2024-02-14/scan_1015_7.csv"
+    assert rows[0].received_at is not None
+    parsed = parse_sightings(read_raw_scans(spark, os.path.join(base, "raw")))
+    assert parsed.count() == 2
