@@ -8,7 +8,9 @@ they computed. Parameters can be overridden through keyword arguments.
 
 Visits are consolidated from the raw sightings inside each job; period
 filters on ``dt`` are applied before the consolidation's shuffle, so a daily
-job only shuffles that day's sightings.
+job only shuffles that day's sightings. Jobs whose plans read the visits
+along several branches consolidate once and checkpoint the result
+(:func:`shared_visits`), so the raw table is shuffled once per job.
 """
 
 from __future__ import annotations
