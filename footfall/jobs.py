@@ -109,15 +109,26 @@ def consolidate_visits(spark: SparkSession, root: str, day=DAY) -> DataFrame:
     return read_visits(spark, wh).where(on_day(d)).select(*VISIT_COLUMNS)
 
 
+# Longest backfill range whose day folders are listed one pattern per day.
+BACKFILL_LISTED_DAYS = 366
+
+
 def backfill_visits(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Consolidate every day from ``first`` to ``last`` (default: all days) in one
     run, write and register all partitions, and return the stored visits."""
     wh = session_warehouse(spark, "backfill_visits")
     days = None
+    day_list = None
     if first is not None or last is not None:
         days = between(first or _dt.date.min, last or _dt.date.max)
+        if first is not None and last is not None:
+            lo, hi = as_date(first), as_date(last)
+            span = (hi - lo).days + 1
+            # A bounded range lists only its own days' folders.
+            if 0 < span <= BACKFILL_LISTED_DAYS:
+                day_list = [lo + _dt.timedelta(days=i) for i in range(span)]
     scope = days if days is not None else F.lit(True)
-    write_visits(spark, wh, consolidate(parsed(spark, root), days), scope)
+    write_visits(spark, wh, consolidate(parsed(spark, root), days), scope, day_list)
     return read_visits(spark, wh).where(scope).select(*VISIT_COLUMNS)
 
 

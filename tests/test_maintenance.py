@@ -96,3 +96,11 @@ def test_large_writes_register_by_listing_and_still_empty_lost_days(spark, monke
     write_visits(spark, wh, spark.createDataFrame(again, VISITS), F.col("dt") == F.lit(day))
     got = sorted((r.store_id, r.mac) for r in read_visits(spark, wh).collect())
     assert got == [("a", "m9"), ("c", "m8")]
+
+
+def test_bounded_backfill_equals_the_range_of_the_full_one(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    lo, hi = dt.date(2024, 2, 10), dt.date(2024, 2, 20)
+    part = jobs.backfill_visits(spark, root, lo, hi)
+    full = consolidate(jobs.parsed(spark, root)).where(F.col("dt").between(F.lit(lo), F.lit(hi)))
+    assert spark_rows(part, VISIT_COLS) == spark_rows(full, VISIT_COLS)
