@@ -147,12 +147,14 @@ def link_similar(
     shared = member.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     member = stored(member.join(shared, "bucket"))
     close = member.select("node").distinct().join(nodes.select("node", "id"), "node")
+    # Laid out by node once, so that the comparisons below do not shuffle it again.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = stored(
         _full_sets(
             docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST))),
             close.withColumnRenamed("id", "doc_id"),
             width,
-        )
+        ).repartition(parts, "node")
     )
     start = nodes.select("node", F.struct("id", "node").alias("label"))
     labels = stored(start.join(close.select("node"), "node", "left_semi"))
@@ -167,10 +169,10 @@ def link_similar(
             .select("bucket", "n", "least")
         )
         live = live.join(open_, "bucket")
-        # At first one pivot for each bucket, then about four times as many in each step.
+        # At first one pivot for each bucket, then about sixteen times as many in each step.
         chosen = F.col("node") == F.col("least")
         if step:
-            chosen = F.pmod(F.xxhash64("node", F.lit(step)), F.ceil(F.col("n") / 4**step)) == 0
+            chosen = F.pmod(F.xxhash64("node", F.lit(step)), F.ceil(F.col("n") / 16**step)) == 0
         live = stored(live.select("bucket", "node", "size", "label", chosen.alias("pivot")))
         if live.isEmpty():
             break
@@ -197,6 +199,7 @@ def link_similar(
         labels = stored(_spread(labels, found))
         member = live.filter("not pivot").select("node", "size", "bucket")
         step += 1
+    links = None if links is None else stored(links.distinct())
     while links is not None:
         after = stored(_spread(labels, links))
         same = after.join(labels.withColumnRenamed("label", "was"), "node").filter("label != was").isEmpty()
