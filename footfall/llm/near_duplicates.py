@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.tables import read_documents, stored, whole_texts
+from footfall.llm.tables import by_content, read_documents, stored, whole_texts, without
 from footfall.llm.words import combined, hashed_words, mixed
 
 # 30 bands of 5 values from 75 hash functions: a pair of similarity 0.8 shares a band
@@ -221,3 +221,10 @@ def link_similar(
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents of ``root`` by shingles of four words and similarity 0.8."""
     return link_similar(read_documents(spark, root))
+
+
+def drop_copies(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, all columns kept.
+
+    Rows alike in ``doc_id`` and text are one document."""
+    return without(docs, link_similar(by_content(docs), width=width, percent=percent).filter("not kept"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources.warehouse import ensure_checkpoint_dir
@@ -27,6 +29,20 @@ def stored(df: DataFrame) -> DataFrame:
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name below the session's shared checkpoint folder."""
-    import uuid
-
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def content_key(docs: DataFrame) -> Column:
+    """A number for each document that tells apart rows with equal or null ``doc_id``."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def by_content(docs: DataFrame) -> DataFrame:
+    """``docs`` with :func:`content_key` for a ``doc_id``, for verdicts that are joined back."""
+    return docs.withColumn("doc_id", content_key(docs))
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without those that ``rejected`` (from :func:`by_content`) names; all columns stay."""
+    ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
+    return docs.join(ids, content_key(docs) == ids["rejected_id"], "left_anti")
