@@ -178,9 +178,11 @@ def _fitted(sample: DataFrame) -> tuple[Voters, np.ndarray]:
     hits = np.frombuffer(b"".join(fitted.column("hits").to_pylist()), dtype=np.float32).reshape(-1, voters.n)
     given = np.array(fitted.column("toxic").to_pylist(), dtype=np.int64)
     if not given.any():
-        # Nothing to learn from: one made row in ten has all votes.
-        hits = np.vstack((np.zeros((90, voters.n)), np.ones((10, voters.n)))).astype(np.float32)
-        given = np.repeat([0, 1], [90, 10])
+        # Nothing to learn from: made rows in which any two voters agree, and nine times as
+        # many without votes.
+        two = np.eye(voters.n) + np.roll(np.eye(voters.n), 1, axis=1)
+        hits = np.vstack((np.zeros((9 * voters.n, voters.n)), two)).astype(np.float32)
+        given = np.repeat([0, 1], [9 * voters.n, voters.n])
     weights = fit_linear(_features(hits), LabelModel(hits > 0, given).label)
     return voters, weights
 
