@@ -31,7 +31,13 @@ from footfall.streaming import occupancy as stream_presence
 from footfall.streaming import quality as stream_quality
 from footfall.streaming import visits as stream_visits
 from footfall.sources.tables import is_sidecar, listed_stores, read_sightings, read_table
-from footfall.sources.warehouse import read_visits, register_partitions, session_warehouse, write_visits
+from footfall.sources.warehouse import (
+    Warehouse,
+    read_visits,
+    register_partitions,
+    session_warehouse,
+    write_visits,
+)
 
 # Standard parameters of the jobs.
 DAY = _dt.date(2024, 2, 14)
@@ -74,10 +80,10 @@ def store_list(spark: SparkSession, root: str, stores: list[str] | None = None)
 # ---------------------------------------------------------------- ingestion
 
 
-def ingest_sightings(spark: SparkSession, root: str) -> DataFrame:
+def ingest_sightings(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Parse the raw sightings, save good rows and the quarantine apart, and
     return the good rows."""
-    wh = session_warehouse(spark, "ingest_sightings")
+    wh = wh or session_warehouse(spark, "ingest_sightings")
     # Classified once and kept while both outputs are written (recomputed
     # from the raw files if an executor holding part of it is lost).
     classified = ingest.classify_sightings(read_sightings(spark, root)).persist(
@@ -92,41 +98,35 @@ def ingest_sightings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(good.schema).parquet(wh.parsed_path)
 
 
-def quarantine_sightings(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_sightings(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Save and return the raw sightings whose times cannot be parsed, with the reason."""
-    wh = session_warehouse(spark, "quarantine_sightings")
+    wh = wh or session_warehouse(spark, "quarantine_sightings")
     bad = ingest.quarantine_sightings(read_sightings(spark, root))
     bad.write.mode("overwrite").parquet(wh.quarantine_path)
     return spark.read.schema(bad.schema).parquet(wh.quarantine_path)
 
 
-def consolidate_visits(spark: SparkSession, root: str, day=DAY) -> DataFrame:
+def consolidate_visits(spark: SparkSession, root: str, day=DAY, wh: Warehouse | None = None) -> DataFrame:
     """Consolidate one day, replace that day's visit partitions, register them,
     and return the stored visits of the day."""
     d = as_date(day)
-    wh = session_warehouse(spark, "consolidate_visits")
+    wh = wh or session_warehouse(spark, "consolidate_visits")
     write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d), [d])
     return read_visits(spark, wh).where(on_day(d)).select(*VISIT_COLUMNS)
 
 
-# Longest backfill range whose day folders are listed one pattern per day.
-BACKFILL_LISTED_DAYS = 366
-
-
-def backfill_visits(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+def backfill_visits(spark: SparkSession, root: str, first=None, last=None, wh: Warehouse | None = None) -> DataFrame:
     """Consolidate every day from ``first`` to ``last`` (default: all days) in one
     run, write and register all partitions, and return the stored visits."""
-    wh = session_warehouse(spark, "backfill_visits")
+    wh = wh or session_warehouse(spark, "backfill_visits")
     days = None
     day_list = None
     if first is not None or last is not None:
         days = between(first or _dt.date.min, last or _dt.date.max)
         if first is not None and last is not None:
             lo, hi = as_date(first), as_date(last)
-            span = (hi - lo).days + 1
             # A bounded range lists only its own days' folders.
-            if 0 < span <= BACKFILL_LISTED_DAYS:
-                day_list = [lo + _dt.timedelta(days=i) for i in range(span)]
+            day_list = [lo + _dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     scope = days if days is not None else F.lit(True)
     write_visits(spark, wh, consolidate(parsed(spark, root), days), scope, day_list)
     return read_visits(spark, wh).where(scope).select(*VISIT_COLUMNS)
@@ -267,29 +267,31 @@ def campaign_compare(spark: SparkSession, root: str, store=CAMPAIGN_STORE) -> Da
 # ---------------------------------------------------------------- report pipelines
 
 
-def daily_report(spark: SparkSession, root: str, run_date=DAILY_RUN_DATE, stores=None) -> DataFrame:
+def daily_report(spark: SparkSession, root: str, run_date=DAILY_RUN_DATE, stores=None, wh: Warehouse | None = None) -> DataFrame:
     """Consolidate the day before ``run_date`` and file the daily reports."""
-    wh = session_warehouse(spark, "daily_report")
+    wh = wh or session_warehouse(spark, "daily_report")
     return reports.daily_report(
         spark, wh, parsed(spark, root), store_list(spark, root, stores), run_date
     )
 
 
-def weekly_report(spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None) -> DataFrame:
-    """File the weekly reports for the week before ``run_date``."""
-    wh = session_warehouse(spark, "weekly_report")
+def weekly_report(spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None, wh: Warehouse | None = None) -> DataFrame:
+    """File the weekly reports for the week before ``run_date``, from the visits stored in
+    ``wh`` if one is given."""
+    source = read_visits(spark, wh) if wh else shared_visits(spark, root)
+    wh = wh or session_warehouse(spark, "weekly_report")
     return reports.weekly_report(
-        spark, wh, shared_visits(spark, root), store_list(spark, root, stores), run_date
+        spark, wh, source, store_list(spark, root, stores), run_date
     )
 
 
 def monthly_report(
-    spark: SparkSession, root: str, month=MONTH, year=None, run_date=MONTHLY_RUN_DATE, stores=None
-) -> DataFrame:
-    """File the monthly reports for one month."""
-    wh = session_warehouse(spark, "monthly_report")
+    spark: SparkSession, root: str, month=MONTH, year=None, run_date=MONTHLY_RUN_DATE, stores=None, wh: Warehouse | None = None) -> DataFrame:
+    """File the monthly reports for one month, from the visits stored in ``wh`` if one is given."""
+    source = read_visits(spark, wh) if wh else shared_visits(spark, root)
+    wh = wh or session_warehouse(spark, "monthly_report")
     return reports.monthly_report(
-        spark, wh, shared_visits(spark, root), store_list(spark, root, stores), month, year, run_date
+        spark, wh, source, store_list(spark, root, stores), month, year, run_date
     )
 
 
@@ -301,9 +303,10 @@ def campaign_report(
     campaign_type=CAMPAIGN_TYPE,
     start=CAMPAIGN_START,
     end=CAMPAIGN_END,
+    wh: Warehouse | None = None,
 ) -> DataFrame:
     """Target and compare series of one campaign, exported as CSV."""
-    wh = session_warehouse(spark, "campaign_report")
+    wh = wh or session_warehouse(spark, "campaign_report")
     v = visits(spark, root).where(F.col("store_id") == F.lit(store))
     return reports.campaign_report(spark, wh, v, store, name, campaign_type, start, end)
 
@@ -522,10 +525,10 @@ def campaign_lift(spark: SparkSession, root: str) -> DataFrame:
     return camp.campaign_lift(_audited(spark, root), shared_visits(spark, root))
 
 
-def run_campaign_requests(spark: SparkSession, root: str) -> DataFrame:
+def run_campaign_requests(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Answer every campaign request: save rejected requests with their reason,
     export both series of every valid request as CSV, and return the series."""
-    wh = session_warehouse(spark, "run_campaign_requests")
+    wh = wh or session_warehouse(spark, "run_campaign_requests")
     audited = _audited(spark, root)
     rejected = audited.where(F.col("status") != "ok").select(
         *[c for c in audited.columns if c not in ("start", "end")]
@@ -546,12 +549,12 @@ def report_request_expansion(spark: SparkSession, root: str) -> DataFrame:
     return schedule.expand_requests(read_table(spark, root, "report_requests"))
 
 
-def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
+def run_report_requests(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Run every kept trigger as its daily, weekly or monthly report in one plan:
     consolidate and register the days daily triggers report on, compute all
     reports, file them under store, report name and report date, and return
     the filed rows tagged with their trigger."""
-    wh = session_warehouse(spark, "run_report_requests")
+    wh = wh or session_warehouse(spark, "run_report_requests")
     tasks = schedule.expand_requests(read_table(spark, root, "report_requests"))
     day_visits, scope, days = schedule.daily_consolidation(tasks, parsed(spark, root))
     write_visits(spark, wh, day_visits, scope, days)
@@ -565,22 +568,22 @@ def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
 LATE_CUTOFF = _dt.datetime(2024, 3, 1, 0, 0, 0)
 
 
-def resume_consolidation(spark: SparkSession, root: str) -> DataFrame:
+def resume_consolidation(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Redo the store-days the partition log does not show as registered, save
     and register them, and log them; returns the pending store-days."""
-    wh = session_warehouse(spark, "resume_consolidation")
-    log = read_table(spark, root, "partition_log")
-    log.write.mode("overwrite").parquet(wh.partition_log_path)
+    wh = wh or session_warehouse(spark, "resume_consolidation")
+    if not maintenance.has_log(spark, wh):
+        read_table(spark, root, "partition_log").write.parquet(wh.partition_log_path)
     return maintenance.resume_consolidation(
         spark, wh, parsed(spark, root), maintenance.read_log(spark, wh)
     )
 
 
-def merge_late_sightings(spark: SparkSession, root: str, cutoff=LATE_CUTOFF) -> DataFrame:
+def merge_late_sightings(spark: SparkSession, root: str, cutoff=LATE_CUTOFF, wh: Warehouse | None = None) -> DataFrame:
     """Build visits from rows received before ``cutoff``, then upsert the rows
     received later, rewriting only the store-days they change; returns the
     inserted and updated visits."""
-    wh = session_warehouse(spark, "merge_late_sightings")
+    wh = wh or session_warehouse(spark, "merge_late_sightings")
     p = parsed(spark, root)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     write_visits(spark, wh, consolidate(p.where(F.col("received_at") < cut)), F.lit(True))
@@ -596,30 +599,30 @@ def table_files(root: str, name: str) -> str:
     return f"{root}/{{{name}.parquet}}"
 
 
-def streaming_consolidate_visits(spark: SparkSession, root: str) -> DataFrame:
+def streaming_consolidate_visits(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Stream the sightings into the visit table and return the visits written."""
-    wh = session_warehouse(spark, "streaming_consolidate_visits")
+    wh = wh or session_warehouse(spark, "streaming_consolidate_visits")
     stream_visits.run_visit_stream(spark, wh, table_files(root, "sightings"))
     return stream_visits.stored_visits(spark, wh)
 
 
-def streaming_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+def streaming_hourly_traffic(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Stream the sightings and return the hourly arrival counts kept current with the visits."""
-    wh = session_warehouse(spark, "streaming_hourly_traffic")
+    wh = wh or session_warehouse(spark, "streaming_hourly_traffic")
     stream_visits.run_visit_stream(spark, wh, table_files(root, "sightings"))
     return stream_visits.stored_hourly(spark, wh)
 
 
-def streaming_live_occupancy(spark: SparkSession, root: str) -> DataFrame:
+def streaming_live_occupancy(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Stream the sightings and return devices present per store and minute."""
-    wh = session_warehouse(spark, "streaming_live_occupancy")
+    wh = wh or session_warehouse(spark, "streaming_live_occupancy")
     stream_presence.run_presence_stream(spark, wh, table_files(root, "sightings"))
     return stream_presence.stored_minute_counts(spark, wh)
 
 
-def streaming_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+def streaming_quality_counts(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Stream the sightings and return row-quality counts per store and arrival date."""
-    wh = session_warehouse(spark, "streaming_quality_counts")
+    wh = wh or session_warehouse(spark, "streaming_quality_counts")
     stream_quality.run_quality_stream(spark, wh, table_files(root, "sightings"))
     return stream_quality.stored_quality_counts(spark, wh)
 
@@ -674,11 +677,11 @@ def parse_same_day_sightings(spark: SparkSession, root: str, day=DAY) -> DataFra
     return same_day(parsed(spark, root)).where(on_day(day))
 
 
-def scan_visits(spark: SparkSession, root: str) -> DataFrame:
+def scan_visits(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """All visits written as ``store_id``/``dt`` partitions, read back through
     the catalog table (only registered partitions are visible)."""
-    wh = session_warehouse(spark, "scan_visits")
-    write_visits(spark, wh, visits(spark, root), None)
+    wh = wh or session_warehouse(spark, "scan_visits")
+    write_visits(spark, wh, visits(spark, root), F.lit(True))
     return read_visits(spark, wh).select(*VISIT_COLUMNS)
 
 
@@ -704,10 +707,10 @@ def filter_campaign_range(
     return visits(spark, root).where(between(start, end))
 
 
-def register_partition(spark: SparkSession, root: str, day=DAY) -> DataFrame:
+def register_partition(spark: SparkSession, root: str, day=DAY, wh: Warehouse | None = None) -> DataFrame:
     """Write one day's visits, register its partitions twice (harmless), and
     list the registered partitions of that day: ``store_id, dt``."""
-    wh = session_warehouse(spark, "register_partition")
+    wh = wh or session_warehouse(spark, "register_partition")
     d = as_date(day)
     written = write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d), [d])
     register_partitions(spark, wh.visits_table, written)
@@ -723,10 +726,10 @@ def register_partition(spark: SparkSession, root: str, day=DAY) -> DataFrame:
     return out.select(store.alias("store_id"), "dt").where(on_day(day))
 
 
-def write_report(spark: SparkSession, root: str, day=DAY, stores=None) -> DataFrame:
+def write_report(spark: SparkSession, root: str, day=DAY, stores=None, wh: Warehouse | None = None) -> DataFrame:
     """File the daily reports of ``day`` under store, report name and date, file
     them again (a rerun replaces them), and return what is filed."""
-    wh = session_warehouse(spark, "write_report")
+    wh = wh or session_warehouse(spark, "write_report")
     listed = store_list(spark, root, stores)
     d = as_date(day)
     long = reports.daily_long(visits(spark, root), listed, d)
@@ -742,10 +745,11 @@ def export_campaign(
     name=CAMPAIGN_NAME,
     start=CAMPAIGN_START,
     end=CAMPAIGN_END,
+    wh: Warehouse | None = None,
 ) -> DataFrame:
     """Export a campaign's target and compare series as CSV with a header under
     store, campaign name and series, and return the exported rows as read back."""
-    wh = session_warehouse(spark, "export_campaign")
+    wh = wh or session_warehouse(spark, "export_campaign")
     v = visits(spark, root).where(F.col("store_id") == F.lit(store))
     reports.campaign_report(spark, wh, v, store, name, camp.COMPARE_ALL, start, end)
     return reports.read_exports(spark, wh)

@@ -18,7 +18,7 @@ from footfall.operators.periods import as_date
 # The only campaign type that can run; compared exactly (case and spaces matter).
 COMPARE_ALL = "compareAll"
 # Shape of a campaign date: 'yyyy-MM-dd'.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 SERIES_SCHEMA = "series string, time date, hour timestamp_ntz, visits bigint"
 

@@ -106,7 +106,7 @@ def late_arrivals(parsed: DataFrame) -> DataFrame:
         F.count_if(~has_on_time).alias("missed_visits"),
         F.count_if(has_on_time & differs).alias("changed_visits"),
     )
-    return out.where(F.col("late_rows") > 0).select(
+    return out.select(
         "store_id",
         "dt",
         F.col("rows").cast("bigint"),

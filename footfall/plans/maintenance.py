@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,15 @@ def resume_consolidation(
     return pending.select("store_id", "dt", "visits")
 
 
+def has_log(spark: SparkSession, wh: Warehouse) -> bool:
+    """Whether the warehouse keeps a partition log already."""
+    try:
+        spark.read.schema(PARTITION_LOG).parquet(wh.partition_log_path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The warehouse's partition log."""
     return spark.read.schema(PARTITION_LOG).parquet(wh.partition_log_path)

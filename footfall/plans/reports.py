@@ -132,16 +132,12 @@ def file_reports(
     ``report_date`` given, only that date's folders are listed and read back."""
     cols = ["store_id", "report", "report_date"]
     ordered = long.select("bucket", "value", *cols).orderBy(*cols, "bucket")
-    globs = [f"store_id=*/report=*/report_date={report_date.isoformat()}"] if report_date else None
+    within = f"/store_id=*/report=*/report_date={report_date.isoformat()}" if report_date else ""
     replace_partitions(
-        ordered, wh.reports_path, cols, scope, fmt="csv", options=REPORT_CSV, globs=globs
+        ordered, wh.reports_path, cols, scope, fmt="csv", options=REPORT_CSV, within=within
     )
-    reader = spark.read.schema(LONG_SCHEMA).options(**REPORT_CSV)
-    if globs:
-        reader = reader.option("basePath", wh.reports_path)
-        stored = reader.csv([f"{wh.reports_path}/{g}" for g in globs])
-    else:
-        stored = reader.csv(wh.reports_path)
+    reader = spark.read.schema(LONG_SCHEMA).options(**REPORT_CSV).option("basePath", wh.reports_path)
+    stored = reader.csv(wh.reports_path + within)
     return stored.where(scope).select(*LONG_COLUMNS)
 
 
@@ -178,7 +174,8 @@ REQUEST_SCHEMA = T.StructType(
 def file_request_reports(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
     """File the report rows of many triggers at once under store, report name
     and report date (each trigger's rows keep its ``request_id``), replacing
-    those folders, and return what was filed."""
+    those folders, and return what was filed. They have columns of their own and
+    so a tree of their own, beside that of single reports."""
     cols = ["store_id", "report", "report_date"]
     data = ["request_id", "job", "run_date", "bucket", "value"]
     (
@@ -189,9 +186,9 @@ def file_request_reports(spark: SparkSession, wh: Warehouse, rows: DataFrame) ->
         .option("partitionOverwriteMode", "dynamic")
         .options(**REPORT_CSV)
         .partitionBy(*cols)
-        .csv(wh.reports_path)
+        .csv(wh.request_reports_path)
     )
-    stored = spark.read.schema(REQUEST_SCHEMA).options(**REPORT_CSV).csv(wh.reports_path)
+    stored = spark.read.schema(REQUEST_SCHEMA).options(**REPORT_CSV).csv(wh.request_reports_path)
     return stored.select(*REQUEST_SCHEMA.fieldNames())
 
 

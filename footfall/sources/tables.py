@@ -147,14 +147,11 @@ def read_raw_scans(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def listed_stores(stores: DataFrame, limit: int = 100_000) -> list[str]:
+def listed_stores(stores: DataFrame) -> list[str]:
     """Store ids configured for reporting (``listed`` true), sorted.
 
     The store list is configuration that the reports are parameterised with,
-    so it is brought to the driver; ``limit`` guards against handing in a
-    table that is not a store list.
+    so it is brought to the driver.
     """
-    rows = stores.where(F.col("listed")).select("store_id").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} listed stores; pass the store list explicitly")
+    rows = stores.where(F.col("listed")).select("store_id").distinct().collect()
     return sorted(r[0] for r in rows)

@@ -15,8 +15,10 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
+from operator import and_
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,7 @@ from pyspark.sql import types as T
 
 from footfall.sources.tables import VISITS
 
-# Above this many partitions, registration lists the folder instead of naming each one.
-REGISTER_BY_NAME_LIMIT = 20_000
+# Partitions named in one statement when they are registered.
 _ADD_BATCH = 500
 
 
@@ -56,6 +57,10 @@ class Warehouse:
     def reports_path(self) -> str:
         return f"{self.root}/reports"
 
+    @property
+    def request_reports_path(self) -> str:
+        return f"{self.root}/request_reports"
+
     @property
     def exports_path(self) -> str:
         return f"{self.root}/campaign_exports"
@@ -101,28 +106,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-# Characters Spark escapes in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def _escape_path_name(value: str) -> str:
-    out = []
-    for ch in value:
-        if ch in _ESCAPED or ord(ch) < 0x20:
-            out.append(f"%{ord(ch):02X}")
-        else:
-            out.append(ch)
-    return "".join(out)
-
-
-def _partition_value_text(value) -> str:
-    if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
-    if isinstance(value, _dt.date):
-        return value.isoformat()
-    return _escape_path_name(str(value))
-
-
 def sql_literal(value) -> str:
     """A SQL literal for a partition value (strings quoted and escaped)."""
     if value is None:
@@ -137,63 +120,42 @@ def sql_literal(value) -> str:
     return f"'{text}'"
 
 
-def _unescape_path_name(text: str) -> str:
-    out, i = [], 0
-    while i < len(text):
-        ch = text[i]
-        if ch == "%" and i + 2 < len(text) + 1:
-            try:
-                out.append(chr(int(text[i + 1 : i + 3], 16)))
-                i += 3
-                continue
-            except ValueError:
-                pass
-        out.append(ch)
-        i += 1
-    return "".join(out)
-
-
-def existing_partitions(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    fmt: str,
-    cols: list[str],
-    scope: Column,
-    globs: list[str] | None = None,
-) -> set[tuple]:
-    """Partition values present below ``path`` within ``scope``.
-
-    Taken from the file listing (no data is read): the folder names are parsed,
-    typed with ``schema``, and filtered with ``scope`` in a small frame.
-    ``globs`` (patterns relative to ``path``, such as ``store_id=*/dt=2024-02-14``)
-    narrow the listing to the folders that can be in scope, so a daily write
-    does not list the whole table's history.
-    """
+def _stored_files(
+    spark: SparkSession, path: str, schema: T.StructType, cols: list[str], fmt: str, options: dict, scope: Column, within: str
+) -> DataFrame:
+    """Partition values and names of the files below ``path`` that hold rows within ``scope``."""
     try:
-        reader = spark.read.schema(schema).format(fmt)
-        if globs:
-            reader = reader.option("basePath", path)
-            files = reader.load([f"{path}/{g}" for g in globs]).inputFiles()
-        else:
-            files = reader.load(path).inputFiles()
-    except AnalysisException:
-        return set()
-    found = set()
-    for f in files:
-        parts = {}
-        for seg in f.split("/"):
-            if "=" in seg:
-                k, _, v = seg.partition("=")
-                if k in cols:
-                    parts[k] = None if v == "__HIVE_DEFAULT_PARTITION__" else _unescape_path_name(v)
-        if len(parts) == len(cols):
-            found.add(tuple(parts[c] for c in cols))
-    if not found:
-        return set()
-    text = spark.createDataFrame(sorted(found, key=str), ", ".join(f"`{c}` string" for c in cols))
-    typed = text.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in cols])
-    return set(tuple(r) for r in typed.where(scope).collect())
+        rows = spark.read.schema(schema).format(fmt).options(**options).option("basePath", path).load(path + within)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], schema).withColumn("_metadata", F.struct(F.lit("").alias("file_name")))
+    return rows.where(scope).select(*cols, F.col("_metadata.file_name").alias("file")).distinct()
+
+
+def _same_partition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    return reduce(and_, (left[c].eqNullSafe(right[c]) for c in cols))
+
+
+def _empty_partitions(
+    spark: SparkSession, path: str, schema: T.StructType, partitions: DataFrame, fmt: str, options: dict
+) -> None:
+    """Overwrite the given partitions below ``path`` with nothing, through a table that
+    exists for this only."""
+    name = f"`emptied_{uuid.uuid4().hex}`"
+    cols, made = partitions.columns, False
+    data = [f for f in schema.fields if f.name not in cols]
+    for row in partitions.toLocalIterator():
+        if not made:
+            listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            settings = ", ".join([f"path {sql_literal(path)}", *(f"`{k}` {sql_literal(str(v))}" for k, v in options.items())])
+            spark.sql(f"CREATE TABLE {name} ({listed}) USING {fmt} OPTIONS ({settings}) PARTITIONED BY ({', '.join(f'`{c}`' for c in cols)})")
+            made = True
+        spec = ", ".join(f"`{c}` = {sql_literal(row[c])}" for c in cols)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data)
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+    if made:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def replace_partitions(
@@ -203,74 +165,38 @@ def replace_partitions(
     scope: Column | None,
     fmt: str = "parquet",
     options: dict | None = None,
-    globs: list[str] | None = None,
-) -> list[tuple] | None:
+    within: str = "",
+) -> DataFrame:
     """Write ``df`` below ``path`` replacing exactly the partitions within ``scope``.
 
-    Partitions present in ``df`` are overwritten (dynamic overwrite); partitions
-    inside ``scope`` that ``df`` no longer has are replaced by empty ones;
-    partitions outside ``scope`` are untouched. ``scope`` must only name
-    partition columns; ``None`` replaces only the partitions ``df`` has, without
-    listing the folder. Returns the partition values written, or None when
-    there are more than :data:`REGISTER_BY_NAME_LIMIT` of them.
+    Partitions that ``df`` has are overwritten; those within ``scope`` that it no longer
+    has are emptied; all others stay. ``scope`` must only name partition columns. With
+    ``None``, only the partitions of ``df`` are replaced, and it should be cheap to read
+    (a stored table). ``within`` is a pattern of the folders that can be in scope, which
+    narrows the listing. Returns the partition values written.
 
-    ``df`` is persisted while it is written, so the written partitions come
-    from the saved rows without computing them again.
+    ``df`` is computed once: what was written is known from the files that are new.
     """
-    spark = df.sparkSession
-    options = dict(options or {})
-    schema = df.schema
-    before = set()
-    if scope is not None:
-        before = existing_partitions(spark, path, schema, fmt, partition_cols, scope, globs)
-
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols)
-            .format(fmt)
-            .options(**options)
-            .save(path)
-        )
-        parts = df.select(*partition_cols).distinct()
-        # Partition keys come to the driver only while their number is
-        # bounded; a larger write is registered by listing its folders.
-        many = parts.limit(REGISTER_BY_NAME_LIMIT + 1).count() > REGISTER_BY_NAME_LIMIT
-        written = None if many else set(tuple(r) for r in parts.collect())
-        # A partition that was there before and got no rows now must read as empty.
-        if written is not None:
-            stale = before - written
-        elif before:
-            stale = _missing(spark, before, parts, schema, partition_cols)
-        else:
-            stale = set()
-    finally:
-        df.unpersist()
-    if stale:
-        data_fields = [f for f in schema.fields if f.name not in partition_cols]
-        empty = spark.createDataFrame([], T.StructType(data_fields))
-        for values in sorted(stale, key=str):
-            leaf = "/".join(
-                f"{c}={_partition_value_text(v)}" for c, v in zip(partition_cols, values)
-            )
-            empty.write.mode("overwrite").format(fmt).options(**options).save(f"{path}/{leaf}")
-    return None if written is None else sorted(written, key=str)
-
-
-def _missing(
-    spark: SparkSession, before: set[tuple], parts: DataFrame, schema: T.StructType, cols: list[str]
-) -> set[tuple]:
-    """Partition values of ``before`` absent from ``parts`` (null-safe), found
-    with a distributed anti-join."""
-    ddl = ", ".join(f"`{c}` {schema[c].dataType.simpleString()}" for c in cols)
-    old = spark.createDataFrame(sorted(before, key=str), ddl)
-    cond = None
-    for c in cols:
-        term = old[c].eqNullSafe(parts[c])
-        cond = term if cond is None else cond & term
-    return set(tuple(r) for r in old.join(parts, cond, "left_anti").collect())
+    spark, options = df.sparkSession, dict(options or {})
+    ensure_checkpoint_dir(spark)
+    look = lambda: _stored_files(spark, path, df.schema, partition_cols, fmt, options, scope, within).checkpoint()
+    before = None if scope is None else look()
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .format(fmt)
+        .options(**options)
+        .save(path)
+    )
+    if before is None:
+        return df.select(*partition_cols).distinct()
+    written = look().join(before.select("file"), "file", "left_anti").select(*partition_cols).distinct().checkpoint()
+    old = before.select(*partition_cols).distinct()
+    _empty_partitions(
+        spark, path, df.schema, old.join(written, _same_partition(old, written, partition_cols), "left_anti"), fmt, options
+    )
+    return written
 
 
 def ensure_visits_table(spark: SparkSession, wh: Warehouse) -> str:
@@ -288,17 +214,11 @@ def ensure_visits_table(spark: SparkSession, wh: Warehouse) -> str:
     return wh.visits_table
 
 
-def register_partitions(spark: SparkSession, table: str, partitions: list[tuple] | None) -> None:
-    """Make written ``(store_id, dt)`` partitions visible in ``table``; repeating
-    is harmless. ``None`` (too many to name) registers every partition folder
-    found under the table's location."""
-    if partitions is not None and not partitions:
-        return
-    if partitions is None or len(partitions) > REGISTER_BY_NAME_LIMIT:
-        spark.catalog.recoverPartitions(table.strip("`"))
-        return
-    for i in range(0, len(partitions), _ADD_BATCH):
-        chunk = partitions[i : i + _ADD_BATCH]
+def register_partitions(spark: SparkSession, table: str, partitions: DataFrame) -> None:
+    """Make the given ``(store_id, dt)`` partitions, and no others, visible in ``table``;
+    repeating is harmless. They are named in batches, however many there are."""
+    rows = partitions.select("store_id", "dt").toLocalIterator()
+    while chunk := list(islice(rows, _ADD_BATCH)):
         specs = " ".join(
             f"PARTITION (store_id = {sql_literal(s)}, dt = {sql_literal(d)})" for s, d in chunk
         )
@@ -313,18 +233,13 @@ def read_visits(spark: SparkSession, wh: Warehouse, registered_only: bool = True
     return spark.read.schema(VISITS).parquet(wh.visits_path).select(*VISITS.fieldNames())
 
 
-def day_globs(days: list[_dt.date]) -> list[str]:
-    """Folder patterns of the visit partitions of ``days`` (any store)."""
-    return [f"store_id=*/dt={d.isoformat()}" for d in days]
-
-
 def write_visits(
     spark: SparkSession,
     wh: Warehouse,
     visits: DataFrame,
     days: Column | None,
     day_list: list[_dt.date] | None = None,
-) -> list[tuple] | None:
+) -> DataFrame:
     """Save ``visits`` as ``store_id``/``dt`` partitions, replacing the days that
     ``days`` (a predicate on ``dt``) selects, then register what was written.
     With ``days`` None, only the store-days ``visits`` holds are replaced.
@@ -337,25 +252,7 @@ def write_visits(
     ordered = ordered.hint("rebalance", "store_id", "dt").sortWithinPartitions(
         "store_id", "dt", "mac"
     )
-    globs = day_globs(day_list) if day_list else None
-    written = replace_partitions(ordered, wh.visits_path, ["store_id", "dt"], days, globs=globs)
+    within = f"/store_id=*/dt={{{','.join(d.isoformat() for d in day_list)}}}" if day_list else ""
+    written = replace_partitions(ordered, wh.visits_path, ["store_id", "dt"], days, within=within)
     register_partitions(spark, wh.visits_table, written)
     return written
-
-
-def append_partition_log(
-    spark: SparkSession, wh: Warehouse, partitions: list[tuple], run_id: int
-) -> DataFrame:
-    """Append 'written' then 'registered' entries for ``partitions`` to the log."""
-    now = _dt.datetime.now().replace(microsecond=0)
-    rows = []
-    for store_id, dt in partitions:
-        for state in ("written", "registered"):
-            rows.append((store_id, dt, state, now, run_id))
-    schema = "store_id string, dt date, state string, logged_at timestamp_ntz, run_id bigint"
-    entries = spark.createDataFrame(rows, schema)
-    entries = entries.withColumn(
-        "entry_id", F.abs(F.xxhash64("store_id", "dt", "state", "run_id"))
-    ).select("entry_id", "store_id", "dt", "state", "logged_at", "run_id")
-    entries.write.mode("append").parquet(wh.partition_log_path)
-    return entries

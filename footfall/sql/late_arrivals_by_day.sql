@@ -1,4 +1,4 @@
--- Per store-day with late sightings: rows, late rows, and visits a 03:00 run misses or gets wrong.
+-- Per store-day with sightings: rows, late rows, and visits a 03:00 run misses or gets wrong.
 WITH {{visits}},
 s AS (
     SELECT store_id, CAST(fs AS DATE) AS dt, mac, fs, ls, power,
@@ -26,4 +26,3 @@ cmp AS (
 )
 SELECT c.store_id, c.dt, c.rows, c.late_rows, m.missed_visits, m.changed_visits
 FROM counts c JOIN cmp m USING (store_id, dt)
-WHERE c.late_rows > 0

@@ -18,7 +18,7 @@ from footfall.functions import minute_start
 from footfall.operators.ingest import parse_sightings
 from footfall.operators.occupancy import edges, gap_sessions
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.visits import read_days, read_partitioned, sighting_stream
+from footfall.streaming.visits import read_days, read_partitioned, sighting_stream, staged_once
 
 RANGES_SCHEMA = "store_id string, dt date, mac string, start timestamp_ntz, end timestamp_ntz"
 ONE_MINUTE = "INTERVAL 1 MINUTE"
@@ -45,6 +45,8 @@ def minute_ranges(parsed: DataFrame) -> DataFrame:
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """Union of each device's minute ranges per store-day, as disjoint ranges
     (ranges that overlap or touch merge)."""
+    # One row per start minute at most, so that an address seen everywhere stays small.
+    ranges = ranges.groupBy("store_id", "dt", "mac", "start").agg(F.max("end").alias("end"))
     labelled = gap_sessions(ranges, ["store_id", "dt", "mac"], F.expr(ONE_MINUTE))
     return labelled.groupBy("store_id", "dt", "mac", "session").agg(
         F.min("start").alias("start"), F.max("end").alias("end")
@@ -95,13 +97,12 @@ class RangeMaintainer:
             days = sorted(r[0] for r in fresh.select("dt").distinct().collect())
             if not days:
                 return
-            stored = read_days(spark, path, RANGES_SCHEMA, days)
-            merged = merge_ranges(stored.select(*fresh.columns).unionByName(fresh))
+            merged = lambda: merge_ranges(
+                read_days(spark, path, RANGES_SCHEMA, days).select(*fresh.columns).unionByName(fresh)
+            )
             stage = f"{self.wh.root}/_presence_stage/batch={batch_id}"
-            merged.write.mode("overwrite").parquet(stage)
             (
-                spark.read.schema(RANGES_SCHEMA)
-                .parquet(stage)
+                staged_once(spark, merged, stage, RANGES_SCHEMA)
                 .hint("rebalance", "dt")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

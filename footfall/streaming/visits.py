@@ -15,6 +15,7 @@ No watermark is used: no sighting is ever too late.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +79,18 @@ def read_days(spark: SparkSession, path: str, schema, days: list[_dt.date]) -> D
         return spark.createDataFrame([], schema)
 
 
+def staged_once(spark: SparkSession, rows: Callable[[], DataFrame], path: str, schema) -> DataFrame:
+    """What ``rows`` gives, written to ``path`` and read back. A batch that runs again after
+    a crash reads the finished copy: the partitions that it was merged from may be half
+    replaced by then."""
+    try:
+        spark.read.parquet(f"{path}_finished")
+    except AnalysisException:
+        rows().write.mode("overwrite").parquet(path)
+        spark.range(1).write.mode("overwrite").parquet(f"{path}_finished")
+    return spark.read.schema(schema).parquet(path)
+
+
 class VisitMaintainer:
     """``foreachBatch`` handler that merges each micro-batch into the visit
     table and the hourly arrival table of a :class:`Warehouse`."""
@@ -119,8 +132,7 @@ class VisitMaintainer:
         )
         # Staged first: the partitions about to be replaced are also read above.
         stage = f"{wh.root}/_stream_stage/batch={batch_id}"
-        merged.select(*VISIT_COLUMNS).write.mode("overwrite").parquet(stage)
-        staged = spark.read.schema(VISITS).parquet(stage)
+        staged = staged_once(spark, lambda: merged.select(*VISIT_COLUMNS), stage, VISITS)
         write_visits(spark, wh, staged, None)
         fresh_hourly = staged.groupBy("store_id", "dt", hour_start("first_seen").alias("hour")).agg(
             F.count(F.lit(1)).alias("visits")
@@ -129,15 +141,15 @@ class VisitMaintainer:
         # partitioned by day only: the touched days are rewritten with their
         # untouched stores' rows carried over.
         days = sorted({d for _, d in pairs}, key=str)
-        kept = read_days(spark, self.hourly_path, HOURLY_SCHEMA, days)
-        kept = kept.join(staged.select("store_id", "dt").distinct(), ["store_id", "dt"], "left_anti")
+
+        def hours() -> DataFrame:
+            kept = read_days(spark, self.hourly_path, HOURLY_SCHEMA, days)
+            kept = kept.join(staged.select("store_id", "dt").distinct(), ["store_id", "dt"], "left_anti")
+            return kept.select("store_id", "dt", "hour", "visits").unionByName(fresh_hourly)
+
         hour_stage = f"{wh.root}/_stream_stage_hourly/batch={batch_id}"
-        kept.select("store_id", "dt", "hour", "visits").unionByName(fresh_hourly).write.mode(
-            "overwrite"
-        ).parquet(hour_stage)
         (
-            spark.read.schema(HOURLY_SCHEMA)
-            .parquet(hour_stage)
+            staged_once(spark, hours, hour_stage, HOURLY_SCHEMA)
             .hint("rebalance", "dt")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -80,22 +80,32 @@ def test_rewriting_a_day_empties_store_days_that_lost_their_rows(spark):
     assert got == [("a", day, "m9"), ("b", dt.date(2024, 2, 13), "m3")]
 
 
-def test_large_writes_register_by_listing_and_still_empty_lost_days(spark, monkeypatch):
-    # Made-up visits; the naming limit is lowered so the large-write path runs.
-    from footfall.sources import warehouse
+def test_a_range_with_a_new_day_empties_lost_store_days_and_registers_only_its_own(spark):
+    # Made-up visits; one store id has a character that folder names escape.
     from footfall.sources.tables import VISITS
 
-    monkeypatch.setattr(warehouse, "REGISTER_BY_NAME_LIMIT", 1)
-    wh = session_warehouse(spark, "large_write_test")
-    day = dt.date(2024, 2, 14)
+    wh = session_warehouse(spark, "range_test")
+    first, second = dt.date(2024, 2, 14), dt.date(2024, 2, 15)
     t = dt.datetime(2024, 2, 14, 10, 0, 0)
-    rows = [("a", day, "m1", t, t, -50), ("b", day, "m2", t, t, -60), (None, day, "m3", t, t, -60)]
-    assert write_visits(spark, wh, spark.createDataFrame(rows, VISITS), F.col("dt") == F.lit(day)) is None
+    both = (F.col("dt") >= F.lit(first)) & (F.col("dt") <= F.lit(second))
+    rows = [("a:b", first, "m1", t, t, -50), ("b", first, "m2", t, t, -60), (None, first, "m3", t, t, -60)]
+    write_visits(spark, wh, spark.createDataFrame(rows, VISITS), both, [first, second])
     assert read_visits(spark, wh).count() == 3
-    again = [("a", day, "m9", t, t, -40), ("c", day, "m8", t, t, -40)]
-    write_visits(spark, wh, spark.createDataFrame(again, VISITS), F.col("dt") == F.lit(day))
-    got = sorted((r.store_id, r.mac) for r in read_visits(spark, wh).collect())
-    assert got == [("a", "m9"), ("c", "m8")]
+    # A folder that no write registered stays unregistered.
+    other = spark.createDataFrame([("c", dt.date(2024, 2, 1), "m7", t, t, -40)], VISITS)
+    other.write.mode("append").partitionBy("store_id", "dt").parquet(wh.visits_path)
+    again = [("b", first, "m9", t, t, -40), ("c", second, "m8", t, t, -40)]
+    write_visits(spark, wh, spark.createDataFrame(again, VISITS), both, [first, second])
+    for registered, expected in ((True, [("b", "m9"), ("c", "m8")]), (False, [("b", "m9"), ("c", "m7"), ("c", "m8")])):
+        got = sorted((r.store_id, r.mac) for r in read_visits(spark, wh, registered).collect())
+        assert got == expected
+
+
+def test_resuming_twice_leaves_nothing_to_do(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    wh = session_warehouse(spark, "resume_twice_test")
+    assert jobs.resume_consolidation(spark, root, wh=wh).count() > 0
+    assert jobs.resume_consolidation(spark, root, wh=wh).count() == 0
 
 
 def test_bounded_backfill_equals_the_range_of_the_full_one(spark, data_root):

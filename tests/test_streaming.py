@@ -94,3 +94,29 @@ def test_stream_survives_restart_and_equals_batch(spark, landing):
         presence.minute_counts(batch_ranges), mcols
     )
     assert os.path.isdir(wh.stream_checkpoint)
+
+
+def test_a_batch_that_runs_again_after_a_lost_partition_loses_no_visit(spark):
+    # Made-up sightings of one store-day in two batches; the second runs twice, and in between
+    # its partition is emptied as by a crash in the middle of a replacement.
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from footfall.sources.tables import VISITS
+    from footfall.sources.warehouse import session_warehouse, write_visits
+    from footfall.streaming.visits import VisitMaintainer, stored_visits
+
+    wh = session_warehouse(spark, "replay_test")
+    columns = "store_id string, mac string, first_seen string, last_seen string, power int, src_path string, received_at timestamp_ntz"
+    at = dt.datetime(2024, 2, 14, 12)
+    batch = lambda mac: spark.createDataFrame(
+        [("a", mac, "2024-02-14 10:00:00", "2024-02-14 10:05:00", -50, "raw/a/2024-02-14/scan_1000_1.csv", at)], columns
+    )
+    run = VisitMaintainer(wh)
+    run(batch("m1"), 0)
+    run(batch("m2"), 1)
+    write_visits(spark, wh, spark.createDataFrame([], VISITS), F.lit(True))
+    assert stored_visits(spark, wh).count() == 0
+    run(batch("m2"), 1)
+    assert sorted(r.mac for r in stored_visits(spark, wh).collect()) == ["m1", "m2"]

@@ -221,3 +221,10 @@ def test_raw_scanner_files_keep_padding_and_skip_side_cars(spark):
     assert rows[0].received_at is not None
     parsed = parse_sightings(read_raw_scans(spark, os.path.join(base, "raw")))
     assert parsed.count() == 2
+
+
+def test_a_campaign_date_ends_where_it_should(spark):
+    from footfall.operators.campaigns import DATE_SHAPE
+
+    dates = spark.createDataFrame([("2024-02-14",), ("2024-02-14\n",), (" 2024-02-14",)], "d string")
+    assert [r[0] for r in dates.select(dates.d.rlike(DATE_SHAPE)).collect()] == [True, False, False]
