@@ -25,7 +25,7 @@ from footfall.llm.words import hashed_words, mixed
 ORDER = 2
 # Words of a block. Messages between blocks grow with the square of the number of blocks,
 # so a corpus of many terabytes wants larger blocks.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
 # Weight of the shorter context, in occurrences of the longer one.
 BACK_OFF = 8.0
 END = np.uint64(0)
