@@ -5,7 +5,8 @@ its maximum, so a signature takes half the hash evaluations. Bands of a signatur
 put similar documents into common buckets. Inside a bucket, documents are compared
 with a few pivots at a time on their full shingle sets, and only as long as they are
 not known to belong together: a bucket of thousands of copies closes after its first
-pivot, while documents that merely share a band are all compared in the end.
+pivots, while documents that merely share a band are all compared in the end. Pairs whose
+signatures agree in far too few values are left out before any full set is fetched.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from footfall.llm.tables import by_content, read_documents, stored, whole_texts, without
 from footfall.llm.words import combined, hashed_words, mixed
@@ -30,6 +33,9 @@ _RANDOM = np.random.default_rng(20240229)
 _A = _RANDOM.integers(0, 2**63, _FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _B = _RANDOM.integers(0, 2**63, _FUNCTIONS, dtype=np.uint64)
 LAST = 2**63 - 1
+# Standard deviations by which signatures may agree less than the wanted similarity: one
+# linked pair in some millions agrees less.
+TOLERANCE = 5
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -44,15 +50,20 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield combined(words[a:b], b - a) if b > a else runs[:0]
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """The bucket of a non-empty shingle set in each band."""
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The minima and then the maxima of a non-empty shingle set under all hash functions."""
     low = np.full(_FUNCTIONS, 2**64 - 1, dtype=np.uint64)
     high = np.zeros(_FUNCTIONS, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
         values = _A[:, None] * shingles[None, at : at + 4096] + _B[:, None]
         np.minimum(low, values.min(axis=1), out=low)
         np.maximum(high, values.max(axis=1), out=high)
-    rows = np.concatenate((low, high)).reshape(BANDS, ROWS)
+    return np.concatenate((low, high))
+
+
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """The bucket of a signature in each band."""
+    rows = values.reshape(BANDS, ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in rows.T:
         keys = mixed(keys * np.uint64(31) + row)
@@ -64,22 +75,32 @@ def _digest(shingles: np.ndarray) -> bytes:
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Of each document the size and digest of its shingle set, and its buckets."""
+    """Of each document the size and digest of its shingle set, its buckets, and the last
+    byte of each value of its signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, keys, sketches = [], [], [], []
             for own in shingle_sets(batch.column("text"), width):
                 sizes.append(len(own))
                 nodes.append(_digest(own) if len(own) else None)
-                keys.append(band_keys(own) if len(own) else None)
+                values = signature(own) if len(own) else None
+                keys.append(None if values is None else band_keys(values))
+                sketches.append(None if values is None else values.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "bands"],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "node", "bands", "sketch"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node binary, bands array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, node binary, bands array<long>, sketch binary")
+
+
+@F.pandas_udf(IntegerType())
+def _agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How many values two signatures share."""
+    same = np.frombuffer(b"".join(a), np.uint8) == np.frombuffer(b"".join(b), np.uint8)
+    return pd.Series(same.reshape(len(a), 2 * _FUNCTIONS).sum(axis=1, dtype=np.int32))
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -103,21 +124,33 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 def _spread(labels: DataFrame, links: DataFrame) -> DataFrame:
     """One step of giving every node the smallest label among its neighbours, and then the
-    label that this label's own node has."""
+    label that this label's own node has; ``changed`` tells whether it got a smaller one."""
     near = (
-        links.join(labels.withColumnRenamed("node", "b"), "b")
+        links.join(labels.select(F.col("node").alias("b"), "label"), "b")
         .groupBy(F.col("a").alias("node"))
         .agg(F.min("label").alias("near"))
     )
-    step = labels.join(near, "node", "left").select("node", F.least("label", "near").alias("label"))
+    step = labels.join(near, "node", "left").select(
+        "node", F.col("label").alias("was"), F.least("label", "near").alias("label")
+    )
     own = step.select(F.col("node").alias("of"), F.col("label").alias("further"))
-    return step.join(own, F.col("label.node") == F.col("of"), "left").select(
-        "node", F.least("label", "further").alias("label")
+    least = F.least("label", "further")
+    return step.join(own, F.col("label") == F.col("of"), "left").select(
+        "node", least.alias("label"), (least != F.col("was")).alias("changed")
     )
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("b", "a")).distinct()
+def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """``labels`` (``node``, ``label``) after links between labels (``a``, ``b``) were found:
+    labels that links connect become the smallest of them."""
+    links = stored(found.union(found.select("b", "a")).distinct())
+    roots = links.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
+    while True:
+        roots = stored(_spread(roots, links))
+        if roots.filter("changed").isEmpty():
+            break
+    roots = roots.select(F.col("node").alias("label"), F.col("label").alias("root"))
+    return stored(labels.join(roots, "label", "left").select("node", F.coalesce("root", "label").alias("label")))
 
 
 def link_similar(
@@ -141,6 +174,7 @@ def link_similar(
             F.min(F.coalesce("doc_id", F.lit(LAST))).alias("id"),
             F.first("n_shingles").alias("size"),
             F.first("bands").alias("bands"),
+            F.first("sketch").alias("sketch"),
         )
     )
     member = nodes.select("node", "size", F.explode("bands").alias("bucket"))
@@ -158,7 +192,9 @@ def link_similar(
     )
     start = nodes.select("node", F.struct("id", "node").alias("label"))
     labels = stored(start.join(close.select("node"), "node", "left_semi"))
-    links, step = None, 0
+    sketches = nodes.select("node", "sketch")
+    share, step = percent / 100, 0
+    agreeing = 2 * _FUNCTIONS * share - TOLERANCE * (2 * _FUNCTIONS * share * (1 - share)) ** 0.5
     while True:
         live = member.join(labels, "node")
         open_ = (
@@ -183,29 +219,24 @@ def link_similar(
             live.join(pivots, "bucket")
             .filter("label != b_label and (not pivot or node < b)")
             .filter(f"100 * least(size, b_size) >= {percent} * greatest(size, b_size)")
-            .select(F.col("node").alias("a"), "b", (F.col("size") + F.col("b_size")).alias("both"))
-            .distinct()
+            .select(F.col("node").alias("a"), "b", "label", "b_label", (F.col("size") + F.col("b_size")).alias("both"))
+            .dropDuplicates(["a", "b"])
+            .join(sketches.withColumnRenamed("node", "a"), "a")
+            .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("b_sketch")), "b")
+            .filter(_agreeing("sketch", "b_sketch") >= agreeing)
+            .drop("sketch", "b_sketch")
         )
         common = F.size(F.array_intersect("shingles", "b_shingles"))
         found = (
             pairs.join(sets.withColumnRenamed("node", "a"), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_shingles")), "b")
-            .select("a", "b", "both", common.alias("common"))
+            .select("label", "b_label", "both", common.alias("common"))
             .filter(f"100 * common >= {percent} * (both - common)")
-            .select("a", "b")
+            .select(F.col("label").alias("a"), F.col("b_label").alias("b"))
         )
-        found = stored(_both_ways(found))
-        links = found if links is None else links.union(found)
-        labels = stored(_spread(labels, found))
+        labels = _merged(labels, found)
         member = live.filter("not pivot").select("node", "size", "bucket")
         step += 1
-    links = None if links is None else stored(links.distinct())
-    while links is not None:
-        after = stored(_spread(labels, links))
-        same = after.join(labels.withColumnRenamed("label", "was"), "node").filter("label != was").isEmpty()
-        labels = after
-        if same:
-            break
     whole = start.join(labels.select("node", F.col("label").alias("least")), "node", "left").select(
         "node", F.coalesce("least.id", "label.id").alias("id")
     )
