@@ -23,18 +23,10 @@ def store_frame(spark: SparkSession, stores: list[str]) -> DataFrame:
     return spark.createDataFrame([(s,) for s in names], "store_id string")
 
 
-# Store lists up to this size are applied as an IN filter; longer ones as a semi-join.
-IN_LIST_LIMIT = 1000
-
-
 def only_stores(visits: DataFrame, stores: list[str]) -> DataFrame:
-    """Visits of the listed stores: an ``IN`` filter that reaches the scan, or
-    for long lists a semi-join with the list (which the planner broadcasts
-    when it is small enough)."""
-    names = sorted(set(stores))
-    if len(names) <= IN_LIST_LIMIT:
-        return visits.where(F.col("store_id").isin(names))
-    return visits.join(store_frame(visits.sparkSession, names), "store_id", "left_semi")
+    """Visits of the listed stores: a semi-join with the list, which the planner
+    broadcasts when it is small enough."""
+    return visits.join(store_frame(visits.sparkSession, stores), "store_id", "left_semi").select(*visits.columns)
 
 
 def _fill(spark: SparkSession, stores: list[str], agg: DataFrame, col: str, default) -> DataFrame:

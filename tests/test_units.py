@@ -182,14 +182,14 @@ def test_busiest_hour_takes_the_earliest_tie(spark):
 
 
 def test_long_store_lists_filter_like_short_ones(spark):
-    from footfall.operators.metrics import IN_LIST_LIMIT, only_stores
+    from footfall.operators.metrics import only_stores
 
     v = _visits(
         spark,
         [(f"s{i}", "m", T(2024, 1, 1, 10), T(2024, 1, 1, 11)) for i in range(5)],
     )
     short = ["s1", "s3"]
-    long = short + [f"x{i}" for i in range(IN_LIST_LIMIT + 1)]
+    long = short + [f"x{i}" for i in range(1001)]
     got_short = sorted(r.store_id for r in only_stores(v, short).collect())
     got_long = sorted(r.store_id for r in only_stores(v, long).collect())
     assert got_short == got_long == ["s1", "s3"]
