@@ -23,10 +23,8 @@ from footfall.llm.tables import read_documents, shared_folder, whole_texts
 from footfall.llm.tokens import ID, encoder, share_vocabulary
 
 WINDOW = 2048
-# Ids of a shard; most telling terms of a seed that are looked up; neighbours ranked.
+# Ids of a shard.
 SHARD_TOKENS = 3_000_000
-QUERY_TERMS = 24
-NEIGHBOURS = 16
 # BM25's usual saturation and length weights.
 K1, B = 1.2, 0.75
 
@@ -53,13 +51,13 @@ class ShardIndex:
         norm = K1 * (1 - B + B * lengths / mean_length)
         self._weights = idf[terms] * tf * (K1 + 1) / (tf + norm[self._docs])
         self._bounds = np.searchsorted(terms, np.arange(len(idf) + 1))
-        # Of each document its terms, the most telling first.
-        order = np.lexsort((-self._weights, self._docs))
+        # Of each document its terms.
+        order = np.argsort(self._docs, kind="stable")
         self._terms, self._of = terms[order], np.searchsorted(self._docs[order], np.arange(self.n + 1))
 
-    def neighbours(self, doc: int, unused: np.ndarray) -> list[int]:
-        """The unused documents most like ``doc``, best first, ties in order."""
-        terms = self._terms[self._of[doc] : min(self._of[doc + 1], self._of[doc] + QUERY_TERMS)]
+    def neighbours(self, doc: int, unused: np.ndarray, most: int) -> list[int]:
+        """The ``most`` unused documents most like ``doc``, best first, ties in order."""
+        terms = self._terms[self._of[doc] : self._of[doc + 1]]
         spans = [slice(a, b) for a, b in zip(self._bounds[terms].tolist(), self._bounds[terms + 1].tolist(), strict=True)]
         scores = np.bincount(
             np.concatenate([self._docs[s] for s in spans]),
@@ -67,8 +65,10 @@ class ShardIndex:
             minlength=self.n,
         )
         scores[~unused] = 0
-        best = np.argpartition(-scores, min(NEIGHBOURS, self.n - 1))[:NEIGHBOURS]
-        return [i for i in best[np.lexsort((best, -scores[best]))].tolist() if scores[i] > 0]
+        related = np.flatnonzero(scores)
+        if len(related) > most:
+            related = related[np.argpartition(-scores[related], most)[:most]]
+        return related[np.lexsort((related, -scores[related]))].tolist()
 
 
 def pack_shard(
@@ -79,7 +79,9 @@ def pack_shard(
     unused = np.ones(len(docs), dtype=bool)
     left = iter(range(len(docs)))
     sequence, filled, open_ = 0, 0, []
-    seed, at, queue = None, 0, []
+    # No window takes more documents than it has places, so a queue never ends before
+    # its window is full while related documents are left.
+    seed, at, queue = None, 0, iter(())
     while True:
         if seed is None:
             seed = next((i for i in queue if unused[i]), None)
@@ -89,7 +91,7 @@ def pack_shard(
                 break
             unused[seed], at = False, 0
             if not filled:
-                queue = index.neighbours(seed, unused)
+                queue = iter(index.neighbours(seed, unused, window))
         take = min(window - filled, len(docs[seed]) - at)
         open_.append((seed, at, take))
         filled, at = filled + take, at + take
@@ -100,7 +102,7 @@ def pack_shard(
                 offset += length
             sequence, filled, open_ = sequence + 1, 0, []
             if at < len(docs[seed]):
-                queue = index.neighbours(seed, unused)
+                queue = iter(index.neighbours(seed, unused, window))
         if at == len(docs[seed]):
             seed = None
     while filled:

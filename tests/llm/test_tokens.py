@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from footfall.llm.packing import pack
+from footfall.llm.packing import pack, pack_shard
 from footfall.llm.prefix_bpe import PrefixCoder, round_trip
 from footfall.llm.tables import shared_folder
 from footfall.llm.tokens import ID, PieceEncoder, vocabulary_file
@@ -113,3 +113,13 @@ def test_packing_puts_like_next_to_like(make_docs):
     pieces = pack(docs, window=250).toPandas()
     theme = pieces.assign(theme=pieces.doc_id % 3).groupby("sequence_id").theme.nunique()
     assert theme.mean() < 1.5
+
+
+def test_windows_of_short_texts_hold_one_theme():
+    # Themes share the id 0 and alternate; a window has room for 40 texts of its own theme.
+    docs = [np.array([0, 1 + i % 5, 10 + i], dtype=ID) for i in range(200)]
+    pieces = list(pack_shard(docs, np.append([0.01], np.ones(300)), 3.0, window=120))
+    themes = defaultdict(set)
+    for doc, _, _, sequence, _ in pieces:
+        themes[sequence].add(doc % 5)
+    assert [len(t) for t in themes.values()] == [1] * 5
