@@ -1,8 +1,9 @@
 """Documents packed into training windows next to what they resemble.
 
-Documents are encoded once and stored; each run of consecutive documents is a shard
-with its own inverted index, scored by BM25 with document frequencies of the whole
-corpus. A seed document opens a window, and the unused neighbours that the index
+Documents are encoded once and stored, then put in an order in which related ones of
+the whole corpus are close: by the centres that their weighted terms are nearest to. Each
+run of this order is a shard with its own inverted index, scored by BM25 with document
+frequencies of the whole corpus. A seed document opens a window, and the unused neighbours that the index
 returns for it fill the rest. A document that is cut goes on in the next window, so
 windows are full. The few ids left at the end of a shard are cut into sequences
 whose lengths are powers of two, which need no padding either.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.neighbours import balanced_centroids
 from footfall.llm.tables import read_documents, shared_folder, whole_texts
 from footfall.llm.tokens import ID, encoder, share_vocabulary
 
 WINDOW = 2048
 # Ids of a shard.
 SHARD_TOKENS = 3_000_000
+# Length of a document's sketch, documents that centres are fitted on, the most centres,
+# and how many of the nearest make up a document's place.
+SKETCH = 64
+SAMPLE = 20_000
+CENTRES = 1024
+NEAREST = 3
 # BM25's usual saturation and length weights.
 K1, B = 1.2, 0.75
 
@@ -117,6 +126,33 @@ def pack_shard(
         sequence, filled = sequence + 1, filled - size
 
 
+@cache
+def _directions(terms: int) -> np.ndarray:
+    return np.random.default_rng(1).standard_normal((terms, SKETCH), dtype=np.float32)
+
+
+def sketches(docs: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """A short vector of each document: the sum of a random direction for each of its terms,
+    weighted as in BM25. Documents that share telling terms have close vectors."""
+    directions = _directions(len(idf))
+    out = np.zeros((len(docs), SKETCH), dtype=np.float32)
+    for i, doc in enumerate(docs):
+        terms, tf = np.unique(doc, return_counts=True)
+        out[i] = (idf[terms] * tf / (tf + K1)).astype(np.float32) @ directions[terms]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def places(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One number for each vector, made of its nearest centres, the nearest first."""
+    far = (centres**2).sum(axis=1) - 2 * vectors @ centres.T
+    place = np.zeros(len(vectors), dtype=np.int64)
+    for _ in range(min(NEAREST, len(centres))):
+        best = far.argmin(axis=1)
+        place = place * len(centres) + best
+        far[np.arange(len(far)), best] = np.inf
+    return place
+
+
 def _token_counts(tokens: DataFrame, size: int) -> tuple[np.ndarray, int, int]:
     """Documents with each id, number of documents and of ids: sums over the vocabulary,
     whatever the size of the corpus."""
@@ -183,6 +219,33 @@ def pack(
     idf = spark.sparkContext.broadcast(np.log1p((n_docs - having + 0.5) / (having + 0.5)))
     mean_length = max(1.0, n_ids / max(1, n_docs))
 
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = sketches([np.frombuffer(ids.as_buffer(), dtype=ID) for ids in batch.column("ids")], idf.value)
+            yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.list_(pa.float32()))], names=["sketch"])
+
+    sample = tokens.select("ids").sample(min(1.0, SAMPLE / max(1, n_docs)), seed=1)
+    chosen = sample.mapInArrow(sketch, "sketch array<float>").toArrow().column(0).combine_chunks()
+    fitted = np.asarray(chosen.flatten()).reshape(-1, SKETCH) if len(chosen) else np.zeros((1, SKETCH), np.float32)
+    several = 1 << max(0, min(CENTRES, len(fitted) // 8).bit_length() - 1)
+    centres = spark.sparkContext.broadcast(balanced_centroids(fitted, several))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = sketches([np.frombuffer(ids.as_buffer(), dtype=ID) for ids in batch.column("ids")], idf.value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(places(own, centres.value)), *batch.columns], names=["place", "doc_id", "ids"]
+            )
+
+    # Equal places are dealt by content, so that many copies of one text don't meet in one task.
+    order = ["place", F.xxhash64("doc_id", "ids"), "doc_id"]
+    ordered = (
+        tokens.mapInArrow(place, f"place long, {schema}")
+        .repartitionByRange(max(1, -(-n_ids // shard_tokens)), *order)
+        .sortWithinPartitions(*order)
+        .select("doc_id", "ids")
+    )
+
     def shard(keys: list, texts: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
         rows = [
             (keys[d], start, length, zlib.crc32(texts[d][start : start + length]), len(texts[d]), first + s, offset)
@@ -207,7 +270,7 @@ def pack(
         if texts:
             yield shard(keys, texts, following)[0]
 
-    return tokens.mapInArrow(fill, _PIECE)
+    return ordered.mapInArrow(fill, _PIECE)
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:

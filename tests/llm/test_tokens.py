@@ -123,3 +123,14 @@ def test_windows_of_short_texts_hold_one_theme():
     for doc, _, _, sequence, _ in pieces:
         themes[sequence].add(doc % 5)
     assert [len(t) for t in themes.values()] == [1] * 5
+
+
+def test_packing_finds_like_in_other_shards(make_docs):
+    # Each of eight themes is spread over the whole input, which fills some ten shards.
+    themes = ["river boat water sail", "bread oven flour yeast", "piano chord melody tune", "goal match team ball",
+              "court judge law trial", "star planet moon orbit", "nurse doctor pill fever", "horse saddle farm hay"]
+    docs = make_docs([(i, f"{themes[i % 8]} " * 10) for i in range(800)]).repartition(4)
+    pieces = pack(docs, window=256, shard_tokens=4000).toPandas()
+    near = pieces.assign(theme=pieces.doc_id % 8, run=pieces.sequence_id // 16).groupby("run")
+    assert pieces.length.sum() == pieces.drop_duplicates("doc_id").doc_tokens.sum()
+    assert near.theme.nunique().mean() < 3
