@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from footfall.llm.tables import read_documents, shared_folder, whole_texts
 from footfall.llm.words import hashed_words, mixed
 
-ORDER = 2
+ORDER = 3
 # Words of a block. Messages between blocks grow with the square of the number of blocks,
 # so a corpus of many terabytes wants larger blocks.
 BLOCK_WORDS = 2_000_000
@@ -99,6 +99,8 @@ class Trie:
         """Places in a level of words behind contexts (places in the level above); -1 where
         there is none. The search runs in the range that the context points to."""
         keys, starts = self._open[level]
+        if not len(keys):
+            return np.full(len(context), -1)
         known = context >= 0
         low = np.where(known, starts[np.maximum(context, 0)], 0)
         end = np.where(known, starts[np.maximum(context, 0) + 1], 0)
@@ -283,7 +285,10 @@ def score(
             else:
                 # Unseen behind a known context: the shorter context, with its weight.
                 total = np.where(context >= 0, behind[np.maximum(context, 0)], 0)
-                log = np.where(place >= 0, trie.log10(level, np.maximum(place, 0)), log + np.log10(BACK_OFF / (total + BACK_OFF)))
+                log = log + np.log10(BACK_OFF / (total + BACK_OFF))
+                log[place >= 0] = trie.log10(level, place[place >= 0])
+            if not len(rank):
+                break  # nor are there longer n-grams
             behind = count[rank]
             before = np.concatenate(([-1], place[:-1]))
             before[first] = trie.find(0, np.zeros(1, dtype=np.int64), np.array([end]))[0] if level == 0 else -1

@@ -66,13 +66,17 @@ def test_language_model_matches_direct_counts(make_docs):
     tokens = {i: [None, *words(t), None] for i, t in rows}
     one = Counter(w for i, t in tokens.items() if i not in held for w in t[1:])
     two = Counter(p for i, t in tokens.items() if i not in held for p in zip(t, t[1:]))
+    three = Counter(p for i, t in tokens.items() if i not in held for p in zip(t, t[1:], t[2:]))
     total, weight = sum(one.values()), language_model.BACK_OFF
     found = language_model.score(make_docs(rows), "crc32(cast(doc_id as string)) % 7 = 2", block_words=500).collect()
     assert len(found) == len(rows)
     for r in found:
         own = tokens[r.doc_id]
         chance = [(one[w] + 1) / (total + len(one) + 1) for w in own[1:]]
-        score = sum(math.log10((two[a, b] + weight * p) / (one[a] + weight)) for a, b, p in zip(own, own[1:], chance))
+        pairs = [(two[a, b] + weight * p) / (one[a] + weight) for a, b, p in zip(own, own[1:], chance)]
+        # The first word has only the text's begin before it.
+        triples = [(three[a, b, c] + weight * p) / (two[a, b] + weight) for a, b, c, p in zip(own, own[1:], own[2:], pairs[1:])]
+        score = sum(map(math.log10, [pairs[0], *triples]))
         assert (r.held_out, r.n_tokens, r.train_tokens) == (r.doc_id in held, len(chance), total)
         assert r.n_known == sum(one[w] > 0 for w in own[1:])
         assert math.isclose(r.base_score, sum(map(math.log10, chance)), rel_tol=1e-9)
