@@ -97,7 +97,8 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 def _distance(rows: DataFrame, spread: DataFrame) -> DataFrame:
     """``rows`` with ``distance``, their squared Mahalanobis distance in their group."""
-    out = rows.join(spread, "group", "left")
+    # A row for each group. Sent to all tasks, so that a large group is not read by one.
+    out = rows.join(F.broadcast(spread), "group", "left")
     for i, name in enumerate(VECTOR):
         rest = F.col(name) - F.col(f"m{i}")
         for k in range(i):
@@ -110,7 +111,7 @@ def _distance(rows: DataFrame, spread: DataFrame) -> DataFrame:
 def _core(rows: DataFrame) -> DataFrame:
     """The nearest part of each group by ``distance``."""
     limit = rows.groupBy("group").agg(F.percentile_approx("distance", CORE, 10_000).alias("limit"))
-    return rows.join(limit, "group").filter("distance <= limit")
+    return rows.join(F.broadcast(limit), "group").filter("distance <= limit")
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -127,22 +128,28 @@ def judge(docs: DataFrame) -> DataFrame:
     counted = stored(text_statistics(docs).withColumn("base_failed", failed).withColumns(_vector()))
     usable = counted.filter("not base_failed")
     own = usable.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    wide = own.groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("n_lang"))
-    groups = own.join(wide, F.col("lang").eqNullSafe(F.col("l"))).select(
+    wide = own.groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
+    of_source = F.to_json(F.struct(F.lit(2).alias("of"), "lang", "source"))
+    of_lang = F.to_json(F.struct(F.lit(1).alias("of"), "lang"))
+    large, common = F.col("n") >= OWN_ESTIMATE, F.col("n_lang") >= OWN_ESTIMATE
+    rare = wide.agg(F.coalesce(F.min("n_lang") < OWN_ESTIMATE, F.lit(False)).alias("rare"))
+    groups = own.join(wide, F.col("lang").eqNullSafe(F.col("l"))).crossJoin(F.broadcast(rare)).select(
         F.col("lang").alias("l"), F.col("source").alias("s"),
-        F.when(F.col("n") >= OWN_ESTIMATE, F.to_json(F.struct(F.lit(2).alias("of"), "lang", "source")))
-        .when(F.col("n_lang") >= OWN_ESTIMATE, F.to_json(F.struct(F.lit(1).alias("of"), "lang")))
-        .otherwise("all").alias("group"),
+        F.when(large, of_source).when(common, of_lang).otherwise("all").alias("group"),
+        # The estimates that its documents count for: its own, and wider ones that a small group needs.
+        F.array_compact(F.array(
+            F.when(large, of_source), F.when(common & (F.col("least") < OWN_ESTIMATE), of_lang), F.when(F.col("rare"), "all"),
+        )).alias("fits"),
     )
     grouped = counted.join(
         groups, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left"
     ).drop("l", "s")
     grouped = stored(grouped)
-    vectors = grouped.filter("not base_failed").select("group", *VECTOR)
+    vectors = grouped.filter("not base_failed").select(F.explode("fits").alias("group"), *VECTOR)
     # Start from the vectors nearest to the medians, then move to ever more compact cores.
     middle = vectors.groupBy("group").agg(*(F.percentile_approx(v, 0.5, 10_000).alias(f"q{i}") for i, v in enumerate(VECTOR)))
     near = sum((F.abs(F.col(v) - F.col(f"q{i}")) for i, v in enumerate(VECTOR)), F.lit(0.0))
-    core = _core(vectors.join(middle, "group").withColumn("distance", near).select("group", *VECTOR, "distance"))
+    core = _core(vectors.join(F.broadcast(middle), "group").withColumn("distance", near).select("group", *VECTOR, "distance"))
     spread = stored(_spread(core))
     for _ in range(STEPS):
         spread = stored(_spread(_core(_distance(vectors, spread))))

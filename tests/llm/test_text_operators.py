@@ -9,6 +9,8 @@ import re
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from footfall.llm import language_model, licences, near_duplicates, private_data, quality, toxicity
 from tests.llm.conftest import ODD_TEXTS
 
@@ -107,6 +109,21 @@ def test_quality_statistics_and_verdict(make_docs, odd_docs):
     assert quality.judge(odd_docs.limit(0)).count() == 0
 
 
+def test_small_sources_are_judged_among_all_of_their_language(make_docs):
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(80))
+    junk = lambda: " ".join(w + "###$$$" for w in prose().split())
+    docs = make_docs([(i, prose()) for i in range(300)] + [(900, junk()), (901, prose()), (902, junk())])
+    # 900 and 901 are all of a small source, 902 is all of a rare language.
+    docs = docs.withColumns({
+        "source": F.when(F.col("doc_id").isin(900, 901), "small").otherwise("large"),
+        "lang": F.when(F.col("doc_id") == 902, "xx").otherwise("en"),
+    })
+    found = {r.doc_id: r.kept for r in quality.judge(docs).collect()}
+    assert (found[900], found[901], found[902]) == (False, True, False)
+    assert all(found[i] for i in range(300))
+
+
 def test_toxicity_learns_unlisted_words(spark, make_docs, odd_docs):
     rng = random.Random(9)
     plain = [f"w{i}" for i in range(300)]
