@@ -8,6 +8,8 @@ lines, since documents often carry a one-line notice.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,53 @@ KNOWN: list[tuple[str, str]] = [
     ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
 ]
 
+# What notices call each licence, besides its short name.
+NAMES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "CC0"],
+    "Artistic-1.0-Perl": [],
+}
+for _short, _long, _versions in (
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")), ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")), ("AGPL", "GNU Affero General Public License", ("3.0",)),
+    ("MPL", "Mozilla Public License", ("1.1", "2.0")), ("GFDL", "GNU Free Documentation License", ("1.2", "1.3")),
+):
+    for _v in _versions:
+        NAMES[f"{_short}-{_v}"] = [
+            f"{name}{joint}{v}" for v in {_v, _v.removesuffix(".0")} for name in (_long, _short, f"GNU {_short}")
+            for joint in (" ", " v", " version ")
+        ] + [f"{_short}v{_v.removesuffix('.0')}"]
+for _kind, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    NAMES[f"CC-{_kind}-4.0"] = [f"Creative Commons {_long} 4.0 International License", f"Creative Commons {_long} 4.0"]
+
+
+def _notices() -> list[tuple[str, str]]:
+    """Each licence named in each usual wording."""
+    subjects = ["", *(f"This {s} is " for s in ("work", "software", "project", "program", "library", "file", "code"))]
+    wordings = [
+        f"{subject}{verb} under {the}" for subject in subjects
+        for verb in ("licensed", "released", "distributed", "published", "available") for the in ("", "the ", "the terms of the ")
+    ]
+    out = [(key, f"SPDX-License-Identifier: {key}{end}") for key in NAMES for end in ("", "-only", "-or-later")]
+    return out + [(key, wording + name) for key, names in NAMES.items() for name in (key, *names) for wording in wordings]
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """``KNOWN``, the full texts kept beside this module, and notices. Texts with an appendix
+    on how to apply them are also known without it."""
+    out = KNOWN + _notices()
+    for file in sorted(files("footfall.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        text, end = file.read_text(encoding="utf-8"), "END OF TERMS AND CONDITIONS"
+        terms, marked, _ = text.partition(end)
+        out += [(file.name.removesuffix(".txt"), t) for t in ([text, terms, terms + end] if marked else [text])]
+    return out
+
+
 # Spellings that mean the same, applied to whole words after punctuation is gone.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
@@ -97,14 +146,15 @@ def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None) -
     empty text, or one of copyright lines alone, is no licence. ``known`` lists pairs of
     name and text.
     """
-    texts = docs.sparkSession.createDataFrame(known or KNOWN, "license_id string, text string")
-    # A fixed list, a few kilobytes whatever the corpus.
-    table = F.broadcast(
+    known = known or known_texts()
+    texts = docs.sparkSession.createDataFrame(known, "license_id string, text string")
+    # A fixed list of digests, about a megabyte whatever the corpus.
+    table = F.broadcast(stored(
         texts.select(F.sha2(canonical(F.col("text")), 256).alias("unit"), "license_id").dropDuplicates(["unit"])
-    )
+    ))
     text = F.coalesce("text", F.lit(""))
     # A line much longer than every known text cannot match.
-    longest = 2 * max(len(t) for _, t in known or KNOWN)
+    longest = 2 * max(len(t) for _, t in known)
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(line).between(3, longest))
     rows = stored(
         docs.select(

@@ -186,3 +186,13 @@ def test_licences_in_any_rendering(make_docs, odd_docs):
     assert found[1][0] == found[2][0] == "MIT" and found[3][0] is None
     assert found[4] == (None, ["Apache-2.0", "MIT"])
     assert licences.find_licences(odd_docs).filter("license_id is null").count() == len(ODD_TEXTS)
+
+
+def test_full_licence_texts_and_usual_notices(make_docs):
+    full = {k: t for k, t in reversed(licences.known_texts()) if len(t) > 5000}
+    rows = [(i, t.replace("\n", "\r\n")) for i, t in enumerate(full.values())]
+    rows += [(100, "Released under the Apache License, Version 2.0."), (101, "x\nThis project is licensed under the GPLv3")]
+    found = {r.doc_id: r for r in licences.find_licences(make_docs(rows)).collect()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(full)
+    assert [found[i].license_id for i in range(len(full))] == list(full)
+    assert found[100].license_id == "Apache-2.0" and found[101].notices == ["GPL-3.0"]
