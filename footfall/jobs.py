@@ -26,11 +26,11 @@ from footfall.operators import estimates, graphs, ingest, loyalty, metrics, mode
 from footfall.operators.periods import as_date, between, in_month, in_week_before, on_day
 from footfall.operators.visits import VISIT_COLUMNS, consolidate, same_day
 from footfall.operators.graphs import materialize
-from footfall.plans import maintenance, reports, schedule
+from footfall.plans import maintenance, reach, reports, schedule
 from footfall.streaming import occupancy as stream_presence
 from footfall.streaming import quality as stream_quality
 from footfall.streaming import visits as stream_visits
-from footfall.sources.tables import is_sidecar, listed_stores, read_sightings, read_table
+from footfall.sources.tables import is_sidecar, listed_stores, read_raw_scans, read_sightings, read_table
 from footfall.sources.warehouse import (
     Warehouse,
     read_visits,
@@ -57,9 +57,10 @@ def parsed(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_sightings(read_sightings(spark, root))
 
 
-def visits(spark: SparkSession, root: str) -> DataFrame:
-    """Visits over all days, consolidated from the raw sightings."""
-    return consolidate(parsed(spark, root))
+def visits(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
+    """Visits over all days: those stored in ``wh`` if one is given, else consolidated from
+    the raw sightings."""
+    return read_visits(spark, wh) if wh else consolidate(parsed(spark, root))
 
 
 def shared_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -111,45 +112,53 @@ def consolidate_visits(spark: SparkSession, root: str, day=DAY, wh: Warehouse |
     and return the stored visits of the day."""
     d = as_date(day)
     wh = wh or session_warehouse(spark, "consolidate_visits")
-    write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d), [d])
+    write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d))
     return read_visits(spark, wh).where(on_day(d)).select(*VISIT_COLUMNS)
 
 
+def consolidate_scan_files(spark: SparkSession, path: str, wh: Warehouse | None = None) -> DataFrame:
+    """Build the visit table from the raw scanner files below ``path`` alone: side-car files
+    are skipped, unparseable rows quarantined with the reason, all days written and
+    registered. Returns the stored visits."""
+    wh = wh or session_warehouse(spark, "consolidate_scan_files")
+    classified = ingest.classify_sightings(read_raw_scans(spark, path))
+    ingest.bad_rows(classified).write.mode("overwrite").parquet(wh.quarantine_path)
+    write_visits(spark, wh, consolidate(ingest.good_rows(classified)), F.lit(True))
+    return read_visits(spark, wh)
+
+
 def backfill_visits(spark: SparkSession, root: str, first=None, last=None, wh: Warehouse | None = None) -> DataFrame:
     """Consolidate every day from ``first`` to ``last`` (default: all days) in one
     run, write and register all partitions, and return the stored visits."""
     wh = wh or session_warehouse(spark, "backfill_visits")
-    days = None
-    day_list = None
-    if first is not None or last is not None:
-        days = between(first or _dt.date.min, last or _dt.date.max)
-        if first is not None and last is not None:
-            lo, hi = as_date(first), as_date(last)
-            # A bounded range lists only its own days' folders.
-            day_list = [lo + _dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    scope = days if days is not None else F.lit(True)
-    write_visits(spark, wh, consolidate(parsed(spark, root), days), scope, day_list)
+    bounded = first is not None or last is not None
+    scope = F.lit(True)
+    if first is not None:
+        scope = scope & (F.col("dt") >= F.lit(as_date(first)))
+    if last is not None:
+        scope = scope & (F.col("dt") <= F.lit(as_date(last)))
+    write_visits(spark, wh, consolidate(parsed(spark, root), scope if bounded else None), scope)
     return read_visits(spark, wh).where(scope).select(*VISIT_COLUMNS)
 
 
 # ---------------------------------------------------------------- daily
 
 
-def daily_unique_per_hour(spark: SparkSession, root: str, day=DAY, stores=None) -> DataFrame:
+def daily_unique_per_hour(spark: SparkSession, root: str, day=DAY, stores=None, wh: Warehouse | None = None) -> DataFrame:
     """Visits per arrival hour of one day for each listed store."""
-    v = visits(spark, root).where(on_day(day))
+    v = visits(spark, root, wh).where(on_day(day))
     return metrics.hourly_arrivals(metrics.only_stores(v, store_list(spark, root, stores)))
 
 
-def daily_total_unique(spark: SparkSession, root: str, day=DAY, stores=None) -> DataFrame:
+def daily_total_unique(spark: SparkSession, root: str, day=DAY, stores=None, wh: Warehouse | None = None) -> DataFrame:
     """Exact distinct devices per listed store on one day."""
-    v = visits(spark, root).where(on_day(day))
+    v = visits(spark, root, wh).where(on_day(day))
     return metrics.unique_devices(v, store_list(spark, root, stores))
 
 
-def daily_avg_duration(spark: SparkSession, root: str, day=DAY, stores=None) -> DataFrame:
+def daily_avg_duration(spark: SparkSession, root: str, day=DAY, stores=None, wh: Warehouse | None = None) -> DataFrame:
     """Mean whole-minute visit length per listed store on one day."""
-    v = visits(spark, root).where(on_day(day))
+    v = visits(spark, root, wh).where(on_day(day))
     return metrics.average_minutes(v, store_list(spark, root, stores))
 
 
@@ -157,110 +166,114 @@ def daily_avg_duration(spark: SparkSession, root: str, day=DAY, stores=None) ->
 
 
 def weekly_unique_per_day(
-    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None
+    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Visits per day of the week before ``run_date`` for each listed store."""
-    v = visits(spark, root).where(in_week_before(run_date))
+    v = visits(spark, root, wh).where(in_week_before(run_date))
     return metrics.daily_arrivals(metrics.only_stores(v, store_list(spark, root, stores)))
 
 
 def weekly_total_unique(
-    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None
+    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Exact distinct devices per listed store over the week before ``run_date``."""
-    v = visits(spark, root).where(in_week_before(run_date))
+    v = visits(spark, root, wh).where(in_week_before(run_date))
     return metrics.unique_devices(v, store_list(spark, root, stores))
 
 
 def weekly_total_repeat_customers(
-    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None
+    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Devices seen on two or more days of the week before ``run_date``."""
-    v = visits(spark, root).where(in_week_before(run_date))
+    v = visits(spark, root, wh).where(in_week_before(run_date))
     return metrics.repeat_devices(v, store_list(spark, root, stores))
 
 
 def weekly_avg_duration(
-    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None
+    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Mean whole-minute visit length per listed store over the week."""
-    v = visits(spark, root).where(in_week_before(run_date))
+    v = visits(spark, root, wh).where(in_week_before(run_date))
     return metrics.average_minutes(v, store_list(spark, root, stores))
 
 
 def weekly_crossover(
-    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None
+    spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Devices of each listed store also seen at another listed store that week."""
-    v = visits(spark, root).where(in_week_before(run_date))
+    v = visits(spark, root, wh).where(in_week_before(run_date))
     return metrics.crossover(v, store_list(spark, root, stores))
 
 
-def total_crossover(spark: SparkSession, root: str, stores=None) -> DataFrame:
-    """Devices of each listed store ever seen at another listed store."""
-    return metrics.crossover(visits(spark, root), store_list(spark, root, stores))
+def total_crossover(spark: SparkSession, root: str, stores=None, wh: Warehouse | None = None) -> DataFrame:
+    """Devices of each listed store ever seen at another listed store. With ``wh``, the stored
+    summary of devices is brought up to date and read instead of all visits."""
+    listed = store_list(spark, root, stores)
+    if wh:
+        return metrics.crossover_of(reach.stored_device_stores(spark, wh), listed)
+    return metrics.crossover(visits(spark, root), listed)
 
 
 # ---------------------------------------------------------------- monthly
 
 
 def monthly_unique_per_week(
-    spark: SparkSession, root: str, month=MONTH, year=None, stores=None
+    spark: SparkSession, root: str, month=MONTH, year=None, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Visits per Monday-based week of one month number for each listed store."""
-    v = visits(spark, root).where(in_month(month, year))
+    v = visits(spark, root, wh).where(in_month(month, year))
     return metrics.weekly_arrivals(metrics.only_stores(v, store_list(spark, root, stores)))
 
 
 def monthly_total_unique(
-    spark: SparkSession, root: str, month=MONTH, year=None, stores=None
+    spark: SparkSession, root: str, month=MONTH, year=None, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Exact distinct devices per listed store in one month number."""
-    v = visits(spark, root).where(in_month(month, year))
+    v = visits(spark, root, wh).where(in_month(month, year))
     return metrics.unique_devices(v, store_list(spark, root, stores))
 
 
 def monthly_total_repeat(
-    spark: SparkSession, root: str, month=MONTH, year=None, stores=None
+    spark: SparkSession, root: str, month=MONTH, year=None, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Devices with more than one visit in one month number."""
-    v = visits(spark, root).where(in_month(month, year))
+    v = visits(spark, root, wh).where(in_month(month, year))
     return metrics.repeat_devices(v, store_list(spark, root, stores))
 
 
 def monthly_avg_duration(
-    spark: SparkSession, root: str, month=MONTH, year=None, stores=None
+    spark: SparkSession, root: str, month=MONTH, year=None, stores=None, wh: Warehouse | None = None
 ) -> DataFrame:
     """Mean whole-minute visit length per listed store in one month number."""
-    v = visits(spark, root).where(in_month(month, year))
+    v = visits(spark, root, wh).where(in_month(month, year))
     return metrics.average_minutes(v, store_list(spark, root, stores))
 
 
 # ---------------------------------------------------------------- other series
 
 
-def time_of_day_histogram(spark: SparkSession, root: str, stores=None) -> DataFrame:
+def time_of_day_histogram(spark: SparkSession, root: str, stores=None, wh: Warehouse | None = None) -> DataFrame:
     """Visits per ten-minute slot of the day, dates pooled, per listed store."""
-    v = metrics.only_stores(visits(spark, root), store_list(spark, root, stores))
+    v = metrics.only_stores(visits(spark, root, wh), store_list(spark, root, stores))
     return metrics.time_of_day(v)
 
 
-def preview_devices(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def preview_devices(spark: SparkSession, root: str, n: int = 10, wh: Warehouse | None = None) -> DataFrame:
     """The ``n`` smallest device addresses over all visits."""
-    return metrics.preview_devices(visits(spark, root), n)
+    return metrics.preview_devices(visits(spark, root, wh), n)
 
 
 def campaign_target(
-    spark: SparkSession, root: str, store=CAMPAIGN_STORE, start=CAMPAIGN_START, end=CAMPAIGN_END
+    spark: SparkSession, root: str, store=CAMPAIGN_STORE, start=CAMPAIGN_START, end=CAMPAIGN_END, wh: Warehouse | None = None
 ) -> DataFrame:
     """Hourly arrivals of a store during the campaign dates."""
-    v = visits(spark, root).where(F.col("store_id") == F.lit(store))
+    v = visits(spark, root, wh).where(F.col("store_id") == F.lit(store))
     return camp.campaign_target(v, store, start, end)
 
 
-def campaign_compare(spark: SparkSession, root: str, store=CAMPAIGN_STORE) -> DataFrame:
+def campaign_compare(spark: SparkSession, root: str, store=CAMPAIGN_STORE, wh: Warehouse | None = None) -> DataFrame:
     """Hourly arrivals of a store over all history."""
-    v = visits(spark, root).where(F.col("store_id") == F.lit(store))
+    v = visits(spark, root, wh).where(F.col("store_id") == F.lit(store))
     return camp.campaign_compare(v, store)
 
 
@@ -279,16 +292,16 @@ def weekly_report(spark: SparkSession, root: str, run_date=WEEK_RUN_DATE, stores
     """File the weekly reports for the week before ``run_date``, from the visits stored in
     ``wh`` if one is given."""
     source = read_visits(spark, wh) if wh else shared_visits(spark, root)
+    ever = reach.stored_device_stores(spark, wh) if wh else None
     wh = wh or session_warehouse(spark, "weekly_report")
-    return reports.weekly_report(
-        spark, wh, source, store_list(spark, root, stores), run_date
-    )
+    return reports.weekly_report(spark, wh, source, store_list(spark, root, stores), run_date, ever)
 
 
 def monthly_report(
     spark: SparkSession, root: str, month=MONTH, year=None, run_date=MONTHLY_RUN_DATE, stores=None, wh: Warehouse | None = None) -> DataFrame:
     """File the monthly reports for one month, from the visits stored in ``wh`` if one is given."""
-    source = read_visits(spark, wh) if wh else shared_visits(spark, root)
+    # From raw sightings, only the month's are consolidated.
+    source = read_visits(spark, wh) if wh else materialize(visits(spark, root).where(in_month(month, year)))
     wh = wh or session_warehouse(spark, "monthly_report")
     return reports.monthly_report(
         spark, wh, source, store_list(spark, root, stores), month, year, run_date
@@ -308,8 +321,8 @@ def campaign_report(
     """Target and compare series of one campaign, exported as CSV."""
     wh = wh or session_warehouse(spark, "campaign_report")
     v = visits(spark, root).where(F.col("store_id") == F.lit(store))
-    return reports.campaign_report(spark, wh, v, store, name, campaign_type, start, end)
-
+    exported = reports.campaign_report(spark, wh, v, store, name, campaign_type, start, end)
+    return exported.drop("store_id", "campaign")
 
 
 # ---------------------------------------------------------------- traffic profiles
@@ -535,10 +548,10 @@ def run_campaign_requests(spark: SparkSession, root: str, wh: Warehouse | None =
     )
     rejected.write.mode("overwrite").parquet(wh.rejected_path)
     series = camp.request_series(audited, shared_visits(spark, root))
-    names = audited.select("campaign_id", F.col("store_name").alias("store_id"), F.col("campaign_name").alias("campaign"))
-    exported = series.join(names, "campaign_id")
-    reports.export_requests(exported, wh)
-    return series
+    names = audited.where(F.col("status") == "ok").select(
+        "campaign_id", F.col("store_name").alias("store_id"), F.col("campaign_name").alias("campaign")
+    )
+    return reports.export_series(wh, series.join(names, "campaign_id"), names).select(*series.columns)
 
 
 # ---------------------------------------------------------------- schedule triggers
@@ -556,11 +569,11 @@ def run_report_requests(spark: SparkSession, root: str, wh: Warehouse | None = N
     the filed rows tagged with their trigger."""
     wh = wh or session_warehouse(spark, "run_report_requests")
     tasks = schedule.expand_requests(read_table(spark, root, "report_requests"))
-    day_visits, scope, days = schedule.daily_consolidation(tasks, parsed(spark, root))
-    write_visits(spark, wh, day_visits, scope, days)
+    day_visits, scope = schedule.daily_consolidation(tasks, parsed(spark, root))
+    write_visits(spark, wh, day_visits, scope)
     written = read_visits(spark, wh).where(scope)
-    rows = schedule.report_rows(tasks, written, shared_visits(spark, root))
-    return reports.file_request_reports(spark, wh, rows)
+    rows = schedule.task_rows(tasks, written, shared_visits(spark, root))
+    return reports.file_request_reports(spark, wh, rows, tasks)
 
 
 # ---------------------------------------------------------------- maintenance
@@ -573,7 +586,7 @@ def resume_consolidation(spark: SparkSession, root: str, wh: Warehouse | None =
     and register them, and log them; returns the pending store-days."""
     wh = wh or session_warehouse(spark, "resume_consolidation")
     if not maintenance.has_log(spark, wh):
-        read_table(spark, root, "partition_log").write.parquet(wh.partition_log_path)
+        read_table(spark, root, "partition_log").write.mode("append").parquet(wh.partition_log_path)
     return maintenance.resume_consolidation(
         spark, wh, parsed(spark, root), maintenance.read_log(spark, wh)
     )
@@ -712,7 +725,7 @@ def register_partition(spark: SparkSession, root: str, day=DAY, wh: Warehouse |
     list the registered partitions of that day: ``store_id, dt``."""
     wh = wh or session_warehouse(spark, "register_partition")
     d = as_date(day)
-    written = write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d), [d])
+    written = write_visits(spark, wh, consolidate(parsed(spark, root), on_day(d)), on_day(d))
     register_partitions(spark, wh.visits_table, written)
     parts = spark.sql(f"SHOW PARTITIONS {wh.visits_table}")
     kv = F.split(F.col("partition"), "/")
@@ -732,10 +745,10 @@ def write_report(spark: SparkSession, root: str, day=DAY, stores=None, wh: Wareh
     wh = wh or session_warehouse(spark, "write_report")
     listed = store_list(spark, root, stores)
     d = as_date(day)
-    long = reports.daily_long(visits(spark, root), listed, d)
-    scope = reports.report_scope(listed, reports.DAILY_REPORTS, d)
-    reports.file_reports(spark, wh, long, scope, d)
-    return reports.file_reports(spark, wh, long, scope, d)
+    # Computed once, filed twice.
+    long = materialize(reports.daily_long(visits(spark, root), listed, d))
+    reports.file_reports(spark, wh, long, listed, reports.DAILY_REPORTS, d)
+    return reports.file_reports(spark, wh, long, listed, reports.DAILY_REPORTS, d)
 
 
 def export_campaign(
@@ -751,8 +764,7 @@ def export_campaign(
     store, campaign name and series, and return the exported rows as read back."""
     wh = wh or session_warehouse(spark, "export_campaign")
     v = visits(spark, root).where(F.col("store_id") == F.lit(store))
-    reports.campaign_report(spark, wh, v, store, name, camp.COMPARE_ALL, start, end)
-    return reports.read_exports(spark, wh)
+    return reports.campaign_report(spark, wh, v, store, name, camp.COMPARE_ALL, start, end)
 
 
 # ---------------------------------------------------------------- further traffic views

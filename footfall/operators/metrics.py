@@ -11,7 +11,7 @@ null mac as one device.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import hour_start, monday_of, ten_minute_label, whole_minutes
@@ -80,15 +80,33 @@ def device_summary(visits: DataFrame) -> DataFrame:
     )
 
 
-def store_scalars(summary: DataFrame) -> DataFrame:
-    """Per store: distinct devices, repeat devices and mean visit length from
-    a :func:`device_summary`."""
-    return summary.groupBy("store_id").agg(
+def _store_scalars() -> list[Column]:
+    return [
         F.count("mac").alias("unique_devices"),
         F.count_if(F.col("n") > 1).alias("repeat_customers"),
         (F.sum("minutes") / F.sum("n")).alias("duration"),
         F.sum("n").alias("visits"),
+    ]
+
+
+def store_scalars(summary: DataFrame) -> DataFrame:
+    """Per store: distinct devices, repeat devices and mean visit length from
+    a :func:`device_summary`."""
+    return summary.groupBy("store_id").agg(*_store_scalars())
+
+
+def store_figures(visits: DataFrame, stores: list[str]) -> DataFrame:
+    """One wide row per store of the list from a single :func:`device_summary` of ``visits``:
+    those of :func:`store_scalars` and ``shared_devices``, the devices also seen at another
+    store of the list. A store without visits has zeros and no duration."""
+    summary = device_summary(only_stores(visits, stores))
+    # At most one row per store and device; a null mac is never counted.
+    elsewhere = F.count("mac").over(Window.partitionBy("mac")) > 1
+    per_store = summary.withColumn("elsewhere", elsewhere).groupBy("store_id").agg(
+        *_store_scalars(), F.count_if("elsewhere").alias("shared_devices")
     )
+    filled = store_frame(visits.sparkSession, stores).join(per_store, "store_id", "left")
+    return filled.fillna(0, ["unique_devices", "repeat_customers", "visits", "shared_devices"])
 
 
 def unique_devices(visits: DataFrame, stores: list[str]) -> DataFrame:
@@ -124,33 +142,28 @@ def average_minutes(visits: DataFrame, stores: list[str]) -> DataFrame:
     return _fill(spark, stores, agg, "duration", None)
 
 
-def crossover_devices(visits: DataFrame, stores: list[str]) -> DataFrame:
-    """Per store of the list, the devices it shares with at least one other
-    store of the list: one row per (store_id, mac).
+def device_stores(visits: DataFrame) -> DataFrame:
+    """The stores that each device was seen in: ``mac, stores``; a null mac is left out.
 
-    Built from one shuffle on ``mac``: each device's set of stores (at most
-    the list length, so even the placeholder address stays small) is
-    collected with map-side partial aggregation, devices in two or more
-    stores are kept, and the set is exploded back to stores.
+    One shuffle on ``mac``: each device's set of stores (at most as many as there are, so
+    even the placeholder address stays small) is collected with partial aggregation.
     """
-    per_device = (
-        only_stores(visits, stores)
-        .where(F.col("mac").isNotNull())
-        .groupBy("mac")
-        .agg(F.collect_set("store_id").alias("at"))
-    )
-    shared = per_device.where(F.size("at") > 1)
-    return shared.select(F.explode("at").alias("store_id"), "mac")
+    return visits.where(F.col("mac").isNotNull()).groupBy("mac").agg(F.collect_set("store_id").alias("stores"))
+
+
+def crossover_of(devices: DataFrame, stores: list[str]) -> DataFrame:
+    """Devices of each listed store also seen at another listed store: ``store_id,
+    num_devices``, from the stores of each device (:func:`device_stores`)."""
+    listed = F.array(*map(F.lit, sorted(set(stores)))) if stores else F.array().cast("array<string>")
+    at = devices.select(F.array_intersect("stores", listed).alias("at")).where(F.size("at") > 1)
+    agg = at.select(F.explode("at").alias("store_id")).groupBy("store_id").agg(F.count("*").alias("num_devices"))
+    return _fill(devices.sparkSession, stores, agg, "num_devices", 0)
 
 
 def crossover(visits: DataFrame, stores: list[str]) -> DataFrame:
     """Distinct devices of each listed store also seen at another listed store:
     ``store_id, num_devices``. A lone store gives 0."""
-    spark = visits.sparkSession
-    agg = crossover_devices(visits, stores).groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("num_devices")
-    )
-    return _fill(spark, stores, agg, "num_devices", 0)
+    return crossover_of(device_stores(only_stores(visits, stores)), stores)
 
 
 def preview_devices(visits: DataFrame, n: int = 10) -> DataFrame:

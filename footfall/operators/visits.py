@@ -38,32 +38,24 @@ def consolidate(parsed: DataFrame, days: Column | None = None) -> DataFrame:
     ).select(*VISIT_COLUMNS)
 
 
-def visit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Visits of ``after`` that are new ('insert') or differ from ``before`` ('update').
+def merge_visits(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Two visit tables merged key by key (a null mac is one key): earliest start, latest end
+    and smallest non-null power of the two.
 
-    Both inputs are visit tables; keys compare null-safely so the null-mac
-    visit matches itself.
+    ``change`` is 'insert' for a visit that ``stored`` lacks, 'update' where ``fresh`` changed
+    its values, else null. One aggregation gives both the merged and the former values.
     """
-    b = before.select(
-        "store_id",
-        "dt",
-        "mac",
-        F.col("first_seen").alias("b_first"),
-        F.col("last_seen").alias("b_last"),
-        F.col("power").alias("b_power"),
-        F.lit(True).alias("b_present"),
+    values = {"first_seen": F.min, "last_seen": F.max, "power": F.min}
+    both = stored.select(*VISIT_COLUMNS, F.lit(True).alias("known")).unionByName(
+        fresh.select(*VISIT_COLUMNS, F.lit(False).alias("known"))
     )
-    keys = (
-        (after["store_id"] == b["store_id"])
-        & (after["dt"] == b["dt"])
-        & after["mac"].eqNullSafe(b["mac"])
+    merged = both.groupBy("store_id", "dt", "mac").agg(
+        *(least(c).alias(c) for c, least in values.items()),
+        *(least(F.when(F.col("known"), F.col(c))).alias(f"former_{c}") for c, least in values.items()),
+        F.max("known").alias("known"),
     )
-    joined = after.join(b, keys, "left")
-    changed = (
-        ~joined["first_seen"].eqNullSafe(joined["b_first"])
-        | ~joined["last_seen"].eqNullSafe(joined["b_last"])
-        | ~joined["power"].eqNullSafe(joined["b_power"])
-    )
-    kind = F.when(joined["b_present"].isNull(), F.lit("insert")).when(changed, F.lit("update"))
-    out = joined.select(*[after[c] for c in VISIT_COLUMNS], kind.alias("change"))
-    return out.where(F.col("change").isNotNull())
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"former_{c}"))
+    change = F.when(~F.col("known"), "insert").when(~same, "update")
+    return merged.select(*VISIT_COLUMNS, change.alias("change"))

@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.traffic import daily_counts
-from footfall.operators.visits import VISIT_COLUMNS, consolidate, visit_changes
+from footfall.operators.visits import VISIT_COLUMNS, consolidate, merge_visits
 from footfall.sources.tables import PARTITION_LOG
-from footfall.sources.warehouse import Warehouse, read_visits, write_visits
+from footfall.sources.warehouse import Warehouse, read_written, stored_days, write_visits
 
 LOG_COLUMNS = PARTITION_LOG.fieldNames()
 
@@ -70,51 +69,26 @@ def resume_consolidation(
 
 def has_log(spark: SparkSession, wh: Warehouse) -> bool:
     """Whether the warehouse keeps a partition log already."""
-    try:
-        spark.read.schema(PARTITION_LOG).parquet(wh.partition_log_path)
-    except AnalysisException:
-        return False
-    return True
+    return not read_log(spark, wh).isEmpty()
 
 
 def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The warehouse's partition log."""
-    return spark.read.schema(PARTITION_LOG).parquet(wh.partition_log_path)
+    return read_written(spark, wh.partition_log_path, PARTITION_LOG)
 
 
-def merge_late(
-    spark: SparkSession, wh: Warehouse, late_parsed: DataFrame
-) -> DataFrame:
+def merge_late(spark: SparkSession, wh: Warehouse, late_parsed: DataFrame) -> DataFrame:
     """Upsert late parsed sightings into the stored visits.
 
     Only store-days that late sightings touch are read; their stored visits
     and the late sightings are consolidated together (earliest start, latest
     end, smallest power, so adding rows can only widen a visit). Visits that
     are new or changed are returned with ``change`` = 'insert' or 'update',
-    and only the partitions holding such a visit are rewritten and registered.
+    and only the partitions holding such a visit are rewritten and published.
     """
-    late_visits = consolidate(late_parsed)
-    touched = late_visits.select("store_id", "dt").distinct()
-    before = read_visits(spark, wh).join(touched, ["store_id", "dt"], "left_semi")
-    merged = consolidate_visits_union(before, late_visits)
-    changes = _stage(visit_changes(before, merged), wh, "changes")
-    changed_days = changes.select("store_id", "dt").distinct()
-    rewritten = _stage(
-        merged.join(changed_days, ["store_id", "dt"], "left_semi").select(*VISIT_COLUMNS),
-        wh,
-        "rewrite",
-    )
-    write_visits(spark, wh, rewritten, None)
+    late = _stage(consolidate(late_parsed), wh, "late")
+    merged = _stage(merge_visits(stored_days(spark, wh, late), late), wh, "merged")
+    changes = merged.where(F.col("change").isNotNull())
+    changed = changes.select("store_id", "dt").distinct()
+    write_visits(spark, wh, merged.join(changed, ["store_id", "dt"], "left_semi"), None, merged=True)
     return changes
-
-
-def consolidate_visits_union(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two visit tables key by key: earliest start, latest end and
-    smallest non-null power of the two (null mac is one key)."""
-    both = a.select(*VISIT_COLUMNS).unionByName(b.select(*VISIT_COLUMNS))
-    return both.groupBy("store_id", "dt", "mac").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.min("power").alias("power"),
-    ).select(*VISIT_COLUMNS)
-

@@ -2,9 +2,8 @@
 
 Each report runs one plan for all stores of its list and returns a long
 table ``store_id, report, bucket, value, report_date`` (``bucket`` is null for
-single-number reports). Reports are filed as CSV under
-``reports/store_id=…/report=…/report_date=…``; a rerun replaces exactly its own
-partitions.
+single-number reports). Reports are filed as CSV by store, report name and report
+date (see :mod:`footfall.plans.filing`); a rerun replaces exactly its own.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from footfall.operators import metrics
 from footfall.operators.campaigns import campaign_series
 from footfall.operators.periods import as_date, between, in_month, on_day, week_before
 from footfall.operators.visits import consolidate
-from footfall.sources.warehouse import Warehouse, read_visits, replace_partitions, write_visits
+from footfall.plans.filing import Cabinet, file_rows, read_latest, read_run
+from footfall.sources.warehouse import Warehouse, read_visits, write_visits
 
 LONG_SCHEMA = T.StructType(
     [
@@ -31,7 +31,6 @@ LONG_SCHEMA = T.StructType(
     ]
 )
 LONG_COLUMNS = LONG_SCHEMA.fieldNames()
-REPORT_CSV = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd"}
 
 
 def _series(df: DataFrame, report: str, bucket: Column, value: str) -> DataFrame:
@@ -43,22 +42,16 @@ def _series(df: DataFrame, report: str, bucket: Column, value: str) -> DataFrame
     )
 
 
-def _scalar(df: DataFrame, report: str, value: str) -> DataFrame:
-    return df.select(
-        "store_id",
-        F.lit(report).alias("report"),
-        F.lit(None).cast("string").alias("bucket"),
-        F.col(value).cast("double").alias("value"),
-    )
+def report_rows(wide: DataFrame, ids: list[str], names: dict[str, str]) -> DataFrame:
+    """A row for each report of each row of ``wide``, whose columns ``names`` maps to reports:
+    ``ids``, ``report``, ``bucket`` (null) and ``value``."""
+    values = [F.col(c).cast("double").alias(report) for c, report in names.items()]
+    rows = wide.select(*ids, *values).unpivot(ids, list(names.values()), "report", "value")
+    return rows.select(*ids, "report", F.lit(None).cast("string").alias("bucket"), "value")
 
 
-def _scalars(visits: DataFrame, stores: list[str], names: dict[str, str]) -> list[DataFrame]:
-    """Scalar reports from one shared per-device aggregate, one row per listed store."""
-    spark = visits.sparkSession
-    per_store = metrics.store_scalars(metrics.device_summary(visits))
-    filled = metrics.store_frame(spark, stores).join(per_store, "store_id", "left")
-    filled = filled.fillna({"unique_devices": 0, "repeat_customers": 0})
-    return [_scalar(filled, report, col) for col, report in names.items()]
+def _scalars(visits: DataFrame, stores: list[str], names: dict[str, str]) -> DataFrame:
+    return report_rows(metrics.store_figures(visits, stores), ["store_id"], names)
 
 
 def _union(parts: list[DataFrame], report_date: _dt.date) -> DataFrame:
@@ -74,31 +67,31 @@ def daily_long(visits: DataFrame, stores: list[str], day) -> DataFrame:
     v = metrics.only_stores(visits.where(on_day(d)), stores)
     hourly = metrics.hourly_arrivals(v)
     parts = [_series(hourly, "unique_per_hour", F.col("time").cast("string"), "visits")]
-    parts += _scalars(
-        v, stores, {"unique_devices": "daily_total_unique", "duration": "daily_avg_duration"}
-    )
+    parts.append(_scalars(v, stores, {"unique_devices": "daily_total_unique", "duration": "daily_avg_duration"}))
     return _union(parts, d)
 
 
-def weekly_long(visits: DataFrame, stores: list[str], run_date) -> DataFrame:
-    """Weekly report rows for the seven days before ``run_date``."""
+def weekly_long(visits: DataFrame, stores: list[str], run_date, ever: DataFrame | None = None) -> DataFrame:
+    """Weekly report rows for the seven days before ``run_date``. ``ever``, the stores of
+    each device over all history, is taken from ``visits`` unless it is given."""
     r = as_date(run_date)
-    start, end = week_before(r)
-    listed = metrics.only_stores(visits, stores)
-    week = listed.where(between(start, end))
+    week = metrics.only_stores(visits.where(between(*week_before(r))), stores)
     daily = metrics.daily_arrivals(week)
     parts = [_series(daily, "unique_per_day_by_week", F.col("day").cast("string"), "visits")]
-    parts += _scalars(
-        week,
-        stores,
-        {
-            "unique_devices": "weekly_total_unique",
-            "repeat_customers": "weekly_total_repeat_customers",
-            "duration": "weekly_avg_duration",
-        },
+    parts.append(
+        _scalars(
+            week,
+            stores,
+            {
+                "unique_devices": "weekly_total_unique",
+                "repeat_customers": "weekly_total_repeat_customers",
+                "duration": "weekly_avg_duration",
+                "shared_devices": "weekly_crossover",
+            },
+        )
     )
-    parts.append(_scalar(metrics.crossover(week, stores), "weekly_crossover", "num_devices"))
-    parts.append(_scalar(metrics.crossover(listed, stores), "total_crossover", "num_devices"))
+    total = metrics.crossover_of(metrics.device_stores(visits) if ever is None else ever, stores)
+    parts.append(report_rows(total, ["store_id"], {"num_devices": "total_crossover"}))
     return _union(parts, r)
 
 
@@ -108,60 +101,17 @@ def monthly_long(visits: DataFrame, stores: list[str], month: int, year, run_dat
     v = metrics.only_stores(visits.where(in_month(month, year)), stores)
     weekly = metrics.weekly_arrivals(v)
     parts = [_series(weekly, "monthly_unique_per_week", F.col("week").cast("string"), "visits")]
-    parts += _scalars(
-        v,
-        stores,
-        {
-            "unique_devices": "monthly_total_unique",
-            "repeat_customers": "monthly_total_repeat",
-            "duration": "monthly_avg_duration",
-        },
-    )
+    names = {
+        "unique_devices": "monthly_total_unique",
+        "repeat_customers": "monthly_total_repeat",
+        "duration": "monthly_avg_duration",
+    }
+    parts.append(_scalars(v, stores, names))
     return _union(parts, r)
 
 
-def file_reports(
-    spark: SparkSession,
-    wh: Warehouse,
-    long: DataFrame,
-    scope: Column,
-    report_date: _dt.date | None = None,
-) -> DataFrame:
-    """Write report rows under store, report name and report date, replacing the
-    partitions ``scope`` covers, and return what was filed. With
-    ``report_date`` given, only that date's folders are listed and read back."""
-    cols = ["store_id", "report", "report_date"]
-    ordered = long.select("bucket", "value", *cols).orderBy(*cols, "bucket")
-    within = f"/store_id=*/report=*/report_date={report_date.isoformat()}" if report_date else ""
-    replace_partitions(
-        ordered, wh.reports_path, cols, scope, fmt="csv", options=REPORT_CSV, within=within
-    )
-    reader = spark.read.schema(LONG_SCHEMA).options(**REPORT_CSV).option("basePath", wh.reports_path)
-    stored = reader.csv(wh.reports_path + within)
-    return stored.where(scope).select(*LONG_COLUMNS)
-
-
-def report_scope(stores: list[str], reports: list[str], report_date: _dt.date) -> Column:
-    return (
-        F.col("store_id").isin(sorted(set(stores)))
-        & F.col("report").isin(reports)
-        & (F.col("report_date") == F.lit(report_date))
-    )
-
-
-def _writers(spark: SparkSession) -> int:
-    """Tasks used to write report folders.
-
-    Report rows are few but spread over many small folders (one per store,
-    report and date), so the write is bound by the number of files, not
-    bytes. An explicit partition count keeps adaptive execution from merging
-    the tiny shuffle output into a single task that would create every folder
-    alone.
-    """
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
-REQUEST_SCHEMA = T.StructType(
+# What is filed: a report's rows, and the trigger that asked for them, if one did.
+FILED_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
         T.StructField("job", T.StringType()),
@@ -171,25 +121,36 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
-def file_request_reports(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """File the report rows of many triggers at once under store, report name
-    and report date (each trigger's rows keep its ``request_id``), replacing
-    those folders, and return what was filed. They have columns of their own and
-    so a tree of their own, beside that of single reports."""
-    cols = ["store_id", "report", "report_date"]
-    data = ["request_id", "job", "run_date", "bucket", "value"]
-    (
-        rows.select(*data, *cols)
-        .repartition(_writers(spark), *cols)
-        .sortWithinPartitions(*cols, "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**REPORT_CSV)
-        .partitionBy(*cols)
-        .csv(wh.request_reports_path)
+def report_cabinet(wh: Warehouse) -> Cabinet:
+    """Where reports are filed, by store, report name and report date."""
+    return Cabinet(wh.reports_path, FILED_SCHEMA, ("store_id", "report", "report_date"))
+
+
+def file_reports(
+    spark: SparkSession, wh: Warehouse, long: DataFrame, stores: list[str], reports: list[str], report_date: _dt.date
+) -> DataFrame:
+    """File the ``reports`` of one date for ``stores``, in place of what was filed for them
+    before, and return what was filed now."""
+    covered = metrics.store_frame(spark, stores).select(
+        "store_id", F.explode(F.array(*map(F.lit, reports))).alias("report"), F.lit(report_date).alias("report_date")
+    )
+    untriggered = {f.name: F.lit(None).cast(f.dataType) for f in FILED_SCHEMA.fields[:3]}
+    run = file_rows(report_cabinet(wh), long.withColumns(untriggered), covered)
+    return read_run(spark, report_cabinet(wh), run).select(*LONG_COLUMNS)
+
+
+def file_request_reports(spark: SparkSession, wh: Warehouse, rows: DataFrame, tasks: DataFrame) -> DataFrame:
+    """File the report rows of many triggers at once (each row keeps its ``request_id``) and
+    return what was filed. ``tasks`` tells which stores' reports were asked for."""
+    job = F.col("job")
+    names = F.when(job == "daily", F.array(*map(F.lit, DAILY_REPORTS))).when(job == "weekly", F.array(*map(F.lit, WEEKLY_REPORTS)))
+    covered = tasks.select(
+        "store_id",
+        F.explode(names.when(job == "monthly", F.array(*map(F.lit, MONTHLY_REPORTS)))).alias("report"),
+        F.when(job == "daily", F.col("period_start")).otherwise(F.col("run_date")).alias("report_date"),
     )
-    stored = spark.read.schema(REQUEST_SCHEMA).options(**REPORT_CSV).csv(wh.request_reports_path)
-    return stored.select(*REQUEST_SCHEMA.fieldNames())
+    run = file_rows(report_cabinet(wh), rows, covered)
+    return read_run(spark, report_cabinet(wh), run)
 
 
 DAILY_REPORTS = ["unique_per_hour", "daily_total_unique", "daily_avg_duration"]
@@ -215,19 +176,19 @@ def daily_report(
     """Consolidate the day before ``run_date``, save and register its partitions,
     then compute and file the daily reports from the registered table."""
     day = as_date(run_date) - _dt.timedelta(days=1)
-    write_visits(spark, wh, consolidate(parsed, on_day(day)), on_day(day), [day])
+    write_visits(spark, wh, consolidate(parsed, on_day(day)), on_day(day))
     visits = read_visits(spark, wh).where(on_day(day))
     long = daily_long(visits, stores, day)
-    return file_reports(spark, wh, long, report_scope(stores, DAILY_REPORTS, day), day)
+    return file_reports(spark, wh, long, stores, DAILY_REPORTS, day)
 
 
 def weekly_report(
-    spark: SparkSession, wh: Warehouse, visits: DataFrame, stores: list[str], run_date
+    spark: SparkSession, wh: Warehouse, visits: DataFrame, stores: list[str], run_date, ever: DataFrame | None = None
 ) -> DataFrame:
     """Compute and file the weekly reports for the week before ``run_date``."""
     r = as_date(run_date)
-    long = weekly_long(visits, stores, r)
-    return file_reports(spark, wh, long, report_scope(stores, WEEKLY_REPORTS, r), r)
+    long = weekly_long(visits, stores, r, ever)
+    return file_reports(spark, wh, long, stores, WEEKLY_REPORTS, r)
 
 
 def monthly_report(
@@ -242,32 +203,12 @@ def monthly_report(
     """Compute and file the monthly reports for one month."""
     r = as_date(run_date)
     long = monthly_long(visits, stores, month, year, r)
-    return file_reports(spark, wh, long, report_scope(stores, MONTHLY_REPORTS, r), r)
-
-
-EXPORT_CSV = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd"}
-
-
-def export_series(spark: SparkSession, wh: Warehouse, series: DataFrame, keys: DataFrame) -> None:
-    """Save campaign series as CSV with a header under store, campaign name and series.
-
-    ``series`` carries ``store_id`` and ``campaign`` columns; ``keys`` lists the
-    (store_id, campaign) pairs being exported, so a campaign whose series became
-    empty is emptied too.
-    """
-    cols = ["store_id", "campaign", "series"]
-    pairs = [tuple(r) for r in keys.select("store_id", "campaign").distinct().collect()]
-    if not pairs:
-        return
-    scope = F.lit(False)
-    for store, name in pairs:
-        scope = scope | ((F.col("store_id") == F.lit(store)) & (F.col("campaign") == F.lit(name)))
-    ordered = series.select("time", "hour", "visits", *cols).orderBy(*cols, "hour")
-    replace_partitions(ordered, wh.exports_path, cols, scope, fmt="csv", options=EXPORT_CSV)
+    return file_reports(spark, wh, long, stores, MONTHLY_REPORTS, r)
 
 
 EXPORT_SCHEMA = T.StructType(
     [
+        T.StructField("campaign_id", T.LongType()),
         T.StructField("time", T.DateType()),
         T.StructField("hour", T.TimestampNTZType()),
         T.StructField("visits", T.LongType()),
@@ -276,31 +217,26 @@ EXPORT_SCHEMA = T.StructType(
         T.StructField("series", T.StringType()),
     ]
 )
+EXPORT_COLUMNS = ["store_id", "campaign", "series", "time", "hour", "visits"]
+
+
+def export_cabinet(wh: Warehouse) -> Cabinet:
+    """Where campaign series are exported, by store, campaign name and series. Requests that
+    share a store and a name share a folder and are told apart by ``campaign_id``."""
+    return Cabinet(wh.exports_path, EXPORT_SCHEMA, ("store_id", "campaign", "series"))
+
+
+def export_series(wh: Warehouse, series: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Export the hourly ``series`` of ``campaigns`` (``campaign_id, store_id, campaign``), in
+    place of earlier exports for the same stores and names, and return what was exported."""
+    both = F.explode(F.array(F.lit("target"), F.lit("compare"))).alias("series")
+    run = file_rows(export_cabinet(wh), series, campaigns.select("store_id", "campaign", both))
+    return read_run(series.sparkSession, export_cabinet(wh), run)
 
 
 def read_exports(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Campaign series exported by :func:`campaign_report`, read back from CSV:
-    ``store_id, campaign, series, time, hour, visits``."""
-    df = spark.read.schema(EXPORT_SCHEMA).options(**EXPORT_CSV).csv(wh.exports_path)
-    return df.select("store_id", "campaign", "series", "time", "hour", "visits")
-
-
-def export_requests(series: DataFrame, wh: Warehouse) -> None:
-    """Save the series of many campaign requests as CSV with a header under
-    store, campaign name and series; requests sharing a name and store share a
-    folder and are told apart by ``campaign_id``. Folders written are replaced."""
-    cols = ["store_id", "campaign", "series"]
-    ordered = series.select("campaign_id", "time", "hour", "visits", *cols).repartition(
-        _writers(series.sparkSession), *cols
-    )
-    (
-        ordered.sortWithinPartitions(*cols, "campaign_id", "hour")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**EXPORT_CSV)
-        .partitionBy(*cols)
-        .csv(wh.exports_path)
-    )
+    """The latest export of every store, campaign name and series."""
+    return read_latest(spark, export_cabinet(wh))
 
 
 def campaign_report(
@@ -313,11 +249,12 @@ def campaign_report(
     start,
     end,
 ) -> DataFrame:
-    """One compareAll campaign: target and compare series, exported as CSV.
-    Unknown types give no rows and export nothing."""
+    """One compareAll campaign: target and compare series, exported as CSV and returned as
+    exported. Unknown types give no rows and export nothing."""
     series = campaign_series(visits, store, campaign_type, start, end)
-    if campaign_type == "compareAll":
-        tagged = series.withColumns({"store_id": F.lit(store), "campaign": F.lit(name)})
-        keys = spark.createDataFrame([(store, name)], "store_id string, campaign string")
-        export_series(spark, wh, tagged, keys)
-    return series
+    names = {"store_id": F.lit(store), "campaign": F.lit(name)}
+    if campaign_type != "compareAll":
+        return series.withColumns(names).select(*EXPORT_COLUMNS)
+    campaign = spark.createDataFrame([(None, store, name)], "campaign_id long, store_id string, campaign string")
+    own = series.withColumns({**names, "campaign_id": F.lit(None).cast("long")})
+    return export_series(wh, own, campaign).select(*EXPORT_COLUMNS)

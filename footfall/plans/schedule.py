@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import hour_start, monday_of, whole_minutes
 from footfall.operators.visits import consolidate
-from footfall.plans.reports import LONG_COLUMNS
+from footfall.plans.reports import LONG_COLUMNS, report_rows
 
 TASK_COLUMNS = ["request_id", "job", "run_date", "store_id", "period_start", "period_end"]
 
@@ -56,19 +56,24 @@ def expand_requests(requests: DataFrame) -> DataFrame:
     return tasks.select(*TASK_COLUMNS[:4], start.alias("period_start"), end.alias("period_end"))
 
 
-def _long(df: DataFrame, report: str, bucket: Column | None, value: Column, report_date: Column) -> DataFrame:
+IDS = ["request_id", "job", "run_date", "store_id"]
+
+
+def _series(df: DataFrame, report: str, bucket: str, report_date: str) -> DataFrame:
+    """Rows of a report with a value for each ``bucket``."""
     return df.select(
-        "request_id",
-        "job",
-        "run_date",
-        "store_id",
-        F.lit(report).alias("report"),
-        (bucket if bucket is not None else F.lit(None).cast("string")).alias("bucket"),
-        value.cast("double").alias("value"),
-        report_date.alias("report_date"),
+        *IDS, F.lit(report).alias("report"), F.col(bucket).cast("string").alias("bucket"),
+        F.col("visits").cast("double").alias("value"), F.col(report_date).alias("report_date"),
     )
 
 
+def _figures(df: DataFrame, names: dict[str, str], report_date: str) -> DataFrame:
+    """Rows of single-number reports from one wide row per task; counts are never null."""
+    counts = [c for c in names if c != "duration"]
+    wide = df.withColumn("report_date", F.col(report_date)).fillna(0, counts)
+    return report_rows(wide, [*IDS, "report_date"], names)
+
+
 def _task_days(tasks: DataFrame) -> DataFrame:
     """Tasks with one row per day of their period (seven for weekly, one for daily)."""
     return tasks.withColumn("dt", F.explode(F.sequence("period_start", "period_end")))
@@ -101,15 +106,9 @@ def daily_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
         F.count("mac").alias("unique_devices"),
         F.avg(whole_minutes("first_seen", "last_seen")).alias("duration"),
     )
-    series = t.join(hourly, keys)
-    scalars = t.join(per_day, keys, "left")
-    d = F.col("dt")
-    return (
-        _long(series, "unique_per_hour", F.col("hour").cast("string"), F.col("visits"), d)
-        .unionByName(
-            _long(scalars, "daily_total_unique", None, F.coalesce("unique_devices", F.lit(0)), d)
-        )
-        .unionByName(_long(scalars, "daily_avg_duration", None, F.col("duration"), d))
+    names = {"unique_devices": "daily_total_unique", "duration": "daily_avg_duration"}
+    return _series(t.join(hourly, keys), "unique_per_hour", "hour", "dt").unionByName(
+        _figures(t.join(per_day, keys, "left"), names, "dt")
     )
 
 
@@ -117,7 +116,6 @@ def weekly_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
     """Weekly report rows for weekly tasks: the seven days before the run date,
     crossover within the trigger's own store list."""
     t = tasks.where(F.col("job") == "weekly")
-    r = F.col("run_date")
     days = _task_days(t)
     in_week = days.join(visits, ["store_id", "dt"])
     daily = in_week.groupBy("request_id", "store_id", "dt").agg(F.count(F.lit(1)).alias("visits"))
@@ -142,25 +140,21 @@ def weekly_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
         .join(week_x.withColumnRenamed("num_devices", "week_x"), ["request_id", "store_id"], "left")
         .join(total_x.withColumnRenamed("num_devices", "total_x"), ["request_id", "store_id"], "left")
     )
+    names = {
+        "unique_devices": "weekly_total_unique",
+        "repeat_customers": "weekly_total_repeat_customers",
+        "duration": "weekly_avg_duration",
+        "week_x": "weekly_crossover",
+        "total_x": "total_crossover",
+    }
     series = base.join(daily, ["request_id", "store_id"])
-    zero = F.lit(0)
-    return (
-        _long(series, "unique_per_day_by_week", F.col("dt").cast("string"), F.col("visits"), r)
-        .unionByName(_long(per_store, "weekly_total_unique", None, F.coalesce("unique_devices", zero), r))
-        .unionByName(
-            _long(per_store, "weekly_total_repeat_customers", None, F.coalesce("repeat_customers", zero), r)
-        )
-        .unionByName(_long(per_store, "weekly_avg_duration", None, F.col("duration"), r))
-        .unionByName(_long(per_store, "weekly_crossover", None, F.coalesce("week_x", zero), r))
-        .unionByName(_long(per_store, "total_crossover", None, F.coalesce("total_x", zero), r))
-    )
+    return _series(series, "unique_per_day_by_week", "dt", "run_date").unionByName(_figures(per_store, names, "run_date"))
 
 
 def monthly_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
     """Monthly report rows for monthly tasks: month number of the day before the
     run date, every year pooled."""
     t = tasks.where(F.col("job") == "monthly").withColumn("m", F.month("period_start"))
-    r = F.col("run_date")
     v = visits.withColumn("m", F.month("dt"))
     weekly = v.groupBy("store_id", "m", monday_of("dt").alias("week")).agg(
         F.count(F.lit(1)).alias("visits")
@@ -170,22 +164,19 @@ def monthly_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
         F.sum(whole_minutes("first_seen", "last_seen")).alias("minutes"),
     )
     scalars = _scalars(per_device, ["store_id", "m"])
-    series = t.join(weekly, ["store_id", "m"])
-    per_store = t.join(scalars, ["store_id", "m"], "left")
-    zero = F.lit(0)
-    return (
-        _long(series, "monthly_unique_per_week", F.col("week").cast("string"), F.col("visits"), r)
-        .unionByName(_long(per_store, "monthly_total_unique", None, F.coalesce("unique_devices", zero), r))
-        .unionByName(_long(per_store, "monthly_total_repeat", None, F.coalesce("repeat_customers", zero), r))
-        .unionByName(_long(per_store, "monthly_avg_duration", None, F.col("duration"), r))
+    names = {
+        "unique_devices": "monthly_total_unique",
+        "repeat_customers": "monthly_total_repeat",
+        "duration": "monthly_avg_duration",
+    }
+    return _series(t.join(weekly, ["store_id", "m"]), "monthly_unique_per_week", "week", "run_date").unionByName(
+        _figures(t.join(scalars, ["store_id", "m"], "left"), names, "run_date")
     )
 
 
-def daily_consolidation(
-    tasks: DataFrame, parsed: DataFrame
-) -> tuple[DataFrame, Column, list]:
-    """Visits of every day a daily task reports on, a predicate selecting
-    those days, and the days. The days are few (one per daily trigger), so
+def daily_consolidation(tasks: DataFrame, parsed: DataFrame) -> tuple[DataFrame, Column]:
+    """Visits of every day a daily task reports on, and a predicate selecting
+    those days. The days are few (one per daily trigger), so
     they are brought to the driver as the partition scope of the write."""
     days = sorted(
         r[0]
@@ -193,10 +184,10 @@ def daily_consolidation(
         if r[0] is not None
     )
     scope = F.col("dt").isin(days) if days else F.lit(False)
-    return consolidate(parsed, scope), scope, days
+    return consolidate(parsed, scope), scope
 
 
-def report_rows(tasks: DataFrame, daily_visits: DataFrame, visits: DataFrame) -> DataFrame:
+def task_rows(tasks: DataFrame, daily_visits: DataFrame, visits: DataFrame) -> DataFrame:
     """All report rows of all tasks: ``request_id, job, run_date`` plus the long
     report columns. Daily reports read ``daily_visits`` (the freshly written
     days); weekly and monthly reports read ``visits``."""

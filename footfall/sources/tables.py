@@ -7,9 +7,10 @@ laid out as ``raw/<store>/<date>/scan_<hhmm>_<batch>.csv``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 SIGHTINGS = T.StructType(
     [
@@ -118,26 +119,39 @@ def read_sightings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sightings")
 
 
-def read_raw_scans(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw scanner CSV files below ``path`` (``raw/<store>/<date>/*.csv``).
+def _decoded(name: Column) -> Column:
+    """A path with its %XX escapes read; a plus sign stands for itself there."""
+    return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
+
+
+def raw_scans(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Raw scanner CSV files below ``path``, as a table or, with ``spark.readStream``, as a
+    stream of those that arrive (``raw/<store>/<date>/*.csv``; a store's folder may also be
+    named ``store_id=<store>``, escaped as Spark does).
 
-    Times stay text with their padding (``ignoreLeading/TrailingWhiteSpace``
-    off), the store comes from the folder name, ``src_path`` is the file, and
-    ``received_at`` is the file's modification time. Side-car files are skipped
-    on the scan itself, so their bytes are never parsed.
+    All text comes back as it was written: padding, quotes and line breaks stay, and a
+    missing value differs from an empty one. The store comes from the folder name,
+    ``src_path`` is the file, and ``received_at`` is the file's modification time. Side-car
+    files are skipped on the scan itself, so their bytes are never parsed.
     """
     df = (
-        spark.read.schema(RAW_SCAN)
+        reader.schema(RAW_SCAN)
         .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # A text that no file has; otherwise "" would be read as missing.
+        .option("nullValue", "\0")
         .option("recursiveFileLookup", True)
         .csv(path)
     )
-    file_path = F.col("_metadata.file_path")
-    df = df.where(~is_sidecar(file_path))
+    df = df.select("*", "_metadata").where(~is_sidecar(F.col("_metadata.file_path")))
+    file_path = _decoded(F.col("_metadata.file_path"))
+    folder = F.regexp_extract(file_path, r"/raw/([^/]+)/[^/]+/[^/]+$", 1)
+    named = F.regexp_extract(folder, r"^store_id=(.*)$", 1)
     return df.select(
-        F.regexp_extract(file_path, r"/raw/([^/]+)/[^/]+/[^/]+$", 1).alias("store_id"),
+        F.when(named == "", folder).otherwise(_decoded(named)).alias("store_id"),
         "mac",
         "first_seen",
         "last_seen",
@@ -147,6 +161,11 @@ def read_raw_scans(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_raw_scans(spark: SparkSession, path: str) -> DataFrame:
+    """All raw scanner CSV files below ``path`` (see :func:`raw_scans`)."""
+    return raw_scans(spark.read, path)
+
+
 def listed_stores(stores: DataFrame) -> list[str]:
     """Store ids configured for reporting (``listed`` true), sorted.
 

@@ -1,23 +1,26 @@
-"""Where jobs keep their outputs, and how they replace and register partitions.
+"""Where jobs keep their outputs, and how they publish visits.
 
 A :class:`Warehouse` is a folder on shared storage plus a catalog name prefix.
 It holds the visit table (Parquet, partitioned by ``store_id`` and ``dt`` and
 registered in the session catalog), parsed and quarantined sightings, the
 filed reports, campaign exports and the partition log.
 
-Writes replace whole partitions. A partition that should now be empty is
-replaced by an empty file set rather than left with old rows, so reruns never
-double rows and a store-day that lost its rows reads as empty.
+Visits are never overwritten. Each write makes a folder of its own, and its store-days
+are then published: the catalog is told where they lie now, and that those which lost
+their rows are gone. Readers see a store-day as it was or as it is, also when a write
+stops half-way. Which run published what is recorded beside the table, so that a new
+session finds the table again and jobs can tell what changed since they last looked.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import time
 import uuid
 from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
-from operator import and_
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +31,10 @@ from footfall.sources.tables import VISITS
 
 # Partitions named in one statement when they are registered.
 _ADD_BATCH = 500
+# What each run published: ``folder`` holds the store-day's visits, null once it has none;
+# ``grew`` tells that no visit it had before is missing.
+PUBLISHED = "store_id string, dt date, run bigint, folder string, grew boolean"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -43,7 +50,13 @@ class Warehouse:
 
     @property
     def visits_table(self) -> str:
-        return f"`{self.name}_visits`"
+        """The table's catalog name, another for every folder."""
+        own = hashlib.blake2b(self.root.rstrip("/").encode(), digest_size=6).hexdigest()
+        return f"`{self.name}_visits_{own}`"
+
+    @property
+    def published_path(self) -> str:
+        return f"{self.root}/visits_published"
 
     @property
     def parsed_path(self) -> str:
@@ -120,139 +133,126 @@ def sql_literal(value) -> str:
     return f"'{text}'"
 
 
-def _stored_files(
-    spark: SparkSession, path: str, schema: T.StructType, cols: list[str], fmt: str, options: dict, scope: Column, within: str
-) -> DataFrame:
-    """Partition values and names of the files below ``path`` that hold rows within ``scope``."""
+def read_written(spark: SparkSession, path: str, schema: str | T.StructType, fmt: str = "parquet", **options: str) -> DataFrame:
+    """The rows below ``path``, or none if nothing was written there yet."""
     try:
-        rows = spark.read.schema(schema).format(fmt).options(**options).option("basePath", path).load(path + within)
+        return spark.read.schema(schema).format(fmt).options(**options).load(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = spark.createDataFrame([], schema).withColumn("_metadata", F.struct(F.lit("").alias("file_name")))
-    return rows.where(scope).select(*cols, F.col("_metadata.file_name").alias("file")).distinct()
-
-
-def _same_partition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(and_, (left[c].eqNullSafe(right[c]) for c in cols))
-
-
-def _empty_partitions(
-    spark: SparkSession, path: str, schema: T.StructType, partitions: DataFrame, fmt: str, options: dict
-) -> None:
-    """Overwrite the given partitions below ``path`` with nothing, through a table that
-    exists for this only."""
-    name = f"`emptied_{uuid.uuid4().hex}`"
-    cols, made = partitions.columns, False
-    data = [f for f in schema.fields if f.name not in cols]
-    for row in partitions.toLocalIterator():
-        if not made:
-            listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            settings = ", ".join([f"path {sql_literal(path)}", *(f"`{k}` {sql_literal(str(v))}" for k, v in options.items())])
-            spark.sql(f"CREATE TABLE {name} ({listed}) USING {fmt} OPTIONS ({settings}) PARTITIONED BY ({', '.join(f'`{c}`' for c in cols)})")
-            made = True
-        spec = ", ".join(f"`{c}` = {sql_literal(row[c])}" for c in cols)
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data)
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
-    if made:
-        spark.sql(f"DROP TABLE {name}")
-
-
-def replace_partitions(
-    df: DataFrame,
-    path: str,
-    partition_cols: list[str],
-    scope: Column | None,
-    fmt: str = "parquet",
-    options: dict | None = None,
-    within: str = "",
-) -> DataFrame:
-    """Write ``df`` below ``path`` replacing exactly the partitions within ``scope``.
+        return spark.createDataFrame([], schema)
 
-    Partitions that ``df`` has are overwritten; those within ``scope`` that it no longer
-    has are emptied; all others stay. ``scope`` must only name partition columns. With
-    ``None``, only the partitions of ``df`` are replaced, and it should be cheap to read
-    (a stored table). ``within`` is a pattern of the folders that can be in scope, which
-    narrows the listing. Returns the partition values written.
 
-    ``df`` is computed once: what was written is known from the files that are new.
-    """
-    spark, options = df.sparkSession, dict(options or {})
-    ensure_checkpoint_dir(spark)
-    look = lambda: _stored_files(spark, path, df.schema, partition_cols, fmt, options, scope, within).checkpoint()
-    before = None if scope is None else look()
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .format(fmt)
-        .options(**options)
-        .save(path)
-    )
-    if before is None:
-        return df.select(*partition_cols).distinct()
-    written = look().join(before.select("file"), "file", "left_anti").select(*partition_cols).distinct().checkpoint()
-    old = before.select(*partition_cols).distinct()
-    _empty_partitions(
-        spark, path, df.schema, old.join(written, _same_partition(old, written, partition_cols), "left_anti"), fmt, options
-    )
-    return written
+def new_run() -> int:
+    """A number for a run that writes, larger than those of earlier runs."""
+    return time.time_ns()
 
 
-def ensure_visits_table(spark: SparkSession, wh: Warehouse) -> str:
-    """Create the catalog table over the visit folder if it does not exist yet.
+def published_days(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The latest publication of every store-day: ``store_id, dt, run, folder``; ``folder`` is
+    null where the store-day has lost its visits."""
+    last = F.max(F.struct("run", "folder")).alias("last")
+    return read_written(spark, wh.published_path, PUBLISHED).groupBy("store_id", "dt").agg(last).select("store_id", "dt", "last.*")
+
+
+def publications(spark: SparkSession, wh: Warehouse, since: int = 0) -> DataFrame:
+    """What runs later than ``since`` published, in the columns of :data:`PUBLISHED`."""
+    return read_written(spark, wh.published_path, PUBLISHED).where(F.col("run") > since)
 
-    Partitions of the table become visible only once registered.
-    """
-    location = wh.visits_path.replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.visits_table} "
-        "(mac STRING, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, power INT, "
-        "store_id STRING, dt DATE) USING parquet PARTITIONED BY (store_id, dt) "
-        f"LOCATION '{location}'"
-    )
-    return wh.visits_table
+
+def changed_days(spark: SparkSession, wh: Warehouse, since: int) -> DataFrame:
+    """Store-days published after run ``since``: ``store_id, dt``."""
+    return publications(spark, wh, since).select("store_id", "dt").distinct()
+
+
+def _partition(store_id: str | None, dt: _dt.date | None) -> str:
+    return f"PARTITION (store_id = {sql_literal(store_id)}, dt = {sql_literal(dt)})"
 
 
 def register_partitions(spark: SparkSession, table: str, partitions: DataFrame) -> None:
-    """Make the given ``(store_id, dt)`` partitions, and no others, visible in ``table``;
-    repeating is harmless. They are named in batches, however many there are."""
-    rows = partitions.select("store_id", "dt").toLocalIterator()
-    while chunk := list(islice(rows, _ADD_BATCH)):
-        specs = " ".join(
-            f"PARTITION (store_id = {sql_literal(s)}, dt = {sql_literal(d)})" for s, d in chunk
-        )
+    """Make the given store-days (``store_id, dt, folder``), and no others, visible in
+    ``table``; repeating is harmless. They are named in batches, however many there are."""
+    rows = partitions.select("store_id", "dt", "folder").toLocalIterator()
+    for chunk in batched(rows, _ADD_BATCH):
+        specs = " ".join(f"{_partition(s, d)} LOCATION {sql_literal(folder)}" for s, d, folder in chunk)
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
 
 
-def read_visits(spark: SparkSession, wh: Warehouse, registered_only: bool = True) -> DataFrame:
-    """The stored visits: through the catalog (registered partitions only) or the folder."""
-    if registered_only:
-        ensure_visits_table(spark, wh)
-        return spark.table(wh.visits_table).select(*VISITS.fieldNames())
-    return spark.read.schema(VISITS).parquet(wh.visits_path).select(*VISITS.fieldNames())
+def ensure_visits_table(spark: SparkSession, wh: Warehouse) -> str:
+    """Create the catalog table of the visits if the catalog does not know it yet, with all
+    store-days published so far."""
+    if not spark.catalog.tableExists(wh.visits_table.strip("`")):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {wh.visits_table} "
+            "(mac STRING, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, power INT, "
+            "store_id STRING, dt DATE) USING parquet PARTITIONED BY (store_id, dt) "
+            f"LOCATION {sql_literal(wh.visits_path)}"
+        )
+        register_partitions(spark, wh.visits_table, published_days(spark, wh).where("folder is not null"))
+    return wh.visits_table
+
+
+def read_visits(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The stored visits, as published."""
+    return spark.table(ensure_visits_table(spark, wh)).select(*VISITS.fieldNames())
+
+
+def _written_days(spark: SparkSession, folder: str) -> dict[tuple[str | None, _dt.date | None], str]:
+    """The store-days below ``folder`` and where each lies, known from the names of its files."""
+    found = {}
+    for file in spark.read.schema(VISITS).parquet(folder).inputFiles():
+        place = unquote(file).rsplit("/", 1)[0]
+        store, day = (unquote(part.split("=", 1)[1]) for part in place.split("/")[-2:])
+        key = (None if store == _NO_VALUE else store, None if day == _NO_VALUE else _dt.date.fromisoformat(day))
+        found[key] = place
+    return found
+
+
+def stored_days(spark: SparkSession, wh: Warehouse, touched: DataFrame) -> DataFrame:
+    """The stored visits of the store-days of ``touched`` (``store_id, dt``, few distinct
+    days). Only the partitions of these days are read."""
+    days = [r[0] for r in touched.select("dt").distinct().collect()]
+    stored = read_visits(spark, wh).where(F.col("dt").isin(days))
+    return stored.join(touched.select("store_id", "dt").distinct(), ["store_id", "dt"], "left_semi")
 
 
 def write_visits(
-    spark: SparkSession,
-    wh: Warehouse,
-    visits: DataFrame,
-    days: Column | None,
-    day_list: list[_dt.date] | None = None,
+    spark: SparkSession, wh: Warehouse, visits: DataFrame, days: Column | None, *, merged: bool = False
 ) -> DataFrame:
-    """Save ``visits`` as ``store_id``/``dt`` partitions, replacing the days that
-    ``days`` (a predicate on ``dt``) selects, then register what was written.
-    With ``days`` None, only the store-days ``visits`` holds are replaced.
-    ``day_list``, when given, names the days ``days`` selects, so only their
-    folders are listed."""
-    ensure_visits_table(spark, wh)
-    ordered = visits.select(*VISITS.fieldNames())
+    """Save ``visits`` and publish their store-days, in place of the days that ``days`` (a
+    predicate on ``dt``) selects: store-days of these without visits become empty. With
+    ``days`` None, only the store-days that ``visits`` holds are replaced. ``merged`` states
+    that ``visits`` has every visit that was stored for its store-days before. Returns what
+    was published: ``store_id, dt, folder``."""
+    table, run = ensure_visits_table(spark, wh), new_run()
+    folder = f"{wh.visits_path}/run={run}"
     # Rebalance on the partition keys: few files per store-day, while adaptive
     # execution splits a hot store-day over several tasks instead of one.
-    ordered = ordered.hint("rebalance", "store_id", "dt").sortWithinPartitions(
-        "store_id", "dt", "mac"
+    (
+        visits.select(*VISITS.fieldNames())
+        .hint("rebalance", "store_id", "dt")
+        .sortWithinPartitions("store_id", "dt", "mac")
+        .write.partitionBy("store_id", "dt")
+        .parquet(folder)
     )
-    within = f"/store_id=*/dt={{{','.join(d.isoformat() for d in day_list)}}}" if day_list else ""
-    written = replace_partitions(ordered, wh.visits_path, ["store_id", "dt"], days, within=within)
-    register_partitions(spark, wh.visits_table, written)
-    return written
+    written = _written_days(spark, folder)
+    replaced = F.lit(False) if days is None else days
+    known = {
+        (r.store_id, r.dt): r.replaced
+        for r in published_days(spark, wh)
+        .where("folder is not null")
+        .select("store_id", "dt", F.coalesce(replaced, F.lit(False)).alias("replaced"))
+        .toLocalIterator()
+    }
+    emptied = [key for key, replaced in known.items() if replaced and key not in written]
+    record = [(*key, run, place, merged or key not in known) for key, place in written.items()]
+    record += [(*key, run, None, False) for key in emptied]
+    if record:
+        spark.createDataFrame(record, PUBLISHED).coalesce(1).write.mode("append").parquet(wh.published_path)
+    published = spark.createDataFrame([(*key, place) for key, place in written.items()], "store_id string, dt date, folder string")
+    register_partitions(spark, table, published)
+    for key in written.keys() & known.keys():
+        spark.sql(f"ALTER TABLE {table} {_partition(*key)} SET LOCATION {sql_literal(written[key])}")
+    for chunk in batched(emptied, _ADD_BATCH):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_partition(*key) for key in chunk)}")
+    return published

@@ -21,8 +21,12 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The SQL of job ``name`` with the shared visit definition filled in."""
-    text = (_HERE / f"{name}.sql").read_text()
+    """The SQL of job ``name`` with the shared openings filled in."""
+    return filled((_HERE / f"{name}.sql").read_text())
+
+
+def filled(text: str) -> str:
+    """``text`` with the shared openings in place of their marks."""
     for part, marker in _PARTS.items():
         text = text.replace(marker, (_HERE / f"{part}.sql").read_text())
     return text

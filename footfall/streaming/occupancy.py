@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from footfall.functions import minute_start
 from footfall.operators.ingest import parse_sightings
 from footfall.operators.occupancy import edges, gap_sessions
-from footfall.sources.warehouse import Warehouse
-from footfall.streaming.visits import read_days, read_partitioned, sighting_stream, staged_once
+from footfall.sources.warehouse import Warehouse, read_written
+from footfall.streaming.visits import read_days, sighting_stream, staged_once
 
 RANGES_SCHEMA = "store_id string, dt date, mac string, start timestamp_ntz, end timestamp_ntz"
 ONE_MINUTE = "INTERVAL 1 MINUTE"
@@ -100,7 +100,7 @@ class RangeMaintainer:
             merged = lambda: merge_ranges(
                 read_days(spark, path, RANGES_SCHEMA, days).select(*fresh.columns).unionByName(fresh)
             )
-            stage = f"{self.wh.root}/_presence_stage/batch={batch_id}"
+            stage = f"{self.wh.stream_checkpoint}/presence/stages/batch={batch_id}"
             (
                 staged_once(spark, merged, stage, RANGES_SCHEMA)
                 .hint("rebalance", "dt")
@@ -128,5 +128,4 @@ def run_presence_stream(spark: SparkSession, wh: Warehouse, path: str, files_per
 
 def stored_minute_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Devices present per store and minute from the stored ranges."""
-    ranges = read_partitioned(spark, _ranges_path(wh), RANGES_SCHEMA, F.lit(True))
-    return minute_counts(ranges)
+    return minute_counts(read_written(spark, _ranges_path(wh), RANGES_SCHEMA))

@@ -18,14 +18,14 @@ import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import hour_start
 from footfall.operators.ingest import classify_sightings, parse_sightings
-from footfall.operators.visits import VISIT_COLUMNS, consolidate
+from footfall.operators.visits import VISIT_COLUMNS, consolidate, merge_visits
 from footfall.sources.tables import SIGHTINGS, VISITS
-from footfall.sources.warehouse import Warehouse, ensure_visits_table, read_visits, write_visits
+from footfall.sources.warehouse import Warehouse, read_visits, read_written, stored_days, write_visits
 
 RAW_COLUMNS = SIGHTINGS.fieldNames()
 HOURLY_SCHEMA = "store_id string, dt date, hour timestamp_ntz, visits bigint"
@@ -42,30 +42,6 @@ def sighting_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     )
 
 
-def store_day_filter(pairs: list[tuple[str, _dt.date]]) -> Column:
-    """A predicate on the partition columns selecting exactly ``pairs``
-    (grouped by day, so it prunes partitions at the scan)."""
-    by_day: dict[_dt.date, list[str]] = {}
-    for store, day in pairs:
-        by_day.setdefault(day, []).append(store)
-    cond = F.lit(False)
-    for day, stores in sorted(by_day.items(), key=lambda kv: str(kv[0])):
-        in_stores = F.col("store_id").isin(sorted(set(s for s in stores if s is not None)))
-        if any(s is None for s in stores):
-            in_stores = in_stores | F.col("store_id").isNull()
-        cond = cond | ((F.col("dt") == F.lit(day)) & in_stores)
-    return cond
-
-
-def read_partitioned(spark: SparkSession, path: str, schema, scope: Column) -> DataFrame:
-    """Rows of a partitioned Parquet folder within ``scope``; empty when the
-    folder does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).where(scope)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def read_days(spark: SparkSession, path: str, schema, days: list[_dt.date]) -> DataFrame:
     """Rows of the ``dt=`` partitions of ``days`` in a day-partitioned Parquet
     folder. Only those day folders are listed (a brace pattern); empty when
@@ -97,6 +73,9 @@ class VisitMaintainer:
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
+        # Beside the stream's progress, so that both are lost or kept together: batch
+        # numbers start again with a new checkpoint.
+        self.stages = f"{wh.stream_checkpoint}/visits/stages"
 
     @property
     def hourly_path(self) -> str:
@@ -112,42 +91,32 @@ class VisitMaintainer:
                 f"{wh.quarantine_path}/batch={batch_id}"
             )
             fresh = consolidate(parse_sightings(raw)).persist()
-            pairs = [tuple(r) for r in fresh.select("store_id", "dt").distinct().collect()]
-            if pairs:
-                self._merge(spark, fresh, pairs, batch_id)
+            if not fresh.isEmpty():
+                self._merge(spark, fresh, batch_id)
             fresh.unpersist()
         finally:
             raw.unpersist()
 
-    def _merge(self, spark: SparkSession, fresh: DataFrame, pairs: list, batch_id: int) -> None:
+    def _merge(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        scope = store_day_filter(pairs)
-        # Through the catalog, so only the touched partitions are listed and read.
-        stored = read_visits(spark, wh).where(scope)
-        both = stored.select(*VISIT_COLUMNS).unionByName(fresh.select(*VISIT_COLUMNS))
-        merged = both.groupBy("store_id", "dt", "mac").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min("power").alias("power"),
-        )
-        # Staged first: the partitions about to be replaced are also read above.
-        stage = f"{wh.root}/_stream_stage/batch={batch_id}"
-        staged = staged_once(spark, lambda: merged.select(*VISIT_COLUMNS), stage, VISITS)
-        write_visits(spark, wh, staged, None)
+        # Staged first: a batch that runs again must not merge with what it wrote itself.
+        merged = lambda: merge_visits(stored_days(spark, wh, fresh), fresh).select(*VISIT_COLUMNS)
+        staged = staged_once(spark, merged, f"{self.stages}/batch={batch_id}", VISITS)
+        write_visits(spark, wh, staged, None, merged=True)
         fresh_hourly = staged.groupBy("store_id", "dt", hour_start("first_seen").alias("hour")).agg(
             F.count(F.lit(1)).alias("visits")
         )
         # The hourly table holds at most 24 rows per store-day, so it is
         # partitioned by day only: the touched days are rewritten with their
         # untouched stores' rows carried over.
-        days = sorted({d for _, d in pairs}, key=str)
+        days = [r[0] for r in staged.select("dt").distinct().collect()]
 
         def hours() -> DataFrame:
             kept = read_days(spark, self.hourly_path, HOURLY_SCHEMA, days)
             kept = kept.join(staged.select("store_id", "dt").distinct(), ["store_id", "dt"], "left_anti")
             return kept.select("store_id", "dt", "hour", "visits").unionByName(fresh_hourly)
 
-        hour_stage = f"{wh.root}/_stream_stage_hourly/batch={batch_id}"
+        hour_stage = f"{self.stages}/hours/batch={batch_id}"
         (
             staged_once(spark, hours, hour_stage, HOURLY_SCHEMA)
             .hint("rebalance", "dt")
@@ -162,11 +131,6 @@ def run_visit_stream(spark: SparkSession, wh: Warehouse, path: str, files_per_ba
     """Process every sighting file available under ``path`` and stop
     (``availableNow``); a later call resumes from the checkpoint."""
     handler = VisitMaintainer(wh)
-    # A restart may run in a new session whose catalog has not seen the
-    # partitions written before; register whatever the folder already holds.
-    table = ensure_visits_table(spark, wh)
-    if not read_partitioned(spark, wh.visits_path, VISITS, F.lit(True)).isEmpty():
-        spark.catalog.recoverPartitions(table.strip("`"))
     query = (
         sighting_stream(spark, path, files_per_batch)
         .writeStream.foreachBatch(handler)
@@ -180,11 +144,10 @@ def run_visit_stream(spark: SparkSession, wh: Warehouse, path: str, files_per_ba
 
 def stored_visits(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """All visits the stream has written."""
-    return read_partitioned(spark, wh.visits_path, VISITS, F.lit(True)).select(*VISIT_COLUMNS)
+    return read_visits(spark, wh)
 
 
 def stored_hourly(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Hourly arrivals per store the stream has written: ``store_id, hour, visits``."""
     path = VisitMaintainer(wh).hourly_path
-    df = read_partitioned(spark, path, HOURLY_SCHEMA, F.lit(True))
-    return df.select("store_id", "hour", "visits")
+    return read_written(spark, path, HOURLY_SCHEMA).select("store_id", "hour", "visits")
