@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, LongType
 
 from footfall.llm.tables import by_content, read_documents, stored, whole_texts, without
 from footfall.llm.words import combined, hashed_words, mixed
@@ -33,6 +33,9 @@ _RANDOM = np.random.default_rng(20240229)
 _A = _RANDOM.integers(0, 2**63, _FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _B = _RANDOM.integers(0, 2**63, _FUNCTIONS, dtype=np.uint64)
 LAST = 2**63 - 1
+# Bytes kept of each shingle's hash in full sets. Two sets of thousands of shingles count
+# one too many in common once in some ten thousand pairs at most.
+KEPT = 5
 # Standard deviations by which signatures may agree less than the wanted similarity: one
 # linked pair in some millions agrees less.
 TOLERANCE = 5
@@ -103,23 +106,46 @@ def _agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(same.reshape(len(a), 2 * _FUNCTIONS).sum(axis=1, dtype=np.int32))
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """A shingle set as ``KEPT`` bytes of each hash."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // KEPT, 8), dtype=np.uint8)
+    whole[:, :KEPT] = np.frombuffer(data, np.uint8).reshape(-1, KEPT)
+    return whole.view(np.int64).ravel()
+
+
+@F.pandas_udf(LongType())
+def _common(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How many shingles two packed sets share."""
+    counts, last, own = [], None, None
+    for x, y in zip(a, b, strict=True):
+        if y is not last:
+            last, own = y, _unpacked(y)
+        both = np.sort(np.concatenate((_unpacked(x), own)), kind="stable")
+        counts.append(int((both[1:] == both[:-1]).sum()))
+    return pd.Series(counts, dtype="int64")
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The shingles of one document (``doc_id``, ``text``) for each of ``nodes``."""
+    """The packed shingles of one document (``doc_id``, ``text``) for each of ``nodes``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Rows that repeat the doc_id may have other texts.
             own = [
-                (node, s.view(np.int64))
+                (node, packed(s))
                 for node, s in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text"), width), strict=True)
                 if _digest(s) == node
             ]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([n for n, _ in own], pa.binary()), pa.array([s for _, s in own], pa.list_(pa.int64()))],
+                [pa.array([n for n, _ in own], pa.binary()), pa.array([s for _, s in own], pa.binary())],
                 names=["node", "shingles"],
             )
 
-    return docs.join(nodes, "doc_id").select("node", "text").mapInArrow(run, "node binary, shingles array<long>")
+    return docs.join(nodes, "doc_id").select("node", "text").mapInArrow(run, "node binary, shingles binary")
 
 
 def _spread(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -226,11 +252,10 @@ def link_similar(
             .filter(_agreeing("sketch", "b_sketch") >= agreeing)
             .drop("sketch", "b_sketch")
         )
-        common = F.size(F.array_intersect("shingles", "b_shingles"))
         found = (
             pairs.join(sets.withColumnRenamed("node", "a"), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_shingles")), "b")
-            .select("label", "b_label", "both", common.alias("common"))
+            .select("label", "b_label", "both", _common("shingles", "b_shingles").alias("common"))
             .filter(f"100 * common >= {percent} * (both - common)")
             .select(F.col("label").alias("a"), F.col("b_label").alias("b"))
         )
