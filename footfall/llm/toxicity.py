@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.tables import by_content, read_documents, without
+from footfall.llm.tables import by_content, read_documents, stored, without
 
 # Labelled texts that voters and classifier are fitted on, taken in order of a hash.
 FIT_ROWS = 20_000
@@ -162,6 +162,12 @@ def _training_labels(labels: DataFrame) -> DataFrame:
     return known.filter(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
 
 
+def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts that are learned from, with their labels, stored once. Their ids are at most
+    ``FIT_ROWS`` and go to all tasks, so that no other text moves."""
+    return stored(docs.select("doc_id", "text").join(F.broadcast(_training_labels(labels)), "doc_id").select("text", "toxic"))
+
+
 def _fitted(sample: DataFrame) -> tuple[Voters, np.ndarray]:
     """Voters and classifier weights from a bounded sample (``text``, ``toxic``)."""
     voters = Voters(_mined_lexicon(sample))
@@ -195,8 +201,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     on), a row for every row. A null or empty text has no votes and gets the score of a
     text without any. Without usable labels only the written lexicons and patterns vote.
     """
-    known = _training_labels(labels)
-    voters, weights = _fitted(docs.select("doc_id", "text").join(known, "doc_id"))
+    voters, weights = _fitted(_sample(docs, labels))
     return _rated(docs, voters, weights)
 
 
@@ -222,6 +227,5 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those predicted toxic, all columns kept."""
-    known = _training_labels(labels)
-    voters, weights = _fitted(docs.select("doc_id", "text").join(known, "doc_id"))
+    voters, weights = _fitted(_sample(docs, labels))
     return without(docs, _rated(by_content(docs), voters, weights).filter("predicted = 1"))
