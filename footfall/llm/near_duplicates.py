@@ -149,27 +149,26 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 
 def _spread(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """One step of giving every node the smallest label among its neighbours, and then the
-    label that this label's own node has; ``changed`` tells whether it got a smaller one."""
+    """One step of giving every node the smallest label among its own, its neighbours' and
+    that of the node its label names; ``changed`` tells whether it got a smaller one."""
     near = (
         links.join(labels.select(F.col("node").alias("b"), "label"), "b")
         .groupBy(F.col("a").alias("node"))
         .agg(F.min("label").alias("near"))
     )
-    step = labels.join(near, "node", "left").select(
-        "node", F.col("label").alias("was"), F.least("label", "near").alias("label")
-    )
-    own = step.select(F.col("node").alias("of"), F.col("label").alias("further"))
-    least = F.least("label", "further")
-    return step.join(own, F.col("label") == F.col("of"), "left").select(
-        "node", least.alias("label"), (least != F.col("was")).alias("changed")
+    further = labels.select(F.col("node").alias("of"), F.col("label").alias("further"))
+    least = F.least("label", "near", "further")
+    return labels.join(near, "node", "left").join(further, F.col("label") == F.col("of"), "left").select(
+        "node", least.alias("label"), (least != F.col("label")).alias("changed")
     )
 
 
 def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
     """``labels`` (``node``, ``label``) after links between labels (``a``, ``b``) were found:
     labels that links connect become the smallest of them."""
-    links = stored(found.union(found.select("b", "a")).distinct())
+    # Both directions from one row, so that links are found once.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = stored(found.select(F.inline(ways)).distinct())
     roots = links.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
     while True:
         roots = stored(_spread(roots, links))
