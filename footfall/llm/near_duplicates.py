@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from footfall.llm.tables import by_content, read_documents, stored, whole_texts, without
+from footfall.llm.tables import by_content, read_documents, release_finished, stored, whole_texts, without
 from footfall.llm.words import combined, hashed_words, mixed
 
 # 30 bands of 5 values from 75 hash functions: a pair of similarity 0.8 shares a band
@@ -174,6 +174,7 @@ def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
         roots = stored(_spread(roots, links))
         if roots.filter("changed").isEmpty():
             break
+        release_finished(links.sparkSession)
     roots = roots.select(F.col("node").alias("label"), F.col("label").alias("root"))
     return stored(labels.join(roots, "label", "left").select("node", F.coalesce("root", "label").alias("label")))
 
@@ -260,6 +261,7 @@ def link_similar(
         )
         labels = _merged(labels, found)
         member = live.filter("not pivot").select("node", "size", "bucket")
+        release_finished(docs.sparkSession)
         step += 1
     whole = start.join(labels.select("node", F.col("label").alias("least")), "node", "left").select(
         "node", F.coalesce("least.id", "label.id").alias("id")

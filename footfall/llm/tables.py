@@ -27,6 +27,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files and checkpoints of finished steps now. It does so
+    when the driver's memory is collected, which long loops would otherwise put off."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name below the session's shared checkpoint folder."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
