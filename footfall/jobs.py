@@ -573,7 +573,18 @@ def run_report_requests(spark: SparkSession, root: str, wh: Warehouse | None = N
     write_visits(spark, wh, day_visits, scope)
     written = read_visits(spark, wh).where(scope)
     rows = schedule.task_rows(tasks, written, shared_visits(spark, root))
-    return reports.file_request_reports(spark, wh, rows, tasks)
+    return reports.file_request_reports(spark, wh, rows, reports.asked_reports(tasks))
+
+
+def refresh_reports(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """File the reports again whose days changed after they were filed, such as by late
+    sightings, from the stored visits of ``wh``. Returns what was filed again; reports whose
+    days are as they were are left alone, and so is all-history crossover."""
+    tasks = materialize(schedule.stale_tasks(spark, wh))
+    stored = read_visits(spark, wh)
+    rows = schedule.task_rows(tasks, stored, stored, history=False).withColumn("request_id", F.lit(None).cast("long"))
+    asked = reports.asked_reports(tasks).where(F.col("report") != "total_crossover")
+    return reports.file_request_reports(spark, wh, rows, asked)
 
 
 # ---------------------------------------------------------------- maintenance

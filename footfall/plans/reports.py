@@ -139,17 +139,21 @@ def file_reports(
     return read_run(spark, report_cabinet(wh), run).select(*LONG_COLUMNS)
 
 
-def file_request_reports(spark: SparkSession, wh: Warehouse, rows: DataFrame, tasks: DataFrame) -> DataFrame:
-    """File the report rows of many triggers at once (each row keeps its ``request_id``) and
-    return what was filed. ``tasks`` tells which stores' reports were asked for."""
+def asked_reports(tasks: DataFrame) -> DataFrame:
+    """The reports that report tasks ask for: ``store_id, report, report_date``."""
     job = F.col("job")
     names = F.when(job == "daily", F.array(*map(F.lit, DAILY_REPORTS))).when(job == "weekly", F.array(*map(F.lit, WEEKLY_REPORTS)))
-    covered = tasks.select(
+    return tasks.select(
         "store_id",
         F.explode(names.when(job == "monthly", F.array(*map(F.lit, MONTHLY_REPORTS)))).alias("report"),
         F.when(job == "daily", F.col("period_start")).otherwise(F.col("run_date")).alias("report_date"),
     )
-    run = file_rows(report_cabinet(wh), rows, covered)
+
+
+def file_request_reports(spark: SparkSession, wh: Warehouse, rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """File the report rows of many triggers at once (each row keeps its ``request_id``) as
+    the answer to the reports that were ``asked`` for, and return what was filed."""
+    run = file_rows(report_cabinet(wh), rows, asked)
     return read_run(spark, report_cabinet(wh), run)
 
 

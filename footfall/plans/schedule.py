@@ -12,12 +12,14 @@ Retried triggers (same job and run date) are dropped, keeping the earliest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import hour_start, monday_of, whole_minutes
 from footfall.operators.visits import consolidate
-from footfall.plans.reports import LONG_COLUMNS, report_rows
+from footfall.plans.filing import filed_keys
+from footfall.plans.reports import DAILY_REPORTS, LONG_COLUMNS, WEEKLY_REPORTS, report_cabinet, report_rows
+from footfall.sources.warehouse import Warehouse, publications
 
 TASK_COLUMNS = ["request_id", "job", "run_date", "store_id", "period_start", "period_end"]
 
@@ -112,9 +114,21 @@ def daily_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def weekly_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
+def _history_crossover(t: DataFrame, visits: DataFrame) -> DataFrame:
+    """All-history crossover of weekly tasks: ``request_id, store_id, num_devices``."""
+    # All-history crossover depends only on the store list, so it is computed
+    # once per distinct list and shared by every trigger with that list.
+    lists = t.groupBy("request_id").agg(F.array_sort(F.collect_set("store_id")).alias("list"))
+    list_stores = lists.select("list", F.explode("list").alias("store_id")).distinct()
+    presence = visits.where(F.col("mac").isNotNull()).select("store_id", "mac").distinct()
+    total_x = _shared_devices(list_stores.join(presence, "store_id"), ["list"])
+    return lists.join(total_x, "list").select("request_id", "store_id", "num_devices")
+
+
+def weekly_rows(tasks: DataFrame, visits: DataFrame, history: bool = True) -> DataFrame:
     """Weekly report rows for weekly tasks: the seven days before the run date,
-    crossover within the trigger's own store list."""
+    crossover within the trigger's own store list. Without ``history``, all-history
+    crossover is left out."""
     t = tasks.where(F.col("job") == "weekly")
     days = _task_days(t)
     in_week = days.join(visits, ["store_id", "dt"])
@@ -126,27 +140,21 @@ def weekly_rows(tasks: DataFrame, visits: DataFrame) -> DataFrame:
     scalars = _scalars(per_device, ["request_id", "store_id"])
     week_sets = per_device.where(F.col("mac").isNotNull()).select("request_id", "store_id", "mac")
     week_x = _shared_devices(week_sets, ["request_id"])
-    # All-history crossover depends only on the store list, so it is computed
-    # once per distinct list and shared by every trigger with that list.
-    lists = t.groupBy("request_id").agg(F.array_sort(F.collect_set("store_id")).alias("list"))
-    list_stores = lists.select("list", F.explode("list").alias("store_id")).distinct()
-    presence = visits.where(F.col("mac").isNotNull()).select("store_id", "mac").distinct()
-    total_x = _shared_devices(list_stores.join(presence, "store_id"), ["list"])
-    total_x = lists.join(total_x, "list").select("request_id", "store_id", "num_devices")
-
     base = t.select("request_id", "job", "run_date", "store_id")
     per_store = (
         base.join(scalars, ["request_id", "store_id"], "left")
         .join(week_x.withColumnRenamed("num_devices", "week_x"), ["request_id", "store_id"], "left")
-        .join(total_x.withColumnRenamed("num_devices", "total_x"), ["request_id", "store_id"], "left")
     )
     names = {
         "unique_devices": "weekly_total_unique",
         "repeat_customers": "weekly_total_repeat_customers",
         "duration": "weekly_avg_duration",
         "week_x": "weekly_crossover",
-        "total_x": "total_crossover",
     }
+    if history:
+        total_x = _history_crossover(t, visits).withColumnRenamed("num_devices", "total_x")
+        per_store = per_store.join(total_x, ["request_id", "store_id"], "left")
+        names["total_x"] = "total_crossover"
     series = base.join(daily, ["request_id", "store_id"])
     return _series(series, "unique_per_day_by_week", "dt", "run_date").unionByName(_figures(per_store, names, "run_date"))
 
@@ -187,13 +195,38 @@ def daily_consolidation(tasks: DataFrame, parsed: DataFrame) -> tuple[DataFrame,
     return consolidate(parsed, scope), scope
 
 
-def task_rows(tasks: DataFrame, daily_visits: DataFrame, visits: DataFrame) -> DataFrame:
+def task_rows(tasks: DataFrame, daily_visits: DataFrame, visits: DataFrame, history: bool = True) -> DataFrame:
     """All report rows of all tasks: ``request_id, job, run_date`` plus the long
     report columns. Daily reports read ``daily_visits`` (the freshly written
     days); weekly and monthly reports read ``visits``."""
     out = (
         daily_rows(tasks, daily_visits)
-        .unionByName(weekly_rows(tasks, visits))
+        .unionByName(weekly_rows(tasks, visits, history))
         .unionByName(monthly_rows(tasks, visits))
     )
     return out.select("request_id", "job", "run_date", *LONG_COLUMNS)
+
+
+def stale_tasks(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Tasks whose filed reports rest on store-days that were published again since, in the
+    columns of :func:`expand_requests`. A task comes back with all stores it was answered
+    for, as crossover depends on all of them.
+
+    All-history crossover states what was known when it was filed and makes no task stale.
+    """
+    report, job = F.col("report"), F.col("job")
+    filed = filed_keys(spark, report_cabinet(wh)).where(report != "total_crossover").withColumn(
+        "job", F.when(report.isin(DAILY_REPORTS), "daily").when(report.isin(WEEKLY_REPORTS), "weekly").otherwise("monthly")
+    )
+    run_date = F.when(job == "daily", F.date_add("report_date", 1)).otherwise(F.col("report_date"))
+    answered = filed.groupBy("job", run_date.alias("run_date"), "store_id").agg(F.min("run").alias("run"))
+    start, end = _period(job, F.col("run_date"))
+    answered = answered.withColumns({"period_start": start, "period_end": end})
+    changed = publications(spark, wh).groupBy("store_id", "dt").agg(F.max("run").alias("changed"))
+    # A monthly report pools all years.
+    covers = F.when(job == "monthly", F.month("dt") == F.month("period_start")).otherwise(
+        F.col("dt").between(F.col("period_start"), F.col("period_end"))
+    )
+    stale = answered.join(changed, "store_id").where((F.col("changed") > F.col("run")) & covers).select("job", "run_date")
+    again = answered.join(stale.distinct(), ["job", "run_date"], "left_semi")
+    return again.withColumn("request_id", F.xxhash64("job", "run_date")).select(*TASK_COLUMNS)

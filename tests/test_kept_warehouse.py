@@ -138,3 +138,34 @@ def test_only_new_scanner_files_are_taken_in(spark, tmp_path):
     assert spark_rows(read_visits(spark, wh), VISITS.fieldNames()) == spark_rows(
         jobs.consolidate_scan_files(spark, folder), VISITS.fieldNames()
     )
+
+
+def test_only_reports_of_changed_days_are_filed_again(spark, root, tmp_path):
+    wh = Warehouse(root=str(tmp_path))
+    stores, changed = ["a", "b"], dt.date(2024, 2, 13)
+    visits = made_up_visits(spark, ("a", changed, "m1"), ("a", DAY, "m1"), ("b", DAY, "m1"), ("b", changed, "m3"))
+    write_visits(spark, wh, visits, None)
+    for run_date in (changed, DAY, NEXT):
+        day = run_date - dt.timedelta(days=1)
+        long = reports.daily_long(read_visits(spark, wh), stores, day)
+        reports.file_reports(spark, wh, long, stores, reports.DAILY_REPORTS, day)
+    reports.weekly_report(spark, wh, read_visits(spark, wh), stores, dt.date(2024, 2, 18))
+    reports.weekly_report(spark, wh, read_visits(spark, wh), stores, dt.date(2024, 2, 11))
+    reports.monthly_report(spark, wh, read_visits(spark, wh), stores, 2, None, dt.date(2024, 3, 1))
+    assert jobs.refresh_reports(spark, wh).isEmpty()
+
+    write_visits(spark, wh, made_up_visits(spark, ("a", changed, "m1"), ("a", changed, "m3")), None, merged=True)
+    again = jobs.refresh_reports(spark, wh)
+    assert {(r.job, r.run_date) for r in again.select("job", "run_date").distinct().collect()} == {
+        ("daily", DAY), ("weekly", dt.date(2024, 2, 18)), ("monthly", dt.date(2024, 3, 1))
+    }
+    # All filed reports are now those of the stored visits; only all-history crossover stays.
+    stored = read_visits(spark, wh)
+    want = reports.daily_long(stored, stores, changed).unionByName(reports.daily_long(stored, stores, DAY))
+    want = want.unionByName(reports.weekly_long(stored, stores, dt.date(2024, 2, 18)))
+    want = want.unionByName(reports.monthly_long(stored, stores, 2, None, dt.date(2024, 3, 1)))
+    latest = filing.read_latest(spark, reports.report_cabinet(wh)).select(*reports.LONG_COLUMNS)
+    known = (F.col("report") != "total_crossover") & (F.col("report_date") > F.lit(dt.date(2024, 2, 12)))
+    assert spark_rows(latest.where(known), reports.LONG_COLUMNS) == spark_rows(want.where(known), reports.LONG_COLUMNS)
+    assert latest.where("report = 'total_crossover'").count() == 4
+    assert jobs.refresh_reports(spark, wh).isEmpty()
