@@ -231,10 +231,10 @@ def link_similar(
             .select("bucket", "n", "least")
         )
         live = live.join(open_, "bucket")
-        # At first one pivot for each bucket, then about sixteen times as many in each step.
+        # At first one pivot for each bucket, then about sixty-four times as many in each step.
         chosen = F.col("node") == F.col("least")
         if step:
-            chosen = F.pmod(F.xxhash64("node", F.lit(step)), F.ceil(F.col("n") / 16**step)) == 0
+            chosen = F.pmod(F.xxhash64("node", F.lit(step)), F.ceil(F.col("n") / 64**step)) == 0
         live = stored(live.select("bucket", "node", "size", "label", chosen.alias("pivot")))
         if live.isEmpty():
             break
