@@ -148,35 +148,21 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return docs.join(nodes, "doc_id").select("node", "text").mapInArrow(run, "node binary, shingles binary")
 
 
-def _spread(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """One step of giving every node the smallest label among its own, its neighbours' and
-    that of the node its label names; ``changed`` tells whether it got a smaller one."""
-    near = (
-        links.join(labels.select(F.col("node").alias("b"), "label"), "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.min("label").alias("near"))
-    )
-    further = labels.select(F.col("node").alias("of"), F.col("label").alias("further"))
-    least = F.least("label", "near", "further")
-    return labels.join(near, "node", "left").join(further, F.col("label") == F.col("of"), "left").select(
-        "node", least.alias("label"), (least != F.col("label")).alias("changed")
-    )
-
+def _contracted(labels: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``labels`` (``node``, ``label``) and links between labels (``a``, ``b``) after one step of merging.
 
-def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
-    """``labels`` (``node``, ``label``) after links between labels (``a``, ``b``) were found:
-    labels that links connect become the smallest of them."""
+    Every linked label becomes the smallest beside it, or what that one becomes. Links whose
+    ends still differ are returned, so that no connection is lost before later steps."""
     # Both directions from one row, so that links are found once.
     ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     links = stored(found.select(F.inline(ways)).distinct())
-    roots = links.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
-    while True:
-        roots = stored(_spread(roots, links))
-        if roots.filter("changed").isEmpty():
-            break
-        release_finished(links.sparkSession)
-    roots = roots.select(F.col("node").alias("label"), F.col("label").alias("root"))
-    return stored(labels.join(roots, "label", "left").select("node", F.coalesce("root", "label").alias("label")))
+    near = links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("label"), F.least("a", "b").alias("near"))
+    further = near.select(F.col("label").alias("of"), F.col("near").alias("root"))
+    roots = stored(near.join(further, F.col("near") == F.col("of")).select("label", "root"))
+    ends = [roots.select(F.col("label").alias(end), F.col("root").alias(f"new_{end}")) for end in "ab"]
+    left = links.filter("a < b").join(ends[0], "a").join(ends[1], "b").filter("new_a != new_b")
+    merged = labels.join(roots, "label", "left").select("node", F.coalesce("root", "label").alias("label"))
+    return stored(merged), left.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
 
 
 def link_similar(
@@ -219,19 +205,19 @@ def link_similar(
     start = nodes.select("node", F.struct("id", "node").alias("label"))
     labels = stored(start.join(close.select("node"), "node", "left_semi"))
     sketches = nodes.select("node", "sketch")
-    share, step = percent / 100, 0
+    share, step, links = percent / 100, 0, None
     agreeing = 2 * _FUNCTIONS * share - TOLERANCE * (2 * _FUNCTIONS * share * (1 - share)) ** 0.5
     while True:
         live = member.join(labels, "node")
         open_ = (
             live.groupBy("bucket")
-            .agg(F.count("*").alias("n"), F.min("label").alias("first"), F.max("label").alias("last"),
-                 F.min("node").alias("least"))
-            .filter("first != last")
-            .select("bucket", "n", "least")
+            .agg(F.count("*").alias("n"), F.min(F.struct("label", "node")).alias("first"), F.max("label").alias("last"))
+            .filter("first.label != last")
+            .select("bucket", "n", F.col("first.node").alias("least"))
         )
         live = live.join(open_, "bucket")
-        # At first one pivot for each bucket, then about sixty-four times as many in each step.
+        # At first one pivot for each bucket, the same one wherever it occurs with the rest of its
+        # group; then about sixty-four times as many in each step.
         chosen = F.col("node") == F.col("least")
         if step:
             chosen = F.pmod(F.xxhash64("node", F.lit(step)), F.ceil(F.col("n") / 64**step)) == 0
@@ -259,10 +245,12 @@ def link_similar(
             .filter(f"100 * common >= {percent} * (both - common)")
             .select(F.col("label").alias("a"), F.col("b_label").alias("b"))
         )
-        labels = _merged(labels, found)
+        labels, links = _contracted(labels, found if links is None else found.union(links))
         member = live.filter("not pivot").select("node", "size", "bucket")
         release_finished(docs.sparkSession)
         step += 1
+    while links is not None and not links.isEmpty():
+        labels, links = _contracted(labels, links)
     whole = start.join(labels.select("node", F.col("label").alias("least")), "node", "left").select(
         "node", F.coalesce("least.id", "label.id").alias("id")
     )
