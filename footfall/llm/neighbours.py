@@ -23,9 +23,10 @@ SAMPLE = 40_000
 MOST_LISTS = 4096
 LIST_SIZE = 128
 # Lists a vector is written to and a query reads, each at most so many times as far as
-# the nearest centroid.
+# the nearest centroid. A query reads all of a few lists, and one in twelve of many: of
+# half a million vectors that hardly cluster, a fixed number would miss too many neighbours.
 COPIES, COPY_RATIO = 4, 1.15
-PROBES, PROBE_RATIO = 96, 1.6
+PROBES, PROBE_SHARE, PROBE_RATIO = 96, 12, 1.6
 # Vectors and queries that one task compares at once.
 PART = 4096
 
@@ -73,7 +74,7 @@ class CentroidGraph:
         while self.links.shape[1]:
             best = np.argpartition(distance, width - 1, axis=1)[:, :width]
             ready = np.where(opened[rows, best], np.inf, distance[rows, best])
-            pick = np.take_along_axis(best, np.argsort(ready, axis=1)[:, :4], axis=1)
+            pick = np.take_along_axis(best, np.argsort(ready, axis=1)[:, : max(4, width // 24)], axis=1)
             if np.isinf(np.sort(ready, axis=1)[:, 0]).all():
                 break
             opened[rows, pick] = True
@@ -98,13 +99,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> DataFrame:
+def nearest(
+    vectors: DataFrame, queries: DataFrame, neighbours: int = 10, *, list_size: int = LIST_SIZE, exact: bool = False
+) -> DataFrame:
     """The ``neighbours`` nearest of ``vectors`` for each of ``queries``, by Euclidean distance.
 
     Both have ``vec_id`` and ``vector``, as :func:`usable` gives them. A query is never its
     own neighbour; rows that repeat a ``vec_id`` count once, by the nearest. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal distances go to the
     smaller ``vec_id``. With fewer candidates there are fewer rows, without any none.
+    ``list_size`` is the number of vectors wanted in a list, as long as there are no more
+    than ``MOST_LISTS``. With ``exact``, every query reads every list, and nothing is missed.
     """
     spark = vectors.sparkSession
     n = vectors.count()
@@ -114,7 +119,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> Dat
             F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")
         )
     sample = _matrix(chosen.column(0).combine_chunks())
-    lists = 1 << max(0, min(MOST_LISTS, n // LIST_SIZE, len(sample) // 4).bit_length() - 1)
+    lists = 1 << max(0, min(MOST_LISTS, n // list_size, len(sample) // 4).bit_length() - 1)
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(sample, lists)))
 
     def listed(most: int, ratio: float):
@@ -123,7 +128,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> Dat
                 for at in range(0, batch.num_rows, 256):
                     part = batch.slice(at, 256)
                     ids, far = graph.value.search(_matrix(part.column("vector")), most)
-                    row, column = np.nonzero(far <= far[:, :1] * ratio)
+                    row, column = np.nonzero((far <= far[:, :1] * ratio) | np.isinf(ratio))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[row, column]), *(part.column(c).take(pa.array(row)) for c in ("vec_id", "vector"))],
                         names=["list", "vec_id", "vector"],
@@ -133,7 +138,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> Dat
 
     schema = "list long, vec_id long, vector array<double>"
     postings = stored(vectors.mapInArrow(listed(COPIES, COPY_RATIO), schema))
-    asked = stored(queries.mapInArrow(listed(PROBES, PROBE_RATIO), schema))
+    reading = (lists, np.inf) if exact else (max(PROBES, lists // PROBE_SHARE), PROBE_RATIO)
+    asked = stored(queries.mapInArrow(listed(*reading), schema))
     # Long lists and lists asked for often are compared in parts, each with each.
     sizes = (
         postings.groupBy("list").agg(F.ceil(F.count("*") / PART).alias("parts"))
