@@ -123,7 +123,12 @@ SPELLINGS = {
     "sub license": "sublicense", "sub licence": "sublicense", "non infringement": "noninfringement",
     "merchantibility": "merchantability", "organisation": "organization", "favour": "favor", "whilst": "while",
 }
-_COPYRIGHT_LINE = r"(?im)^[ \t]*(?:copyright\b(?! notice)|\(c\)|©)[^\n]*$|^[ \t]*all rights reserved\.?[ \t]*$"
+# A line that states who holds the copyright since when. Lines of a wrapped licence may start with
+# the same word ("copyright holders be liable"), or with the mark of a list, "(c)".
+_COPYRIGHT_LINE = (
+    r"(?im)^[ \t]*(?:copyright\b(?=[^\n]*(?:\b[0-9]{4}\b|\(c\)|©)|:?[ \t]+(?-i:[A-Z][a-z]))(?! notice)"
+    r"|\(c\)[ \t]*(?:copyright\b|[0-9]{4}\b)|©)[^\n]*$|^[ \t]*all rights reserved\.?[ \t]*$"
+)
 
 
 def canonical(text: Column) -> Column:
@@ -153,9 +158,13 @@ def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None) -
         texts.select(F.sha2(canonical(F.col("text")), 256).alias("unit"), "license_id").dropDuplicates(["unit"])
     ))
     text = F.coalesce("text", F.lit(""))
-    # A line much longer than every known text cannot match.
+    # A line much longer than every known text cannot match, unless it is mostly space or punctuation.
     longest = 2 * max(len(t) for _, t in known)
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(line).between(3, longest))
+    lines = F.filter(
+        F.split(text, "\n"),
+        lambda line: (F.length(line) >= 3)
+        & ((F.length(line) <= longest) | (F.length(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")) <= longest)),
+    )
     rows = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row"), "doc_id",

@@ -32,10 +32,9 @@ _DIGIT = re.compile(r"[0-9]")
 _TOKEN = re.compile(r"[^\s,;:=<>\"'()\[\]{}|]+")
 _EDGE = ".!?*$%&#"
 
-# Rounds of spreading, confidence a context needs, and recognised identifiers behind it.
-ROUNDS = 4
+# Rounds of spreading, and the confidence that makes a context or an identifier trusted.
+ROUNDS = 6
 CONFIDENT = 0.8
-SUPPORT = 5
 
 
 def _luhn(digits: str) -> bool:
@@ -70,15 +69,23 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def _before(text: str, start: int) -> str:
-    """The two words before a position, in lower case and with 0 for every digit."""
-    return _DIGIT.sub("0", " ".join(text[max(0, start - 60) : start].split()[-2:]).lower())
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """The words around a position, in lower case and with 0 for every digit: the two before
+    it, and a single word before or after it that punctuation marks as a label (``tel:``, ``(mobile)``)."""
+    before = _DIGIT.sub("0", text[max(0, start - 60) : start].lower()).split()[-2:]
+    after = _DIGIT.sub("0", text[end : end + 60].lower()).split()[:1]
+    out = [" ".join(before) + " _"] if before else []
+    if len(before) == 2 and before[1][-1] in ":=#":
+        out.append(before[1] + " _")
+    if after and after[0][0] == "(" and after[0].rstrip(".,;")[-1] == ")":
+        out.append("_ " + after[0].rstrip(".,;"))
+    return out
 
 
-def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, str, str]]:
-    """``(kind or -1, start, end, context, value)`` of recognised and possible identifiers."""
+def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, list[str], str]]:
+    """``(kind or -1, start, end, contexts, value)`` of recognised and possible identifiers."""
     for kind, start, end in known:
-        yield kind, start, end, _before(text, start), text[start:end]
+        yield kind, start, end, contexts(text, start, end), text[start:end]
     taken = sorted((s, e) for _, s, e in known)
     i, at = 0, 0
     while first := _DIGIT.search(text, at):
@@ -94,7 +101,7 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[i
             i += 1
         overlaps = i < len(taken) and taken[i][0] < begin + len(own)
         if not overlaps and 6 <= len(own) <= 64 and len(_DIGIT.findall(own)) >= 4:
-            yield -1, begin, begin + len(own), _before(text, begin), own
+            yield -1, begin, begin + len(own), contexts(text, begin, begin + len(own)), own
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:
@@ -105,28 +112,32 @@ def trusted_contexts(seen: DataFrame) -> DataFrame:
     """Contexts that introduce personal data, with the kind they introduce most.
 
     ``seen`` has ``kind`` (-1: unknown), ``context`` and ``value``. A context is worth the
-    mean confidence of its identifiers, one unknown identifier being assumed beside them;
-    an unknown identifier is worth as much as its best context.
+    mean confidence of its identifiers, one worthless identifier being assumed beside them;
+    an unknown identifier is worth as much as its best context, and once it is trusted it
+    counts like a recognised one, so that it can make further contexts trusted.
     """
-    edges = stored(
-        seen.filter("context != ''").groupBy("context", "value").agg(F.max("kind").alias("kind"))
-    )
-    worth = edges.groupBy("context").agg(
-        (F.count_if(F.col("kind") >= 0) / (F.count("*") + 1)).alias("worth"),
-        F.count_if(F.col("kind") >= 0).alias("support"),
-        F.mode(F.when(F.col("kind") >= 0, F.col("kind")), True).alias("introduces"),
-    ).filter(F.col("support") >= SUPPORT)
-    worth = stored(worth)
-    # Only contexts with enough recognised identifiers can become trusted.
-    edges = edges.join(worth.select("context"), "context")
-    for _ in range(ROUNDS):
-        value = edges.filter("kind < 0").join(worth, "context").groupBy("value").agg(F.max("worth").alias("trust"))
-        score = F.when(F.col("kind") >= 0, 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
-        again = edges.join(value, "value", "left").groupBy("context").agg(
-            (F.sum(score) / (F.count("*") + 1)).alias("again")
-        )
-        worth = stored(worth.join(again, "context").select("context", F.col("again").alias("worth"), "support", "introduces"))
-    return worth.filter((F.col("worth") >= CONFIDENT) & (F.col("introduces") >= 0)).select("context", "introduces")
+    edges = seen.groupBy("context", "value").agg(F.max("kind").alias("kind"))
+    # With so few identifiers that even recognised ones would not do, a context never becomes trusted.
+    enough = edges.groupBy("context").agg(F.count("*").alias("n")).filter(F.col("n") / (F.col("n") + 1) >= CONFIDENT)
+    edges = stored(edges.join(enough.select("context"), "context"))
+    rated = edges.withColumn("trust", F.when(F.col("kind") >= 0, 1.0).otherwise(0.0))
+    for step in range(ROUNDS):
+        worth = stored(rated.groupBy("context").agg(
+            (F.sum("trust") / (F.count("*") + 1)).alias("worth"),
+            F.mode(F.when(F.col("kind") >= 0, F.col("kind")), True).alias("introduces"),
+        ))
+        if step < ROUNDS - 1:
+            best = (
+                edges.filter("kind < 0").join(worth.filter("introduces is not null"), "context")
+                .groupBy("value").agg(F.max(F.struct("worth", "introduces")).alias("best"))
+            )
+            trust = F.when(F.col("best.worth") >= CONFIDENT, 1.0).otherwise(F.coalesce("best.worth", F.lit(0.0)))
+            rated = edges.join(best, "value", "left").select(
+                "context",
+                F.when(F.col("kind") >= 0, F.col("kind")).otherwise(F.coalesce("best.introduces", F.lit(-1))).alias("kind"),
+                F.when(F.col("kind") >= 0, 1.0).otherwise(trust).alias("trust"),
+            )
+    return worth.filter((F.col("worth") >= CONFIDENT) & F.col("introduces").isNotNull()).select("context", "introduces")
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -146,7 +157,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
                 counts = [sum(k == kind for k, _, _ in base) for kind in range(4)]
                 rows.append((
                     *counts, hashlib.sha256(_written(base).encode()).hexdigest(),
-                    [dict(zip(("kind", "start", "end", "context", "value"), c, strict=True)) for c in candidates(text or "", base)],
+                    [dict(zip(("kind", "start", "end", "contexts", "value"), c, strict=True)) for c in candidates(text or "", base)],
                 ))
             columns = list(zip(*rows, strict=True)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
@@ -155,20 +166,22 @@ def find_spans(docs: DataFrame) -> DataFrame:
                 names=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "seen"],
             )
 
-    fields = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.string()), ("value", pa.string())]
+    fields = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("contexts", pa.list_(pa.string())), ("value", pa.string())]
     seen_type = pa.list_(pa.struct(fields))
     scanned = docs.select("doc_id", "text").mapInArrow(
         scan,
         "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
-        "seen array<struct<kind: int, start: int, end: int, context: string, value: string>>",
+        "seen array<struct<kind: int, start: int, end: int, contexts: array<string>, value: string>>",
     )
     scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()))
-    seen = scanned.select("row", F.inline("seen"))
+    seen = scanned.select("row", F.inline("seen")).withColumn("context", F.explode("contexts")).drop("contexts")
     more = (
         seen.filter("kind < 0")
         .join(trusted_contexts(seen), "context")
+        .groupBy("row", "start", "end")
+        .agg(F.min("introduces").alias("kind"))
         .groupBy("row")
-        .agg(F.collect_list(F.struct(F.col("introduces").alias("kind"), "start", "end")).alias("more"))
+        .agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     )
     base = F.expr("transform(filter(seen, s -> s.kind >= 0), s -> struct(s.kind as kind, s.start as start, s.end as end))")
     spans = F.array_sort(F.concat(base, F.coalesce("more", F.expr("filter(array(struct(0 as kind, 0 as start, 0 as end)), s -> false)"))))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -196,3 +197,36 @@ def test_full_licence_texts_and_usual_notices(make_docs):
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(full)
     assert [found[i].license_id for i in range(len(full))] == list(full)
     assert found[100].license_id == "Apache-2.0" and found[101].notices == ["GPL-3.0"]
+
+
+def test_licences_wrapped_at_any_width(make_docs):
+    texts = {f"{n}-{len(t)}": (n, t) for n, t in licences.KNOWN if len(t) > 900}
+    rows = [
+        (name, "Copyright (c) 2020 Jane Doe\nAll rights reserved.\n\n" + "\n".join(textwrap.wrap(text, width)))
+        for name, text in texts.values() for width in range(60, 101)
+    ]
+    found = licences.find_licences(make_docs(list(enumerate(text for _, text in rows)))).collect()
+    assert {r.doc_id: r.license_id for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
+def test_notice_before_much_space(make_docs):
+    found = licences.find_licences(make_docs([(1, "Released under the MIT License." + " " * 90_000)])).first()
+    assert found.notices == ["MIT"]
+
+
+def test_labels_after_changing_words_reveal_identifiers(make_docs):
+    # Made-up names and numbers.
+    names = ["Anna", "Ben", "Cleo", "Dan", "Eva", "Finn", "Gus", "Hal"]
+    texts = [f"{name}'s tel: +1 202 555 01{i:02}" for i, name in enumerate(names)] + ["Office tel: 5550-1234 today"]
+    found = {r.doc_id: r.spans for r in private_data.find_spans(make_docs(list(enumerate(texts)))).collect()}
+    assert found[len(names)] == "phone:12:21"
+
+
+def test_found_identifiers_reveal_further_contexts(make_docs):
+    # Made-up member numbers: known only behind the first phrase, then alone behind the second.
+    texts = [f"write to member user{i}@example.org" for i in range(12)]
+    texts += [f"write to member MB-7700{i}" for i in range(7)]
+    texts += [f"badge shows MB-7700{i}" for i in range(7)] + ["badge shows QX-99812", "part number QX-55512"]
+    found = {r.doc_id: r.spans for r in private_data.find_spans(make_docs(list(enumerate(texts)))).collect()}
+    assert found[26] == "email:12:20"
+    assert found[27] == ""
