@@ -22,24 +22,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import hour_start
-from footfall.operators.ingest import classify_sightings, parse_sightings
+from footfall.operators.ingest import bad_rows, classify_sightings, parse_sightings
 from footfall.operators.visits import VISIT_COLUMNS, consolidate, merge_visits
 from footfall.sources.tables import SIGHTINGS, VISITS
 from footfall.sources.warehouse import Warehouse, read_visits, read_written, stored_days, write_visits
 
-RAW_COLUMNS = SIGHTINGS.fieldNames()
 HOURLY_SCHEMA = "store_id string, dt date, hour timestamp_ntz, visits bigint"
 
 
-def sighting_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def sighting_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw sightings as a stream of Parquet files landing under ``path`` (a
-    folder or a glob), read with the declared schema, ``files_per_batch``
-    files per micro-batch."""
-    return (
-        spark.readStream.schema(SIGHTINGS)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .parquet(path)
-    )
+    folder or a glob), read with the declared schema.
+
+    A micro-batch takes all files that have arrived, or ``files_per_batch`` at most. Each
+    batch rewrites what is stored for the days it touches, so small batches make catching up
+    on many files cost their number times the size of the stored table."""
+    reader = spark.readStream.schema(SIGHTINGS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(path)
 
 
 def read_days(spark: SparkSession, path: str, schema, days: list[_dt.date]) -> DataFrame:
@@ -84,18 +85,15 @@ class VisitMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         wh = self.wh
-        raw = batch.select(*RAW_COLUMNS).persist()
+        rows = batch.persist()
         try:
-            bad = classify_sightings(raw).where(F.col("reason").isNotNull())
-            bad.select(*RAW_COLUMNS, "reason").write.mode("overwrite").parquet(
-                f"{wh.quarantine_path}/batch={batch_id}"
-            )
-            fresh = consolidate(parse_sightings(raw)).persist()
+            bad_rows(classify_sightings(rows)).write.mode("overwrite").parquet(f"{wh.quarantine_path}/batch={batch_id}")
+            fresh = consolidate(parse_sightings(rows)).persist()
             if not fresh.isEmpty():
                 self._merge(spark, fresh, batch_id)
             fresh.unpersist()
         finally:
-            raw.unpersist()
+            rows.unpersist()
 
     def _merge(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         wh = self.wh
@@ -127,7 +125,7 @@ class VisitMaintainer:
         )
 
 
-def run_visit_stream(spark: SparkSession, wh: Warehouse, path: str, files_per_batch: int = 1):
+def run_visit_stream(spark: SparkSession, wh: Warehouse, path: str, files_per_batch: int | None = None):
     """Process every sighting file available under ``path`` and stop
     (``availableNow``); a later call resumes from the checkpoint."""
     handler = VisitMaintainer(wh)

@@ -96,6 +96,22 @@ def test_stream_survives_restart_and_equals_batch(spark, landing):
     assert os.path.isdir(wh.stream_checkpoint)
 
 
+@pytest.mark.parametrize(
+    "run", [stream_visits.run_visit_stream]
+)
+def test_catching_up_on_many_files_takes_one_batch(spark, landing, tmp_path, run):
+    # Each batch rewrites the days it touches: one batch a file would rewrite them for every file.
+    folder, _, land = landing
+    for i in range(3):
+        land(i)
+    at_once, one_by_one = Warehouse(root=f"{tmp_path}/a"), Warehouse(root=f"{tmp_path}/b")
+    run(spark, at_once, f"{folder}/part*")
+    run(spark, one_by_one, f"{folder}/part*", files_per_batch=1)
+    batches = lambda wh: [name for _, _, names in os.walk(wh.stream_checkpoint) for name in names if name.isdigit()]
+    assert set(batches(at_once)) == {"0"}
+    assert set(batches(one_by_one)) == {"0", "1", "2"}
+
+
 def test_a_batch_that_runs_again_after_a_lost_partition_loses_no_visit(spark):
     # Made-up sightings of one store-day in two batches; the second runs twice, and in between
     # its partition is emptied as by a crash in the middle of a replacement.
