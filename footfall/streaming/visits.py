@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import hour_start
-from footfall.operators.ingest import bad_rows, classify_sightings, parse_sightings
+from footfall.operators.ingest import bad_rows, classify_sightings, good_rows
 from footfall.operators.visits import VISIT_COLUMNS, consolidate, merge_visits
 from footfall.sources.tables import SIGHTINGS, VISITS
 from footfall.sources.warehouse import Warehouse, read_visits, read_written, stored_days, write_visits
@@ -85,10 +85,10 @@ class VisitMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         wh = self.wh
-        rows = batch.persist()
+        rows = classify_sightings(batch).persist()
         try:
-            bad_rows(classify_sightings(rows)).write.mode("overwrite").parquet(f"{wh.quarantine_path}/batch={batch_id}")
-            fresh = consolidate(parse_sightings(rows)).persist()
+            bad_rows(rows).write.mode("overwrite").parquet(f"{wh.quarantine_path}/batch={batch_id}")
+            fresh = consolidate(good_rows(rows)).persist()
             if not fresh.isEmpty():
                 self._merge(spark, fresh, batch_id)
             fresh.unpersist()

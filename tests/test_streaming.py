@@ -112,6 +112,16 @@ def test_catching_up_on_many_files_takes_one_batch(spark, landing, tmp_path, run
     assert set(batches(one_by_one)) == {"0", "1", "2"}
 
 
+def test_hourly_counts_are_written_once_for_many_files(spark, landing, tmp_path):
+    folder, _, land = landing
+    for i in range(3):
+        land(i)
+    wh = Warehouse(root=str(tmp_path))
+    handler = stream_visits.run_visit_stream(spark, wh, f"{folder}/part*")
+    assert sorted(os.listdir(f"{handler.stages}/hours")) == ["batch=0", "batch=0_finished"]
+    assert stream_visits.stored_hourly(spark, wh).agg({"visits": "sum"}).first()[0] == stream_visits.stored_visits(spark, wh).count()
+
+
 def test_a_batch_that_runs_again_after_a_lost_partition_loses_no_visit(spark):
     # Made-up sightings of one store-day in two batches; the second runs twice, and in between
     # its partition is emptied as by a crash in the middle of a replacement.
