@@ -113,7 +113,7 @@ class RangeMaintainer:
             fresh.unpersist()
 
 
-def run_presence_stream(spark: SparkSession, wh: Warehouse, path: str, files_per_batch: int = 1) -> None:
+def run_presence_stream(spark: SparkSession, wh: Warehouse, path: str, files_per_batch: int | None = None) -> None:
     """Process every sighting file available under ``path`` and stop; a later
     call resumes from the checkpoint."""
     query = (
