@@ -39,7 +39,7 @@ def _quality_path(wh: Warehouse) -> str:
     return f"{wh.root}/stream_quality_counts"
 
 
-def run_quality_stream(spark: SparkSession, wh: Warehouse, path: str, files_per_batch: int = 1) -> None:
+def run_quality_stream(spark: SparkSession, wh: Warehouse, path: str, files_per_batch: int | None = None) -> None:
     """Count every sighting file available under ``path`` and stop; a later
     call resumes from the checkpointed state."""
     target = _quality_path(wh)

@@ -97,7 +97,7 @@ def test_stream_survives_restart_and_equals_batch(spark, landing):
 
 
 @pytest.mark.parametrize(
-    "run", [stream_visits.run_visit_stream, presence.run_presence_stream]
+    "run", [stream_visits.run_visit_stream, presence.run_presence_stream, quality.run_quality_stream]
 )
 def test_catching_up_on_many_files_takes_one_batch(spark, landing, tmp_path, run):
     # Each batch rewrites the days it touches: one batch a file would rewrite them for every file.
