@@ -2,11 +2,12 @@
 
 Every hash function gives two values of a document's shingle set, its minimum and
 its maximum, so a signature takes half the hash evaluations. Bands of a signature
-put similar documents into common buckets. Inside a bucket, documents are compared
-with a few pivots at a time on their full shingle sets, and only as long as they are
-not known to belong together: a bucket of thousands of copies closes after its first
-pivots, while documents that merely share a band are all compared in the end. Pairs whose
-signatures agree in far too few values are left out before any full set is fetched.
+put similar documents into common buckets. Inside a bucket, documents are first compared
+with its most typical ones on their full shingle sets: a bucket of thousands of copies
+closes with that. Documents that are still apart are compared where they share one of
+their rarest shingles and enough others can follow it, as every similar pair does;
+documents that merely have a long passage in common don't. Pairs whose signatures agree
+in far too few values are left out before any full set is fetched.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -39,6 +40,8 @@ KEPT = 5
 # Standard deviations by which signatures may agree less than the wanted similarity: one
 # linked pair in some millions agrees less.
 TOLERANCE = 5
+# Documents of a bucket that all others in it are compared with, one after the other.
+PIVOTS = 2
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -148,6 +151,62 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return docs.join(nodes, "doc_id").select("node", "text").mapInArrow(run, "node binary, shingles binary")
 
 
+def _shingles(sets: DataFrame) -> DataFrame:
+    """A row for each shingle of the packed ``sets``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                own = [_unpacked(s.as_py()) for s in part.column("shingles")]
+                owner = np.repeat(np.arange(len(own)), [len(s) for s in own])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node").take(pa.array(owner)), pa.array(np.concatenate(own))], names=["node", "shingle"]
+                )
+
+    return sets.select("node", "shingles").mapInArrow(run, "node binary, shingle long")
+
+
+def _sharing_rare(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``open_`` (``node``, ``size``, ``label``) with different labels that can be similar.
+
+    Each node's shingles are put in order, the rarest first. From the first one that a similar
+    pair shares, both nodes have at least as many left as the pair must have in common."""
+    same = Window.partitionBy("shingle")
+    shared = (
+        _shingles(sets.join(open_.select("node"), "node", "left_semi"))
+        .withColumn("n", F.count("*").over(same))
+        .filter("n > 1")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("known"))
+        .withColumn("left", F.size("known"))
+    )
+    first = F.slice("known", F.lit(1), F.greatest(F.lit(0), F.expr(f"left - int(ceil({percent} * size / 100)) + 1")))
+    leading = stored(
+        open_.join(shared, "node")
+        .select("node", "size", "label", "left", F.posexplode(first).alias("at", "one"))
+        .select("node", "size", "label", F.col("one.shingle").alias("shingle"), (F.col("left") - F.col("at")).alias("left"))
+    )
+    # Nodes of a shingle's main label need no comparison with each other.
+    groups = (
+        leading.groupBy("shingle")
+        .agg(F.min("size").alias("least"), F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main"))
+        .filter("low != high")
+        .select("shingle", "least", "main")
+    )
+    enough = f"{100 + percent} * {{}} >= {percent} * (size + {{}})"
+    able = leading.join(groups, "shingle").filter(enough.format("left", "least"))
+    other = able.select(
+        "shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("label").alias("b_label"), F.col("left").alias("b_left")
+    )
+    return (
+        able.filter("label != main")
+        .join(other, "shingle")
+        .filter("label != b_label and (b_label = main or node < b)")
+        .filter(enough.format("least(left, b_left)", "b_size"))
+    )
+
+
 def _contracted(labels: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``labels`` (``node``, ``label``) and links between labels (``a``, ``b``) after one step of merging.
 
@@ -190,8 +249,10 @@ def link_similar(
         )
     )
     member = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = member.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    member = stored(member.join(shared, "bucket"))
+    shared = member.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    # The more company a node has in all its buckets, the more typical it is.
+    company = F.sum("n").over(Window.partitionBy("node"))
+    member = stored(member.join(shared, "bucket").select("node", "size", "bucket", company.alias("company")))
     close = member.select("node").distinct().join(nodes.select("node", "id"), "node")
     # Laid out by node once, so that the comparisons below do not shuffle it again.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -209,28 +270,28 @@ def link_similar(
     agreeing = 2 * _FUNCTIONS * share - TOLERANCE * (2 * _FUNCTIONS * share * (1 - share)) ** 0.5
     while True:
         live = member.join(labels, "node")
+        # A pivot is a node that is not linked yet, or names those it is linked with.
+        pivot = F.when(F.col("label.node") == F.col("node"), F.struct("company", "node"))
         open_ = (
             live.groupBy("bucket")
-            .agg(F.count("*").alias("n"), F.min(F.struct("label", "node")).alias("first"), F.max("label").alias("last"))
-            .filter("first.label != last")
-            .select("bucket", "n", F.col("first.node").alias("least"))
+            .agg(F.min("label").alias("first"), F.max("label").alias("last"), F.max(pivot).alias("pivot"))
+            .filter("first != last")
+            .select("bucket", F.col("pivot.node").alias("pivot"))
+        )
+        live = stored(
+            live.join(open_, "bucket").select(*member.columns, "label", F.col("node").eqNullSafe(F.col("pivot")).alias("pivot"))
         )
-        live = live.join(open_, "bucket")
-        # At first one pivot for each bucket, the same one wherever it occurs with the rest of its
-        # group; then about sixty-four times as many in each step.
-        chosen = F.col("node") == F.col("least")
-        if step:
-            chosen = F.pmod(F.xxhash64("node", F.lit(step)), F.ceil(F.col("n") / 64**step)) == 0
-        live = stored(live.select("bucket", "node", "size", "label", chosen.alias("pivot")))
         if live.isEmpty():
             break
-        pivots = live.filter("pivot").select(
-            "bucket", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("label").alias("b_label")
-        )
+        if step < PIVOTS:
+            pivots = live.filter("pivot").select(
+                "bucket", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("label").alias("b_label")
+            )
+            pairs = live.filter("not pivot").join(pivots, "bucket").filter("label != b_label")
+        else:
+            pairs = _sharing_rare(stored(live.select("node", "size", "label").distinct()), sets, percent)
         pairs = (
-            live.join(pivots, "bucket")
-            .filter("label != b_label and (not pivot or node < b)")
-            .filter(f"100 * least(size, b_size) >= {percent} * greatest(size, b_size)")
+            pairs.filter(f"100 * least(size, b_size) >= {percent} * greatest(size, b_size)")
             .select(F.col("node").alias("a"), "b", "label", "b_label", (F.col("size") + F.col("b_size")).alias("both"))
             .dropDuplicates(["a", "b"])
             .join(sketches.withColumnRenamed("node", "a"), "a")
@@ -246,8 +307,10 @@ def link_similar(
             .select(F.col("label").alias("a"), F.col("b_label").alias("b"))
         )
         labels, links = _contracted(labels, found if links is None else found.union(links))
-        member = live.filter("not pivot").select("node", "size", "bucket")
         release_finished(docs.sparkSession)
+        if step == PIVOTS:
+            break
+        member = live.filter("not pivot").select(*member.columns)
         step += 1
     while links is not None and not links.isEmpty():
         labels, links = _contracted(labels, links)

@@ -10,6 +10,7 @@ import textwrap
 import zlib
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from footfall.llm import language_model, licences, near_duplicates, private_data, quality, toxicity
@@ -52,6 +53,26 @@ def test_near_duplicates_match_all_pairs(make_docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_near_duplicates_compare_few_texts_that_only_share_a_passage(spark, make_docs, monkeypatch):
+    rng = random.Random(5)
+    passage = [f"w{i}" for i in range(160)]
+    rows = []
+    for i in range(240):
+        changed = set(rng.sample(range(160), 3 if i % 4 == 0 else 12))
+        rows.append((i, " ".join(f"own{i}x{k}" if k in changed else w for k, w in enumerate(passage))))
+    compared = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("int")
+    def counted(a: pd.Series, b: pd.Series) -> pd.Series:
+        compared.add(len(a))
+        return pd.Series([2 * near_duplicates._FUNCTIONS] * len(a))
+
+    monkeypatch.setattr(near_duplicates, "_agreeing", counted)
+    found = near_duplicates.link_similar(make_docs(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked(rows)
+    assert 0 < compared.value < 20 * len(rows)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     found = near_duplicates.link_similar(odd_docs)
     assert found.count() == len(ODD_TEXTS)
