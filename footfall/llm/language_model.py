@@ -62,13 +62,23 @@ class EliasFano:
 
     def tobytes(self) -> bytes:
         head = np.array([self.n, self.low_bytes], dtype="<i8").tobytes()
-        return head + self.low + self.high
+        return head + self.low + zlib.compress(self.high, 1)
 
     @classmethod
     def frombytes(cls, data: bytes) -> EliasFano:
         n, low_bytes = np.frombuffer(data, "<i8", 2).tolist()
         cut = 16 + n * low_bytes
-        return cls(n, low_bytes, data[16:cut], data[cut:])
+        return cls(n, low_bytes, data[16:cut], zlib.decompress(data[cut:]))
+
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, packed: all their first bytes, then all their second ones, and so on."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(columns.T).view("<u4").reshape(-1)
 
 
 class Trie:
@@ -98,6 +108,11 @@ class Trie:
     def find(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Places in a level of words behind contexts (places in the level above); -1 where
         there is none. The search runs in the range that the context points to."""
+        # Some at a time, since every step of a search makes new arrays.
+        parts = range(0, len(context), 1 << 17)
+        return np.concatenate([self._find(level, context[a : a + parts.step], word[a : a + parts.step]) for a in parts])
+
+    def _find(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         keys, starts = self._open[level]
         if not len(keys):
             return np.full(len(context), -1)
@@ -150,7 +165,7 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
             columns = [
                 pa.array([following], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
                 pa.array([trained], pa.list_(pa.bool_())), pa.array([np.concatenate(sizes)], pa.list_(pa.int64())),
-                pa.array([EliasFano.of(words).tobytes()], pa.binary()), pa.array([codes.astype("<u4").tobytes()], pa.binary()),
+                pa.array([EliasFano.of(words).tobytes()], pa.binary()), pa.array([squeezed(codes)], pa.binary()),
             ]
             return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _BLOCK.split(", ")])
 
@@ -177,7 +192,7 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words, codes, sizes and training marks of a block."""
     return (
-        EliasFano.frombytes(row["words"]).values(), np.frombuffer(row["codes"], "<u4").astype(np.int64),
+        EliasFano.frombytes(row["words"]).values(), unsqueezed(row["codes"]).astype(np.int64),
         np.array(row["sizes"], dtype=np.int64), np.array(row["trained"], dtype=bool),
     )
 
@@ -192,7 +207,7 @@ def _parts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
                 counted, first = _stream(codes, sizes, trained)
                 for level, gram in enumerate(_grams(words, codes, first, order), 1):
                     keys, at = np.unique(gram, return_inverse=True)
-                    counts = np.bincount(at, counted, len(keys)).astype("<u4")
+                    counts = np.bincount(at, counted, len(keys))
                     bounds = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1)).tolist()
                     for bucket in range(buckets):
                         a, b = bounds[bucket], bounds[bucket + 1]
@@ -201,7 +216,7 @@ def _parts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
                         base = _U((bucket << 32) // buckets) << _U(32)
                         yield pa.RecordBatch.from_pylist([{
                             "level": level, "bucket": bucket, "block": row["block"], "n": b - a,
-                            "grams": EliasFano.of(keys[a:b] - base).tobytes(), "counts": zlib.compress(counts[a:b].tobytes(), 1),
+                            "grams": EliasFano.of(keys[a:b] - base).tobytes(), "counts": squeezed(counts[a:b]),
                         }], schema=part_type)
 
     part_type = pa.schema([("level", pa.int32()), ("bucket", pa.int32()), ("block", pa.int64()), ("n", pa.int64()),
@@ -213,18 +228,29 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> _U(32)) * _U(buckets)) >> _U(32)
 
 
+def _halves(totals: np.ndarray) -> np.ndarray:
+    """The lower 32 bits of all totals, then the upper ones."""
+    return np.concatenate((totals & _U(0xFFFFFFFF), totals >> _U(32)))
+
+
+def _whole(data: bytes) -> np.ndarray:
+    """The totals whose halves were squeezed."""
+    low, high = unsqueezed(data).reshape(2, -1).astype(np.float64)
+    return low + high * 2.0**32
+
+
 def _totals(part: pa.Table) -> pa.Table:
     """The counts of one bucket added up over all blocks, for each block in its own order."""
     rows = part.sort_by("block").to_pylist()
     grams = np.concatenate([EliasFano.frombytes(r["grams"]).values() for r in rows])
-    counts = np.concatenate([np.frombuffer(zlib.decompress(r["counts"]), "<u4") for r in rows])
+    counts = np.concatenate([unsqueezed(r["counts"]) for r in rows])
     keys, at = np.unique(grams, return_inverse=True)
     total = np.bincount(at, counts, len(keys)).astype("<u8")
     own, ends = total[at], np.cumsum([r["n"] for r in rows]).tolist()
     return pa.table({
         "level": pa.array([r["level"] for r in rows], pa.int32()), "bucket": pa.array([r["bucket"] for r in rows], pa.int32()),
         "block": pa.array([r["block"] for r in rows], pa.int64()),
-        "totals": pa.array([zlib.compress(own[e - r["n"] : e].tobytes(), 1) for r, e in zip(rows, ends, strict=True)], pa.binary()),
+        "totals": pa.array([squeezed(_halves(own[e - r["n"] : e])) for r, e in zip(rows, ends, strict=True)], pa.binary()),
         # Once for the bucket.
         "tokens": pa.array([int(total.sum())] + [0] * (len(rows) - 1), pa.int64()),
         "distinct": pa.array([int((total > 0).sum())] + [0] * (len(rows) - 1), pa.int64()),
@@ -260,12 +286,15 @@ def score(
         _, first = _stream(codes, sizes, trained)
         seen: list[list[bytes]] = [[] for _ in range(order)]
         for r in counts.sort_by([("level", "ascending"), ("bucket", "ascending")]).to_pylist():
-            seen[r["level"] - 1].append(zlib.decompress(r["totals"]))
+            seen[r["level"] - 1].append(r["totals"])
         trie, behind, context = Trie(len(words)), None, np.zeros(len(codes), dtype=np.int64)
         log, end = None, int(np.searchsorted(words, END))
         for level, gram in enumerate(_grams(words, codes, first, order)):
-            keys, one, at = np.unique(gram, return_index=True, return_inverse=True)
-            count = np.frombuffer(b"".join(seen[level]), "<u8").astype(np.float64)
+            keys, at = np.unique(gram, return_inverse=True)
+            # A place where each n-gram stands; all its places have the same context.
+            one = np.empty(len(keys), dtype=np.int64)
+            one[at] = np.arange(len(at))
+            count = np.concatenate([_whole(part) for part in seen[level]])
             if level == 0:
                 base = np.log10((count + 1) / (n + distinct + 1))[at]
                 known, word, above = count[at] > 0, codes[one], np.zeros(len(keys), dtype=np.int64)
@@ -277,9 +306,10 @@ def score(
                 chance = (count + BACK_OFF * 10 ** log[one]) / (behind[np.maximum(above, 0)] + BACK_OFF)
             # N-grams of the corpus only; a place without context has none.
             real = np.flatnonzero((count > 0) & (above >= 0) & (keys > 0)) if level else np.arange(len(keys))
-            rank = real[np.lexsort((word[real], above[real]))]
+            rank = real[np.argsort(above[real] * len(words) + word[real])]
             trie.add(above[rank], word[rank], np.log10(chance[rank]))
-            place = trie.find(level, context, codes)
+            # Each n-gram is looked up once, wherever it occurs.
+            place = trie.find(level, context[one], word)[at]
             if level == 0:
                 log = trie.log10(0, place)
             else:

@@ -10,6 +10,7 @@ import textwrap
 import zlib
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -107,6 +108,16 @@ def test_language_model_matches_direct_counts(make_docs):
         assert math.isclose(r.score, score, rel_tol=2e-3)
 
 
+def test_language_model_packs_hashes_and_counts():
+    rng = np.random.default_rng(1)
+    hashes = np.unique(rng.integers(0, 2**57, 17_000, dtype=np.uint64))
+    data = language_model.EliasFano.of(hashes).tobytes()
+    assert (language_model.EliasFano.frombytes(data).values() == hashes).all()
+    assert len(data) < 6 * len(hashes)
+    counts = np.array([0, 1, 255, 256, 2**32 - 1])
+    assert (language_model.unsqueezed(language_model.squeezed(counts)) == counts).all()
+
+
 def test_language_model_prefers_known_order(make_docs, odd_docs):
     rows = [(i, "we sail the blue boat down the long river") for i in range(50)]
     docs = make_docs([*rows, (100, "down the long river"), (101, "river long the down")])
