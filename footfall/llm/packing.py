@@ -34,6 +34,12 @@ SKETCH = 64
 SAMPLE = 20_000
 CENTRES = 1024
 NEAREST = 3
+# A shard of at most this many documents compares them all at once on its common terms (those
+# that more than one document in thirty-two has), so many terms at a time.
+COMPARED = 3000
+TERMS = 256
+# Neighbours that are put in order first; few windows need more.
+FIRST = 32
 # BM25's usual saturation and length weights.
 K1, B = 1.2, 0.75
 
@@ -60,24 +66,46 @@ class ShardIndex:
         norm = K1 * (1 - B + B * lengths / mean_length)
         self._weights = idf[terms] * tf * (K1 + 1) / (tf + norm[self._docs])
         self._bounds = np.searchsorted(terms, np.arange(len(idf) + 1))
-        # Of each document its terms.
-        order = np.argsort(self._docs, kind="stable")
-        self._terms, self._of = terms[order], np.searchsorted(self._docs[order], np.arange(self.n + 1))
-
-    def neighbours(self, doc: int, unused: np.ndarray, most: int) -> list[int]:
+        common = (np.diff(self._bounds) > self.n / 32) & (self.n <= COMPARED)
+        self._on_common = self._compared(np.flatnonzero(common)) if common.any() else None
+        # Of each document its other terms.
+        rare = np.flatnonzero(~common[terms])
+        rare = rare[np.argsort(self._docs[rare], kind="stable")]
+        self._terms, self._of = terms[rare], np.searchsorted(self._docs[rare], np.arange(self.n + 1))
+
+    def _compared(self, terms: np.ndarray) -> np.ndarray:
+        """For each document the scores of all documents on ``terms``, as matrix products."""
+        scores = np.zeros((self.n, self.n))
+        for at in range(0, len(terms), TERMS):
+            weights = np.zeros((TERMS, self.n))
+            for row, term in zip(weights, terms[at : at + TERMS].tolist(), strict=False):
+                own = slice(self._bounds[term], self._bounds[term + 1])
+                row[self._docs[own]] = self._weights[own]
+            scores += (weights > 0).astype(float).T @ weights
+        return scores
+
+    def neighbours(self, doc: int, unused: np.ndarray, most: int) -> Iterator[int]:
         """The ``most`` unused documents most like ``doc``, best first, ties in order."""
         terms = self._terms[self._of[doc] : self._of[doc + 1]]
         spans = [slice(a, b) for a, b in zip(self._bounds[terms].tolist(), self._bounds[terms + 1].tolist(), strict=True)]
-        scores = np.bincount(
-            np.concatenate([self._docs[s] for s in spans]),
-            np.concatenate([self._weights[s] for s in spans]),
-            minlength=self.n,
-        )
-        scores[~unused] = 0
-        related = np.flatnonzero(scores)
-        if len(related) > most:
-            related = related[np.argpartition(-scores[related], most)[:most]]
-        return related[np.lexsort((related, -scores[related]))].tolist()
+        scores = np.zeros(self.n)
+        if spans:
+            scores += np.bincount(
+                np.concatenate([self._docs[s] for s in spans]),
+                np.concatenate([self._weights[s] for s in spans]),
+                minlength=self.n,
+            )
+        if self._on_common is not None:
+            scores += self._on_common[doc]
+        related = np.flatnonzero(unused & (scores > 0))
+        # Copies of one text are equal, in whatever order the scores of their terms were added.
+        scores = np.round(scores, 9)
+        if len(related) > FIRST:
+            near = scores[related] > np.partition(scores[related], -FIRST)[-FIRST]
+            first, related = related[near], related[~near]
+            yield from first[np.argsort(-scores[first], kind="stable")].tolist()
+            most -= len(first)
+        yield from related[np.argsort(-scores[related], kind="stable")][:most].tolist()
 
 
 def pack_shard(
@@ -100,7 +128,7 @@ def pack_shard(
                 break
             unused[seed], at = False, 0
             if not filled:
-                queue = iter(index.neighbours(seed, unused, window))
+                queue = index.neighbours(seed, unused, window)
         take = min(window - filled, len(docs[seed]) - at)
         open_.append((seed, at, take))
         filled, at = filled + take, at + take
@@ -111,7 +139,7 @@ def pack_shard(
                 offset += length
             sequence, filled, open_ = sequence + 1, 0, []
             if at < len(docs[seed]):
-                queue = iter(index.neighbours(seed, unused, window))
+                queue = index.neighbours(seed, unused, window)
         if at == len(docs[seed]):
             seed = None
     while filled:

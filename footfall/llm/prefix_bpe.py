@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm.tables import read_documents, whole_texts
-from footfall.llm.tokens import ID, PieceEncoder, share_vocabulary
+from footfall.llm.tokens import ID, PieceEncoder, joined, share_vocabulary
 
 # How byte-level vocabularies cut a text into words before any merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -46,8 +46,7 @@ class PrefixCoder(PieceEncoder):
     ``tokenizers`` file of the byte-level kind."""
 
     def __init__(self, vocabulary: str):
-        self._words: dict[str, bytes] = {}
-        self._ends: dict[str, bytes] = {}
+        self._forget()
         spec = json.loads(vocabulary)
         letters, vocab = _byte_letters(), spec["model"]["vocab"]
         self._added = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -131,8 +130,8 @@ class PrefixCoder(PieceEncoder):
             out.append(np.array(ids + self._plain(text[at:]), dtype=ID).tobytes())
         return out
 
-    def _led(self, pieces: list[str]) -> list[bytes]:
-        return self._whole([" " + p for p in pieces])
+    def _led(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return joined(self._whole([" " + p for p in pieces]))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""

@@ -10,9 +10,8 @@ hold, go through the library whole.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +21,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-# Marks that may follow a word; words remembered per worker (about 200 bytes each), and
-# bytes of text handled at once.
+# Marks that may follow a word, and how many of them are told apart from it; bytes of words
+# and ids remembered per worker, and bytes of text handled at once.
 MARKS = ".,;:!?*$%&#|)\n"
-REMEMBERED = 800_000
+MOST_MARKS = 8
+REMEMBERED_BYTES = 48_000_000
 CHUNK_BYTES = 16_000_000
 
 _ENCODERS: dict[int, "PieceEncoder"] = {}
@@ -42,6 +42,23 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def _each(texts: pa.Array, test: Callable[[str], bool]) -> np.ndarray:
+    """``test`` for each of many texts of which few are distinct."""
+    coded = texts.dictionary_encode()
+    return np.array(list(map(test, coded.dictionary.to_pylist())), dtype=bool)[np.asarray(coded.indices)]
+
+
+def _spans(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The parts of ``values`` that begin at ``begins``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def joined(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and how many each part has."""
+    return np.frombuffer(b"".join(found), dtype=ID), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+
 class PieceEncoder:
     """Encodes texts to the bytes of their ids (little-endian, 32 bits each)."""
 
@@ -53,40 +70,69 @@ class PieceEncoder:
         vocab = self._tokenizer.get_vocab(with_added_tokens=True)
         self.leads = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.leads[[i for token, i in vocab.items() if token.startswith("Ġ")]] = True
-        self._words: dict[str, bytes] = {}
-        self._ends: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Words met so far, all their ids, and where each word's begin and how many they are.
+        self._words = pa.array([], pa.string())
+        self._ids, self._sizes = np.zeros(0, dtype=ID), np.zeros(0, dtype=np.int64)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=ID).tobytes() for e in found]
 
-    def _led(self, pieces: list[str]) -> Iterator[bytes]:
-        """The ids of space-led pieces, many in one text: a token with a leading space
-        shows where each begins."""
+    def _led(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of space-led pieces and how many each has. Many are encoded in one text:
+        a token with a leading space shows where each begins."""
+        ids, sizes = [], []
         for at in range(0, len(pieces), 5000):
             part = pieces[at : at + 5000]
-            data = self._whole([" " + " ".join(part)])[0]
-            starts = np.flatnonzero(self.leads[np.frombuffer(data, dtype=ID)]) * 4
+            own = np.frombuffer(self._whole([" " + " ".join(part)])[0], dtype=ID)
+            starts = np.flatnonzero(self.leads[own])
             if len(starts) == len(part):
-                cuts = [*starts.tolist(), len(data)]
-                yield from map(data.__getitem__, map(slice, cuts, cuts[1:]))
+                size = np.diff(starts, append=len(own))
             else:
-                yield from self._whole([" " + p for p in part])
-
-    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of distinct space-led pieces. A word is encoded once for all the marks
-        that follow it: no token spans a letter and a mark after it."""
-        words = []
-        for piece in pieces:
-            word = piece.rstrip(MARKS)
-            words.append(word if word and word[-1].isalpha() else piece)
-        ends = [p[len(w) :] for p, w in zip(pieces, words, strict=True)]
-        for kept, texts, encode in ((self._words, words, self._led), (self._ends, ends, self._whole)):
-            if len(kept) > REMEMBERED:
-                kept.clear()
-            new = list(set(texts).difference(kept))
-            kept.update(zip(new, encode(new), strict=True))
-        return list(map(add, map(self._words.get, words), map(self._ends.get, ends)))
+                own, size = joined(self._whole([" " + p for p in part]))
+            ids.append(own)
+            sizes.append(size)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words stand among those remembered; new ones are encoded."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(words, value_set=self._words)
+        places = np.array(pc.fill_null(found, -1))
+        new = words.filter(pc.is_null(found))
+        if len(new):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            ids, sizes = self._led(new.to_numpy(zero_copy_only=False).tolist())
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids, self._sizes = np.concatenate((self._ids, ids)), np.concatenate((self._sizes, sizes))
+        return places
+
+    def _piece_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct space-led pieces and how many each has. A word is encoded once
+        for all the marks that follow it: no token spans a letter and a mark after it."""
+        words = pc.utf8_rtrim(pieces, MARKS)
+        marks = np.asarray(pc.subtract(pc.binary_length(pieces), pc.binary_length(words)))
+        apart = (marks > 0) & (marks <= MOST_MARKS) & _each(pc.utf8_slice_codeunits(words, -1), str.isalpha)
+        coded = pc.if_else(pa.array(apart), words, pieces).dictionary_encode()
+        places = self._places(coded.dictionary)[np.asarray(coded.indices)]
+        begins, sizes = (np.cumsum(self._sizes) - self._sizes)[places], self._sizes[places]
+        # Each piece is its word's ids and those of its marks, if any.
+        begins, sizes = np.stack((begins, np.zeros_like(begins)), 1), np.stack((sizes, np.zeros_like(sizes)), 1)
+        every = [self._ids]
+        held = len(self._ids)
+        for n in np.unique(marks[apart]).tolist():
+            own = np.flatnonzero(apart & (marks == n))
+            ends = pc.utf8_slice_codeunits(pieces.take(pa.array(own)), -n).dictionary_encode()
+            ids, size = joined(self._whole(ends.dictionary.to_pylist()))
+            at = np.asarray(ends.indices)
+            begins[own, 1], sizes[own, 1] = (held + np.cumsum(size) - size)[at], size[at]
+            every.append(ids)
+            held += len(ids)
+        return _spans(np.concatenate(every), begins.ravel(), sizes.ravel()), sizes.sum(axis=1)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, in order; a null is an empty text."""
@@ -97,27 +143,23 @@ class PieceEncoder:
             at = end
 
     def _chunk(self, texts: pa.Array) -> Iterator[bytes]:
-        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        split = pc.split_pattern(pc.fill_null(texts, "").cast(pa.string()), " ")
         starts = np.asarray(split.offsets) - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
-        codes, pieces = np.array(coded.indices), coded.dictionary.to_pylist()
-        odd = np.array([not p or p[0].isspace() for p in pieces], dtype=bool)
-        found = self._piece_ids([" " if o else p for o, p in zip(odd.tolist(), pieces, strict=True)])
+        codes, pieces = np.array(coded.indices), coded.dictionary
+        odd = _each(pc.utf8_slice_codeunits(pieces, 0, 1), lambda c: not c or c.isspace())
+        every, sizes = self._piece_ids(pc.if_else(pa.array(odd), ".", pieces))
         # What stands before the first space of a text has no space of its own.
-        heads = [pieces[c] for c in codes[starts[:-1]].tolist()]
-        codes[starts[:-1]] = np.arange(len(pieces), len(pieces) + len(heads))
-        found += self._whole(heads)
-        odd = np.concatenate((odd, np.zeros(len(heads), dtype=bool)))[codes]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        heads, head_sizes = joined(self._whole(pieces.take(pa.array(codes[starts[:-1]])).to_pylist()))
+        codes[starts[:-1]] = len(pieces) + np.arange(len(head_sizes))
+        odd = np.concatenate((odd, np.zeros(len(head_sizes), dtype=bool)))[codes]
+        every, sizes = np.concatenate((every, heads)), np.concatenate((sizes, head_sizes))
         begins = np.cumsum(sizes) - sizes
-        every = np.frombuffer(b"".join(found), dtype=ID)
         for i, (a, b) in enumerate(pairwise(starts.tolist())):
             if odd[a:b].any():
                 yield self._whole([texts[i].as_py()])[0]
-                continue
-            size = sizes[codes[a:b]]
-            shift = begins[codes[a:b]] - np.cumsum(size) + size
-            yield every[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
+            else:
+                yield _spans(every, begins[codes[a:b]], sizes[codes[a:b]]).tobytes()
 
 
 def _cuts(texts: pa.Array) -> Iterator[int]:

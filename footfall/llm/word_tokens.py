@@ -18,7 +18,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
-from footfall.llm.tokens import ID, MARKS, REMEMBERED, _cuts
+from footfall.llm.tokens import ID, MARKS, _cuts
+
+# Words remembered per worker (about 200 bytes each).
+REMEMBERED = 800_000
 
 _ENCODERS: dict[int, "WordEncoder"] = {}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from footfall.llm.packing import pack, pack_shard
+from footfall.llm.packing import ShardIndex, pack, pack_shard
 from footfall.llm.prefix_bpe import PrefixCoder, round_trip
 from footfall.llm.tables import shared_folder
 from footfall.llm.tokens import ID, PieceEncoder, vocabulary_file
@@ -36,6 +37,19 @@ def test_encoders_give_the_library_ids(library, kind):
     assert list(own.encode(pa.array(texts, pa.string()))) == [ids_of(library, t).tobytes() for t in texts]
 
 
+def test_remembered_words_take_little_memory():
+    with open(vocabulary_file(), encoding="utf-8") as f:
+        own = PieceEncoder(f.read())
+    # Words made up for the test, all distinct.
+    letters = np.random.default_rng(1).integers(97, 123, (50_000, 12), dtype=np.uint8)
+    texts = pa.array([" ".join(bytes(w).decode() for w in letters)])
+    tracemalloc.start()
+    assert sum(map(len, own.encode(texts)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60 * len(letters)
+
+
 def test_every_token_encodes_to_itself(library):
     with open(vocabulary_file(), encoding="utf-8") as f:
         own = PrefixCoder(f.read())
@@ -115,6 +129,23 @@ def test_packing_puts_like_next_to_like(make_docs):
     assert theme.mean() < 1.5
 
 
+@pytest.mark.parametrize("n", [300, 3100])
+def test_neighbours_come_by_their_score(n):
+    rng = np.random.default_rng(2)
+    docs = [(rng.random(30) ** 3 * 500).astype(ID) for _ in range(n)]
+    docs[20:60] = [docs[20]] * 40
+    idf, unused = rng.random(500) + 0.1, rng.random(n) < 0.7
+    index = ShardIndex(docs, idf, 30.0)
+    for doc in (0, 20, n - 1):
+        scores = np.zeros(n)
+        for other in np.flatnonzero(unused):
+            tf = np.bincount(docs[other], minlength=500)[np.unique(docs[doc])]
+            scores[other] = (idf[np.unique(docs[doc])] * tf * 2.2 / (tf + 1.2)).sum()
+        expected = np.lexsort((np.arange(n), -np.round(scores, 9)))[: np.count_nonzero(scores)]
+        assert list(index.neighbours(doc, unused, n)) == expected.tolist()
+        assert list(index.neighbours(doc, unused, 100)) == expected[:100].tolist()
+
+
 def test_windows_of_short_texts_hold_one_theme():
     # Themes share the id 0 and alternate; a window has room for 40 texts of its own theme.
     docs = [np.array([0, 1 + i % 5, 10 + i], dtype=ID) for i in range(200)]
