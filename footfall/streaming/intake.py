@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.ingest import bad_rows, classify_sightings, good_rows
-from footfall.operators.visits import consolidate, merge_visits
+from footfall.operators.visits import consolidate, merge_visits, same_day
 from footfall.sources.tables import VISITS, raw_scans
 from footfall.sources.warehouse import Warehouse, read_written, stored_days, write_visits
 from footfall.streaming.visits import staged_once
@@ -37,8 +37,10 @@ def take_in_scan_files(spark: SparkSession, wh: Warehouse, path: str) -> DataFra
             own = f"{progress}/stages/batch={batch_id}"
             bad_rows(rows).write.mode("overwrite").parquet(f"{wh.quarantine_path}/scan_files/batch={batch_id}")
             fresh = consolidate(good_rows(rows))
+            # The sightings name the same store-days as their visits, without grouping devices.
+            touched = same_day(good_rows(rows)).select("store_id", "dt").distinct()
             merged = staged_once(
-                spark, lambda: merge_visits(stored_days(spark, wh, fresh), fresh), f"{own}/visits",
+                spark, lambda: merge_visits(stored_days(spark, wh, touched), fresh), f"{own}/visits",
                 VISITS.simpleString()[7:-1].replace(":", " ") + ", change string",
             )
             changes = merged.where(F.col("change").isNotNull())

@@ -14,7 +14,8 @@ from footfall import jobs
 from footfall.operators import metrics
 from footfall.plans import filing, reach, reports
 from footfall.sources.tables import VISITS
-from footfall.sources.warehouse import Warehouse, read_visits, session_warehouse, write_visits
+from footfall.sources.warehouse import Warehouse, read_visits, session_warehouse, stored_days, write_visits
+from footfall.streaming import intake
 from footfall.streaming.intake import take_in_scan_files
 from tests.oracle import spark_rows
 
@@ -169,3 +170,20 @@ def test_only_reports_of_changed_days_are_filed_again(spark, root, tmp_path):
     assert spark_rows(latest.where(known), reports.LONG_COLUMNS) == spark_rows(want.where(known), reports.LONG_COLUMNS)
     assert latest.where("report = 'total_crossover'").count() == 4
     assert jobs.refresh_reports(spark, wh).isEmpty()
+
+
+def test_touched_days_are_found_without_grouping_devices(spark, tmp_path, monkeypatch):
+    # One made-up upload.
+    os.makedirs(f"{tmp_path}/raw/a/2024-02-14")
+    with open(f"{tmp_path}/raw/a/2024-02-14/scan.csv", "w") as f:
+        f.write("mac,first_seen,last_seen,power\nm1,2024-02-14 10:00:00,2024-02-14 10:05:00,-50\n")
+    plans = []
+
+    def looked_up(spark, wh, touched):
+        plans.append(touched._jdf.queryExecution().optimizedPlan().toString())
+        return stored_days(spark, wh, touched)
+
+    monkeypatch.setattr(intake, "stored_days", looked_up)
+    take_in_scan_files(spark, Warehouse(root=f"{tmp_path}/wh"), f"{tmp_path}/raw")
+    grouped = [line for plan in plans for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("mac" in line for line in grouped)
